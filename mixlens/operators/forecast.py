@@ -69,3 +69,83 @@ FROM mix_readings,
 WHERE consommation IS NOT NULL AND NOT isnan(consommation) AND u.forecast IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+# ---- consumption model ---------------------------------------------------------------
+
+TRAIN_END = "2022-12-31"
+
+
+def model_features(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Calendar and zone features of kept readings; no measure column is used as a feature."""
+    rows = with_calendar(kept(readings)).filter(F.col("date").isNotNull())
+    z = zones.select("zone_id", "kind", "border_zone")
+    rows = rows.join(z, "zone_id", "left")
+    return rows.select(
+        "source_file", "line_no", "zone_id", "date", "consommation",
+        F.col("zone_id").cast("string").alias("zone_key"),
+        F.col("heures").alias("slot_key"),
+        F.col("month").cast("string").alias("month_key"),
+        F.dayofweek("date").cast("string").alias("dow_key"),
+        F.coalesce(F.col("kind"), F.lit("unknown")).alias("kind_key"),
+        F.trim(F.col("perimetre")).alias("region_key"),
+        (F.col("year") - F.lit(2012)).cast("double").alias("trend"),
+        F.log(F.col("consommation")).alias("label"))
+
+
+def consumption_pipeline():
+    """A log-linear model: log consumption = zone + time of day + month + weekday + kind + trend.
+
+    The additive model in log space is a multiplicative profile per zone,
+    fitted by distributed least squares.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    keys = ["zone_key", "slot_key", "month_key", "dow_key", "kind_key", "region_key"]
+    indexer = StringIndexer(inputCols=keys, outputCols=[f"{k}_ix" for k in keys], handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=[f"{k}_ix" for k in keys], outputCols=[f"{k}_oh" for k in keys],
+                            handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[f"{k}_oh" for k in keys] + ["trend"], outputCol="features")
+    model = LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, elasticNetParam=0.0,
+                             maxIter=200)
+    return Pipeline(stages=[indexer, encoder, assembler, model])
+
+
+def train_and_evaluate(readings: DataFrame, zones: DataFrame, model_path: str,
+                       predictions_path: str) -> DataFrame:
+    """Trains on readings up to 2022, saves the model, writes test predictions, returns metrics."""
+    feats = model_features(readings, zones)
+    train = feats.filter((F.col("date") <= F.lit(TRAIN_END).cast("date")) & (F.col("consommation") > 0))
+    test = feats.filter(F.col("date") > F.lit(TRAIN_END).cast("date"))
+    fitted = consumption_pipeline().fit(train)
+    fitted.write().overwrite().save(model_path)
+    scored = fitted.transform(test).select("source_file", "line_no", "zone_id", "date", "consommation",
+                                           F.exp("prediction").alias("prediction"))
+    scored.write.mode("overwrite").parquet(predictions_path)
+    return regression_metrics(scored.sparkSession.read.parquet(predictions_path))
+
+
+def regression_metrics(scored: DataFrame) -> DataFrame:
+    """n, MAE, RMSE and R² (about the mean of the scored rows) as (metric, value) rows."""
+    e = F.col("prediction") - F.col("consommation")
+    agg = scored.agg(F.count(F.lit(1)).cast("double").alias("n"), F.avg(F.abs(e)).alias("mae"),
+                     F.sqrt(F.avg(e * e)).alias("rmse"), F.sum(e * e).alias("_sse"),
+                     F.var_pop("consommation").alias("_var"))
+    r2 = F.when(F.col("_var") * F.col("n") != 0, F.lit(1.0) - F.col("_sse") / (F.col("_var") * F.col("n")))
+    items = [("n", F.col("n")), ("mae", F.col("mae")), ("rmse", F.col("rmse")), ("r2", r2)]
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("metric"), v.cast("double").alias("value")) for k, v in items])))
+
+
+def zone_mean_baseline(readings: DataFrame) -> DataFrame:
+    """Metrics of predicting each zone's training mean (overall mean for unseen zones)."""
+    rows = with_calendar(kept(readings)).filter(F.col("date").isNotNull())
+    train = rows.filter(F.col("date") <= F.lit(TRAIN_END).cast("date"))
+    test = rows.filter(F.col("date") > F.lit(TRAIN_END).cast("date"))
+    per_zone = train.groupBy("zone_id").agg(F.avg("consommation").alias("zm"))
+    overall = train.agg(F.avg("consommation")).first()[0]
+    scored = test.join(per_zone, "zone_id", "left").select(
+        "consommation", F.coalesce(F.col("zm"), F.lit(overall)).alias("prediction"))
+    return regression_metrics(scored)

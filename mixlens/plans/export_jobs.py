@@ -9,7 +9,8 @@ from mixlens.operators import energy
 from mixlens.plans.card_jobs import CARD_META, build_and_write_card
 from mixlens.session import job_dir
 from mixlens.sources import exports
-from mixlens.sources.tables import read_table
+from mixlens.sources.tables import read_table, stream_glob, table_path
+from mixlens.streaming.export_ingest import incremental_load
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,12 @@ def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_exports_to(spark, _lines(spark, data_dir), job_dir(spark, "load_exports", data_dir))
 
 
+def incremental_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the export files landed in the stored lines table, resuming from earlier runs."""
+    source = table_path(data_dir, "export_lines")
+    return incremental_load(spark, stream_glob(source), job_dir(spark, "incremental_export_load", source))
+
+
 def export_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.file_inventory(_lines(spark, data_dir))
 

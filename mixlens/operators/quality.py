@@ -328,3 +328,8 @@ FROM raw
 UNION ALL
 SELECT 'kept', CAST(row_number() OVER (ORDER BY source_file, line_no) AS INTEGER), * FROM kept
 """
+
+WRITE_READINGS_BY_YEAR_SQL = f"""
+SELECT CAST(year(try_cast(date_text AS DATE)) AS INTEGER) AS year, count(*) AS n_rows
+FROM mix_readings WHERE {_KEPT} GROUP BY 1
+"""

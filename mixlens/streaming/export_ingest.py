@@ -1,16 +1,23 @@
-"""Incremental loading of export files as they land, exactly once per file.
+"""Incremental loading of export files as they land, exactly once per line.
 
 Raw export lines land as Parquet files of (file_name, line_no, raw) under a
-folder; each landed file holds whole export files. A file stream source
-tracks which landed files were processed, and ``foreachBatch`` parses the
-new export files with the same header-by-name parser as the batch loader.
-
-Each micro-batch writes three tables into its own ``_batch`` partition:
-the header lines, the typed readings, and the ledger of export files it
-loaded (written last). A batch interrupted midway is replayed by the stream
-with the same id and overwrites its own partitions, so a restart neither
-loses nor repeats rows; an export file already in the ledger from an
-earlier batch is skipped if it is delivered again.
+folder. A file stream source tracks which landed files were processed, and
+``foreachBatch`` parses the new lines with the same header-by-name parser as
+the batch loader. The lines of one export file may be split over several
+landed files and micro-batches, header included.
+
+Each micro-batch writes into its own ``_batch`` partition of four tables:
+
+* ``header_lines``: header lines (line 1) that arrived in the batch;
+* ``readings``: typed data lines whose file header is known by then;
+* ``pending``: lines whose header has not arrived yet; they are parsed in
+  the batch that brings their header;
+* ``loaded_files``: the ledger of export files with lines loaded in the batch.
+
+A batch interrupted midway is replayed by the stream with the same id and
+overwrites its own partitions, so a restart neither loses nor repeats work.
+A line delivered again (same file name and line number) is stored once: the
+table keeps, per (file_name, line_no), the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -20,7 +27,7 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS
 from mixlens.sources import exports
-from mixlens.streaming.sinks import BATCH_COL, read_log, write_batch
+from mixlens.streaming.sinks import BATCH_COL, latest_by_key, read_log, write_batch
 
 LINES_SCHEMA = "file_name string, line_no bigint, raw binary"
 READINGS_SCHEMA = "file_name string, line_no bigint, " + ", ".join(
@@ -28,28 +35,34 @@ READINGS_SCHEMA = "file_name string, line_no bigint, " + ", ".join(
 
 
 class ExportLoadSink:
-    """``foreachBatch`` function loading the export files of one micro-batch."""
+    """``foreachBatch`` function loading the lines of one micro-batch."""
 
     def __init__(self, work: str):
         self.work = work
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = read_log(spark, f"{self.work}/loaded_files", "file_name string")
-        done = ledger.filter(F.col(BATCH_COL) < batch_id).select("file_name").distinct()
-        new_lines = batch.join(done, "file_name", "left_anti")
-        write_batch(new_lines.filter(F.col("line_no") == 1), f"{self.work}/header_lines", batch_id)
-        readings = exports.typed_readings(exports.classified_lines(new_lines))
-        write_batch(readings, f"{self.work}/readings", batch_id)
-        write_batch(new_lines.select("file_name").distinct(), f"{self.work}/loaded_files", batch_id)
+        w = self.work
+        lines = batch.select("file_name", "line_no", "raw")
+        new_headers = lines.filter(F.col("line_no") == 1)
+        write_batch(new_headers, f"{w}/header_lines", batch_id)
+        headers = read_log(spark, f"{w}/header_lines", LINES_SCHEMA).filter(F.col(BATCH_COL) <= batch_id)
+        layouts = exports.header_layouts(headers.drop(BATCH_COL))
+        # Lines parked earlier whose header arrives in this batch.
+        waiting = (read_log(spark, f"{w}/pending", LINES_SCHEMA).filter(F.col(BATCH_COL) < batch_id)
+                   .join(new_headers.select("file_name").distinct(), "file_name", "left_semi")
+                   .drop(BATCH_COL))
+        body = lines.filter(F.col("line_no") > 1).unionByName(waiting)
+        known = layouts.select("file_name")
+        parsable = body.join(known, "file_name", "left_semi")
+        write_batch(body.join(known, "file_name", "left_anti"), f"{w}/pending", batch_id)
+        readings = exports.typed_readings(exports.classified_lines(parsable, layouts))
+        write_batch(readings, f"{w}/readings", batch_id)
+        write_batch(parsable.select("file_name").distinct(), f"{w}/loaded_files", batch_id)
 
 
 def incremental_load(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
-    """Loads every export file that landed at ``source`` since the last run; returns the table.
-
-    The returned table holds only readings of committed batches (those whose
-    files are in the ledger).
-    """
+    """Loads every export line that landed at ``source`` since the last run; returns the table."""
     stream = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     (stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
      .foreachBatch(ExportLoadSink(work)).trigger(availableNow=True).start().awaitTermination())
@@ -57,7 +70,5 @@ def incremental_load(spark: SparkSession, source: str, work: str, files_per_batc
 
 
 def loaded_readings(spark: SparkSession, work: str) -> DataFrame:
-    ledger = read_log(spark, f"{work}/loaded_files", "file_name string")
-    readings = read_log(spark, f"{work}/readings", READINGS_SCHEMA)
-    committed = readings.join(ledger, ["file_name", BATCH_COL], "left_semi")
-    return committed.drop(BATCH_COL)
+    """The loaded readings: one row per (file_name, line_no), from its latest batch."""
+    return latest_by_key(read_log(spark, f"{work}/readings", READINGS_SCHEMA), ["file_name", "line_no"])

@@ -43,11 +43,12 @@ class BatchLogSink:
 
 def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Every stored batch of a log, or an empty table of ``schema`` before the first batch."""
+    full = f"{schema}, {BATCH_COL} long" if schema else None
     if path_exists(spark, path):
-        return spark.read.parquet(path)
-    if schema is None:
+        return spark.read.schema(full).parquet(path) if full else spark.read.parquet(path)
+    if full is None:
         raise FileNotFoundError(path)
-    return spark.createDataFrame([], f"{schema}, {BATCH_COL} long")
+    return spark.createDataFrame([], full)
 
 
 def latest_by_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:

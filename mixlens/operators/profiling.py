@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS, TEXT_MEASURES, ExportColumn
 from mixlens.functions.exprs import NUMERIC_TEXT, is_numeric_text, kept, no_nan, numeric_text, round_ratio
-from mixlens.operators.quantiles import exact_quantiles, quantile_columns
+from mixlens.operators.quantiles import approx_grid, exact_quantiles, nearest_rank_value, quantile_columns
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -185,38 +185,39 @@ def approx_quartiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles of each double column within a rank error of 1/accuracy."""
     long = _double_long(kept(readings))
     agg = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.percentile_approx("value", QUARTILES, accuracy).alias("_q"))
+        F.count("value").alias("count"), approx_grid("value", accuracy).alias("_g"))
     names = column_list(readings.sparkSession).filter(F.col("kind") == DOUBLE).select("column_name")
     out = names.join(agg, "column_name", "left")
-    return out.select("column_name", F.coalesce(F.col("count"), F.lit(0)).alias("count"),
-                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
+    n = F.col("count")
+    return out.select("column_name", F.coalesce(n, F.lit(0)).alias("count"),
+                      *[F.when(n > 0, nearest_rank_value(F.col("_g"), n, p)).alias(name)
+                        for p, name in zip(QUARTILES, ["q25", "q50", "q75"])])
 
 
 def approx_column_profile(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Column profile with HyperLogLog distinct counts; counts of values stay exact.
 
-    One wide aggregate: every sketch is a fixed-size buffer, so the job is a
-    single pass with constant memory per task. Distinct counts of 0 and 1
-    are made exact from the minimum and maximum.
+    The long form is grouped by column, so each task holds one fixed-size
+    sketch per column whatever the data size. Distinct counts of 0 and 1
+    are made exact from the minimum and maximum, and never exceed the count.
     """
-    rows = kept(readings)
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for c in EXPORT_COLUMNS:
-        v = no_nan(F.col(c.name)) if c.kind == DOUBLE else F.col(c.name)
-        aggs += [F.count(v).alias(f"{c.name}__count"),
-                 F.approx_count_distinct(v, rsd).alias(f"{c.name}__approx"),
-                 (F.min(v) == F.max(v)).alias(f"{c.name}__same")]
-    wide = rows.agg(*aggs)
-    items = [F.struct(F.lit(c.position).alias("position"), F.lit(c.name).alias("column_name"),
-                      F.col("__n").alias("n"), F.col(f"{c.name}__count").alias("count"),
-                      F.col(f"{c.name}__approx").alias("approx"), F.col(f"{c.name}__same").alias("same"))
-             for c in EXPORT_COLUMNS]
-    long = wide.select(F.inline(F.array(*items)))
-    unique = (F.when(F.col("count") == 0, F.lit(0))
+    spark = readings.sparkSession
+    long = long_values(kept(readings))
+    per_col = long.groupBy("position").agg(
+        F.count(F.lit(1)).alias("n"), F.count("value_text").alias("_ct"), F.count("value_double").alias("_cd"),
+        F.approx_count_distinct("value_text", rsd).alias("_at"),
+        F.approx_count_distinct("value_double", rsd).alias("_ad"),
+        F.coalesce(F.min("value_text") == F.max("value_text"),
+                   F.min("value_double") == F.max("value_double")).alias("same"))
+    columns = column_list(spark).drop("kind")
+    joined = columns.join(per_col, "position", "left")
+    count = F.coalesce(F.col("_ct") + F.col("_cd"), F.lit(0))
+    approx = F.coalesce(F.col("_at") + F.col("_ad"), F.lit(0))
+    unique = (F.when(count == 0, F.lit(0))
               .when(F.col("same"), F.lit(1))
-              .otherwise(F.least(F.greatest(F.col("approx"), F.lit(2)), F.col("count"))))
-    return finish_profile(long.withColumn("unique_count", unique))
+              .otherwise(F.least(F.greatest(approx, F.lit(2)), count)))
+    return finish_profile(joined.select("position", "column_name", F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+                                        count.alias("count"), unique.alias("unique_count")))
 
 
 def mixed_type_values(readings: DataFrame) -> DataFrame:

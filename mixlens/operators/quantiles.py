@@ -80,3 +80,25 @@ def quantile_columns(quantiles: DataFrame, group_cols: Sequence[str],
     """Pivots ``exact_quantiles`` output to one column per quantile, named by ``names``."""
     aggs = [F.max(F.when(F.col("q_index") == i, F.col("value"))).alias(n) for i, n in enumerate(names)]
     return quantiles.groupBy(*group_cols).agg(*aggs)
+
+
+# Probability grid queried from one quantile sketch; its step bounds the extra rank error.
+GRID_STEP = 0.001
+GRID = [round(i * GRID_STEP, 3) for i in range(int(round(1 / GRID_STEP)) + 1)]
+
+
+def approx_grid(value: str, accuracy: int = 10000):
+    """Aggregate: the sketch's values at every grid probability (one sketch per group)."""
+    return F.percentile_approx(value, GRID, accuracy)
+
+
+def nearest_rank_value(grid, n, p: float):
+    """The grid value whose rank is closest to p * n.
+
+    ``percentile_approx`` at probability q returns the value of rank
+    ceil(q * n); asking for q = (k - 0.5) / n with k = round(p * n) lands on
+    rank k, the nearest rank to p * n, instead of up to one rank above it.
+    """
+    k = F.greatest(F.lit(1), F.least(n, F.round(F.lit(p) * n)))
+    idx = F.round((k - F.lit(0.5)) / n / F.lit(GRID_STEP)).cast("int")
+    return F.element_at(grid, F.least(idx, F.lit(len(GRID) - 1)) + 1)

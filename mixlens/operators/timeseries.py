@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.exprs import HALF_HOUR_TEXT, kept
 from mixlens.operators.energy import with_calendar
-from mixlens.operators.quantiles import exact_quantiles
+from mixlens.operators.quantiles import approx_grid, exact_quantiles, nearest_rank_value
 
 DECILES = [i / 10 for i in range(11)]
 
@@ -41,17 +41,19 @@ def load_duration_curve(readings: DataFrame) -> DataFrame:
 def approx_load_duration_curve(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Consumption deciles per zone and year from a bounded-memory quantile sketch.
 
-    Inner deciles come from ``percentile_approx`` (rank error 1/accuracy);
-    the ends are the exact minimum and maximum.
+    Inner deciles come from one ``percentile_approx`` sketch per group (rank
+    error 1/accuracy plus the grid step), taken at the nearest rank; the
+    ends are the exact minimum and maximum.
     """
     rows = _kept_with_year(readings)
     inner = DECILES[1:-1]
     agg = rows.groupBy("zone_id", "year").agg(
         F.min("consommation").alias("_min"), F.max("consommation").alias("_max"),
-        F.percentile_approx("consommation", inner, accuracy).alias("_q"))
+        F.count("consommation").alias("_n"), approx_grid("consommation", accuracy).alias("_g"))
     points = [F.struct(F.lit(0).alias("pct"), F.col("_min").alias("mw"))]
-    points += [F.struct(F.lit(int(round(p * 100))).alias("pct"), F.col("_q")[i].alias("mw"))
-               for i, p in enumerate(inner)]
+    points += [F.struct(F.lit(int(round(p * 100))).alias("pct"),
+                        nearest_rank_value(F.col("_g"), F.col("_n"), p).alias("mw"))
+               for p in inner]
     points += [F.struct(F.lit(100).alias("pct"), F.col("_max").alias("mw"))]
     return agg.select("zone_id", "year", F.inline(F.array(*points)))
 

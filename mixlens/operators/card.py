@@ -61,7 +61,8 @@ def card_features(readings: DataFrame, notes: DataFrame, typed_rows: DataFrame |
     spark = readings.sparkSession
     rows = kept(readings)
     columns = column_list(spark, use_labels=True)
-    hist = value_histogram(rows, use_labels=True)
+    # The histogram feeds both the profile and the samples: store it once.
+    hist = value_histogram(rows, use_labels=True).checkpoint(eager=True)
     profile = profile_from_histogram(hist, columns.drop("kind")).drop("column_name")
     samples = (samples_from_histogram(hist)
                .groupBy("position")

@@ -51,14 +51,20 @@ def long_values(readings: DataFrame, columns: Sequence[ExportColumn] = EXPORT_CO
 def value_histogram(readings: DataFrame, use_labels: bool = False) -> DataFrame:
     """Frequency and first appearance of every distinct value of every column, NULL included.
 
-    Partial aggregation combines repeated values inside each task before the
-    shuffle, so a dominant value costs one row per task.
+    Two aggregation steps: per (column, value, file) a hash aggregate with
+    map-side combining counts rows and keeps the first line; then per
+    (column, value) the earliest (file, line) is taken over those few rows.
+    Repeated values therefore cost one row per task and file before any
+    shuffle, and the order-preserving minimum over a (file, line) pair only
+    runs on the reduced rows.
     """
     long = long_values(readings, use_labels=use_labels)
-    hist = long.groupBy("position", "column_name", "value_text", "value_double").agg(
-        F.count(F.lit(1)).alias("freq"),
-        F.min(F.struct("source_file", "line_no")).alias("_first"))
-    return hist.select("position", "column_name", "value_text", "value_double", "freq",
+    keys = ["position", "column_name", "value_text", "value_double"]
+    per_file = long.groupBy(*keys, "source_file").agg(
+        F.count(F.lit(1)).alias("freq"), F.min("line_no").alias("line_no"))
+    hist = per_file.groupBy(*keys).agg(
+        F.sum("freq").alias("freq"), F.min(F.struct("source_file", "line_no")).alias("_first"))
+    return hist.select(*keys, "freq",
                        F.col("_first.source_file").alias("first_source_file"),
                        F.col("_first.line_no").alias("first_line_no"))
 

@@ -22,12 +22,14 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
     rows += [("one", 5.0), ("nulls", None), ("two", 1.0), ("two", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.95, 1.0]
-    got = quantiles.exact_quantiles(df, ["g"], "v", probs, num_partitions=5).collect()
+    sorted_path = quantiles.exact_quantiles(df, ["g"], "v", probs, num_partitions=5, in_memory_max=100).collect()
+    in_memory = quantiles.exact_quantiles(df, ["g"], "v", probs).collect()
+    got = sorted_path + in_memory
     by = {}
     for r in rows:
         if r[1] is not None:
             by.setdefault(r[0], []).append(r[1])
-    assert {r["g"] for r in got} == set(by)
+    assert {r["g"] for r in sorted_path} == {r["g"] for r in in_memory} == set(by)
     for r in got:
         expected = float(np.quantile(by[r["g"]], probs[r["q_index"]], method="linear"))
         assert r["value"] == pytest.approx(expected, rel=1e-12, abs=1e-12)
@@ -35,8 +37,10 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
 
 def test_quartiles_follow_linear_interpolation(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double").selectExpr("'c' AS g", "v")
-    got = {r["q_index"]: r["value"] for r in quantiles.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
-    assert got == {0: 1.75, 1: 2.5, 2: 4.75}
+    for limit in (1, 100):
+        got = {r["q_index"]: r["value"] for r in
+               quantiles.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], in_memory_max=limit).collect()}
+        assert got == {0: 1.75, 1: 2.5, 2: 4.75}
 
 
 def test_ratio_rounding_halves_to_even(spark):

@@ -48,8 +48,14 @@ def header_layouts(lines: DataFrame) -> DataFrame:
         F.struct(*[v.alias(k) for k, v in positions.items()]).alias("pos"))
 
 
-def _field(pos: Column) -> Column:
-    return F.when(pos > 0, F.nullif(F.try_element_at(F.col("fields"), pos), F.lit("")))
+# Field values read as missing. Only the empty field by default: 'ND' and
+# other tokens stay as written unless a caller lists them.
+NULL_TOKENS = ("",)
+
+
+def _field(pos: Column, null_tokens=NULL_TOKENS) -> Column:
+    v = F.try_element_at(F.col("fields"), pos)
+    return F.when((pos > 0) & ~v.isin(*null_tokens), v)
 
 
 def classified_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
@@ -65,20 +71,24 @@ def classified_lines(lines: DataFrame, layouts: DataFrame | None = None) -> Data
     return joined.withColumn("date", date).withColumn("is_data", F.col("date").isNotNull())
 
 
-def typed_readings(classified: DataFrame) -> DataFrame:
-    """The 40 export columns of each data line: 14 doubles, 22 text measures as written."""
+def typed_readings(classified: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
+    """The 40 export columns of each data line: 14 doubles, 22 text measures as written.
+
+    Fields equal to one of ``null_tokens`` become NULL; numbers that do not
+    parse in a double column become NULL as well.
+    """
     cols = []
     for c in EXPORT_COLUMNS:
-        v = _field(F.col(f"pos.{c.name}"))
+        v = _field(F.col(f"pos.{c.name}"), null_tokens)
         cols.append((v.try_cast("double") if c.kind == DOUBLE else v).alias(c.name))
     return classified.filter(F.col("is_data")).select("file_name", "line_no", *cols)
 
 
-def load_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_exports(lines: DataFrame, null_tokens=NULL_TOKENS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(readings, non-data lines, header columns) of a set of export files."""
     layouts = header_layouts(lines)
     classified = classified_lines(lines, layouts)
-    readings = typed_readings(classified)
+    readings = typed_readings(classified, null_tokens)
     rejected = classified.filter(~F.col("is_data")).select("file_name", "line_no", "text")
     header_columns = layouts.select("file_name", F.posexplode("header").alias("position", "column_name")) \
         .withColumn("position", F.col("position") + 1)

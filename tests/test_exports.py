@@ -216,3 +216,34 @@ def test_incremental_load_of_files_split_across_landings(spark, tmp_path):
     expected = exports.load_exports(lines)[0]
     assert out.count() == expected.count() == 6
     assert out.exceptAll(expected.select(*out.columns)).count() == 0
+
+
+def test_export_files_read_from_disk(spark, tmp_path):
+    """Latin-1 files with trailing tabs, a CRLF line, a blank line and a final line break."""
+    from mixlens.sources.files import read_export_lines
+
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for name, lines in EDGE_FILES.items():
+        text = "\n".join(lines) + "\n"
+        if name == "export_2019.xls":
+            text = text.replace("\n", "\r\n", 1) + "\n"
+        (folder / name).write_bytes(text.encode("latin-1"))
+    got = read_export_lines(spark, str(folder / "*.xls"))
+    rows = {(r["file_name"], r["line_no"]): bytes(r["raw"]).decode("latin-1") for r in got.collect()}
+    assert rows[("export_2012.xls", 1)] == EDGE_FILES["export_2012.xls"][0]
+    assert rows[("export_2019.xls", 1)].endswith(" Stockage batterie")
+    assert ("export_2012.xls", 7) not in rows
+    assert rows[("export_2019.xls", 4)] == ""
+    assert len(rows) == 6 + 4
+    readings = exports.load_exports(got)[0]
+    expected = exports.load_exports(_lines_df(spark, EDGE_FILES))[0]
+    assert readings.exceptAll(expected).count() == 0 and expected.exceptAll(readings).count() == 0
+
+
+def test_null_tokens_are_optional(spark):
+    lines = _lines_df(spark, {"f.xls": ["Date\tHeures\tConsommation\tGaz - TAC", "2012-01-01\t00:00\t5\tND"]})
+    plain = exports.load_exports(lines)[0].first()
+    assert plain["gaz_tac"] == "ND"
+    nulled = exports.load_exports(lines, null_tokens=("", "ND"))[0].first()
+    assert nulled["gaz_tac"] is None and nulled["consommation"] == 5.0

@@ -65,8 +65,8 @@ def energy_by(readings: DataFrame, keys: Sequence[str], sources: Sequence[str] =
 
 def annual_energy(readings: DataFrame, sources: Sequence[str] = SOURCES,
                   step_hours: float = 0.5, divisor: float = 1e6) -> DataFrame:
-    """Yearly energy per generation source in TWh (absolute, not shares)."""
-    return energy_by(readings, ["year"], sources, step_hours, divisor)
+    """Yearly energy per generation source in TWh (absolute, not shares), by ascending year."""
+    return energy_by(readings, ["year"], sources, step_hours, divisor).orderBy("year")
 
 
 def annual_energy_long(readings: DataFrame, keys: Sequence[str] = ("year",),
@@ -94,7 +94,7 @@ def monthly_profile(readings: DataFrame, sources: Sequence[str] = SOURCES) -> Da
     """Mean MW per calendar month pooled over years; NULL when all values are NULL."""
     rows = with_calendar(kept(readings)).filter(F.col("month").isNotNull())
     rows = rows.select("month", *[no_nan(F.col(s)).alias(s) for s in sources])
-    return rows.groupBy("month").agg(*[F.avg(s).alias(s) for s in sources])
+    return rows.groupBy("month").agg(*[F.avg(s).alias(s) for s in sources]).orderBy("month")
 
 
 def period_labels(readings: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
@@ -129,7 +129,7 @@ def stacked_series(readings: DataFrame, sources: Sequence[str] = SOURCES) -> Dat
         F.when(positive, earlier + F.col("twh")).otherwise(earlier).alias("upper"),
         F.col("year").cast("string").alias("period_label"),
         F.format_string("%.0f TWh", F.col("twh")).alias("value_label"),
-    )
+    ).orderBy("year", "position")
 
 
 def energy_mix_shares(readings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.sources.exports import ENCODING
+from mixlens.sources.exports import ENCODING, NULL_TOKENS, load_exports
 
 
 def read_export_lines(spark: SparkSession, pattern: str, recursive: bool = False) -> DataFrame:
@@ -35,3 +35,12 @@ def read_export_lines(spark: SparkSession, pattern: str, recursive: bool = False
     return lines.select(
         "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"),
         F.encode(F.regexp_replace(F.col("_line"), r"\r\z", ""), ENCODING).alias("raw"))
+
+
+def read_exports(spark: SparkSession, pattern: str, null_tokens=NULL_TOKENS) -> DataFrame:
+    """Typed readings of every export file matching ``pattern``, columns matched by header name.
+
+    Files whose headers differ are combined by column name; columns a file
+    lacks are NULL. Footers, blank lines and other non-data lines are left out.
+    """
+    return load_exports(read_export_lines(spark, pattern), null_tokens)[0]

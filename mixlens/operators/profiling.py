@@ -69,6 +69,13 @@ def value_histogram(readings: DataFrame, use_labels: bool = False) -> DataFrame:
                        F.col("_first.line_no").alias("first_line_no"))
 
 
+def value_counts(readings: DataFrame, use_labels: bool = False) -> DataFrame:
+    """Frequency of every distinct value of every column, NULL included (hash aggregate only)."""
+    long = long_values(readings, use_labels=use_labels)
+    return long.groupBy("position", "column_name", "value_text", "value_double").agg(
+        F.count(F.lit(1)).alias("freq"))
+
+
 def profile_from_histogram(hist: DataFrame, columns: DataFrame) -> DataFrame:
     """Six quality statistics per column from its value histogram."""
     is_value = F.col("value_text").isNotNull() | F.col("value_double").isNotNull()
@@ -101,8 +108,8 @@ def finish_profile(counts: DataFrame) -> DataFrame:
 def column_profile(readings: DataFrame, use_labels: bool = False) -> DataFrame:
     """Quality statistics of every export column over the kept readings."""
     spark = readings.sparkSession
-    hist = value_histogram(kept(readings), use_labels)
-    return profile_from_histogram(hist, column_list(spark, use_labels=use_labels).drop("kind"))
+    counts = value_counts(kept(readings), use_labels)
+    return profile_from_histogram(counts, column_list(spark, use_labels=use_labels).drop("kind"))
 
 
 def samples_from_histogram(hist: DataFrame, k: int = 5) -> DataFrame:

@@ -60,14 +60,27 @@ def rule_flags(readings: DataFrame, zones: DataFrame) -> DataFrame:
     return rows.withColumn("failed_rules", failed).drop("_known")
 
 
-def validate_readings(readings: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows failing each rule, quarantined rows with their rule names)."""
+def quarantine_rows(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rows failing at least one rule, with the array of their rule names."""
     flagged = rule_flags(readings, zones)
-    counts = flagged.agg(*[F.count_if(F.col(f"_r_{k}")).alias(k) for k in RULES])
-    report = counts.select(F.inline(F.array(*[
+    return flagged.filter(F.size("failed_rules") > 0).drop(*[f"_r_{k}" for k in RULES])
+
+
+def rule_counts(quarantine: DataFrame) -> DataFrame:
+    """Rows failing each rule, every rule present, from the quarantined rows.
+
+    Every failing row is quarantined, so the counts need only the stored
+    ``failed_rules`` column, not another pass over the readings.
+    """
+    counts = quarantine.agg(*[F.count_if(F.array_contains("failed_rules", k)).alias(k) for k in RULES])
+    return counts.select(F.inline(F.array(*[
         F.struct(F.lit(k).alias("rule"), F.col(k).alias("n_rows")) for k in RULES])))
-    quarantine = flagged.filter(F.size("failed_rules") > 0).drop(*[f"_r_{k}" for k in RULES])
-    return report, quarantine
+
+
+def validate_readings(readings: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows failing each rule, quarantined rows with their rule names)."""
+    quarantine = quarantine_rows(readings, zones)
+    return rule_counts(quarantine), quarantine
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts rows failing each rule and writes the failing rows to a quarantine table."""
-    out = job_dir(spark, "validate_readings", data_dir)
-    report, quarantine = quality.validate_readings(_readings(spark, data_dir), _zones(spark, data_dir))
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return report
+    """Writes the rows failing any rule to a quarantine table, then counts rows per rule from it."""
+    out = f"{job_dir(spark, 'validate_readings', data_dir)}/quarantine"
+    quality.quarantine_rows(_readings(spark, data_dir), _zones(spark, data_dir)).write.mode(
+        "overwrite").parquet(out)
+    return quality.rule_counts(spark.read.parquet(out))
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:

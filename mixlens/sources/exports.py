@@ -157,8 +157,11 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     keys = ["n_lines", "h1", "h2"]
     groups = prints.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("file_name").alias("group_first"))
     candidates = prints.join(groups.filter(F.col("n") > 1), keys).select("file_name", "group_first", "n_lines")
-    member = lines.join(candidates.select("file_name", "group_first"), "file_name")
-    first = lines.select(F.col("file_name").alias("group_first"), "line_no", F.col("raw").alias("first_raw"))
+    # Only lines of candidate files move in the comparison join.
+    member = lines.join(small_side(candidates.select("file_name", "group_first")), "file_name")
+    firsts = candidates.select(F.col("group_first").alias("file_name")).distinct()
+    first = lines.join(small_side(firsts), "file_name", "left_semi").select(
+        F.col("file_name").alias("group_first"), "line_no", F.col("raw").alias("first_raw"))
     compared = member.join(first, ["group_first", "line_no"], "left")
     same = compared.groupBy("file_name", "group_first").agg(
         F.count_if(F.col("first_raw").isNotNull() & (F.col("first_raw") == F.col("raw"))).alias("n_same"))

@@ -247,3 +247,14 @@ def test_null_tokens_are_optional(spark):
     assert plain["gaz_tac"] == "ND"
     nulled = exports.load_exports(lines, null_tokens=("", "ND"))[0].first()
     assert nulled["gaz_tac"] is None and nulled["consommation"] == 5.0
+
+
+def test_duplicate_files_match_grouping_by_content(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    files = _files(f"{d}/export_lines.parquet")
+    groups: dict[tuple, list[str]] = {}
+    for name, lines in files.items():
+        groups.setdefault(tuple(sorted(lines.items())), []).append(name)
+    expected = sorted((f, min(g), len(g)) for g in groups.values() if len(g) > 1 for f in g)
+    got = sorted(tuple(r) for r in export_jobs.export_duplicate_files(spark, d).collect())
+    assert got == expected

@@ -76,6 +76,11 @@ def annual_energy_long(readings: DataFrame, keys: Sequence[str] = ("year",),
     return _stack(wide, list(keys), [(s, F.col(s)) for s in sources], "source", "twh")
 
 
+def monthly_energy(readings: DataFrame) -> DataFrame:
+    """Energy per year, calendar month and source in TWh; the months of a year add up to it."""
+    return annual_energy_long(readings, ["year", "month"])
+
+
 def annual_energy_by_zone(readings: DataFrame) -> DataFrame:
     return annual_energy_long(readings, ["zone_id", "year"])
 
@@ -350,6 +355,16 @@ _SOURCE_SUMS_SQL = """
        coalesce(sum(CASE WHEN isnan(hydraulique) THEN NULL ELSE hydraulique END), 0) * 0.5 / 1e6 AS hydraulique
 """
 
+MONTHLY_ENERGY_SQL = """
+UNPIVOT (
+  SELECT CAST(year(try_cast(date_text AS DATE)) AS INTEGER) AS year,
+         CAST(month(try_cast(date_text AS DATE)) AS INTEGER) AS month,""" + _SOURCE_SUMS_SQL + """
+  FROM mix_readings
+  WHERE consommation IS NOT NULL AND NOT isnan(consommation)
+  GROUP BY 1, 2)
+ON fioul, charbon, gaz, nucleaire, eolien, solaire, hydraulique INTO NAME source VALUE twh
+"""
+
 ANNUAL_ENERGY_BY_ZONE_SQL = """
 UNPIVOT (
   SELECT zone_id, CAST(year(try_cast(date_text AS DATE)) AS INTEGER) AS year,""" + _SOURCE_SUMS_SQL + """

@@ -182,14 +182,17 @@ def numeric_summary(readings: DataFrame, use_labels: bool = False) -> DataFrame:
         aggs += [F.count(v).alias(f"{c.name}__count"), F.avg(v).alias(f"{c.name}__mean"),
                  F.stddev_samp(v).alias(f"{c.name}__std"), F.min(v).alias(f"{c.name}__min"),
                  F.max(v).alias(f"{c.name}__max")]
-    wide = rows.agg(*aggs)
-    items = [F.struct(F.lit(c.position).alias("position"),
-                      F.lit(c.label if use_labels else c.name).alias("column_name"),
-                      *[F.col(f"{c.name}__{s}").alias(s) for s in ("count", "mean", "std", "min", "max")])
-             for c in cols]
-    moments = wide.select(F.inline(F.array(*items)))
+    stats = ("count", "mean", "std", "min", "max")
+    # One row of moments; the counts also size the quantile step below.
+    wide = rows.agg(*aggs).first()
+    spark = readings.sparkSession
+    moments = spark.createDataFrame(
+        [(c.position, c.label if use_labels else c.name, *[wide[f"{c.name}__{s}"] for s in stats]) for c in cols],
+        "position int, column_name string, count bigint, mean double, std double, min double, max double")
+    largest = max(wide[f"{c.name}__count"] for c in cols)
     quart = quantile_columns(exact_quantiles(_double_long(rows, use_labels), ["column_name"], "value",
-                                             QUARTILES), ["column_name"], ["q25", "q50", "q75"])
+                                             QUARTILES, largest_group=largest),
+                             ["column_name"], ["q25", "q50", "q75"])
     out = moments.join(quart, "column_name", "left")
     return out.select("position", "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 

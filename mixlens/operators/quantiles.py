@@ -27,18 +27,21 @@ IN_MEMORY_MAX_VALUES = 2_000_000
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], num_partitions: int | None = None,
-                    in_memory_max: int = IN_MEMORY_MAX_VALUES) -> DataFrame:
+                    in_memory_max: int = IN_MEMORY_MAX_VALUES, largest_group: int | None = None) -> DataFrame:
     """One row per (group, quantile index): ``q_index``, ``prob`` and ``value``.
 
     NULL values are ignored; groups without values produce no rows. The size
     of the largest group is measured first: when every group has at most
     ``in_memory_max`` values, Spark's ``percentile`` aggregate is used (one
     task holds one group's distinct values); otherwise the distributed sort
-    below, whose memory per task does not depend on group size.
+    below, whose memory per task does not depend on group size. A caller
+    that already knows the largest group's size passes it as ``largest_group``.
     """
     groups = list(group_cols)
     values = df.select(*groups, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    largest = values.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    largest = largest_group
+    if largest is None:
+        largest = values.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
     if largest <= in_memory_max:
         agg = values.groupBy(*groups).agg(F.percentile("_v", [float(p) for p in probs]).alias("_q"))
         return agg.select(*groups, F.posexplode("_q").alias("q_index", "value")).select(

@@ -37,6 +37,10 @@ def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.calendar_columns(_readings(spark, data_dir))
 
 
+def monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy.monthly_energy(_readings(spark, data_dir))
+
+
 def annual_energy_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.annual_energy_by_zone(_readings(spark, data_dir))
 

@@ -220,3 +220,14 @@ def test_peak_ranks_ignore_repeated_rows(spark, sf001):
         assert len({(x[2], x[3]) for x in ranks}) == len(ranks)
         assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
         assert not any(math.isnan(x[1]) for x in ranks)
+
+
+def test_months_add_up_to_the_year(spark, sf001):
+    from mixlens.plans import energy_jobs
+
+    yearly = {r["year"]: r for r in energy_jobs.annual_energy(spark, sf001).collect()}
+    monthly: dict[tuple, float] = {}
+    for r in energy_jobs.monthly_energy(spark, sf001).collect():
+        monthly[(r["year"], r["source"])] = monthly.get((r["year"], r["source"]), 0.0) + r["twh"]
+    for (year, source), twh in monthly.items():
+        assert twh == pytest.approx(yearly[year][source], rel=1e-9, abs=1e-12)

@@ -15,6 +15,7 @@ CASES = [
     (energy_jobs.required_value_filter, energy.REQUIRED_VALUE_FILTER_SQL),
     (energy_jobs.calendar_columns, energy.CALENDAR_COLUMNS_SQL),
     (energy_jobs.annual_energy_by_zone, energy.ANNUAL_ENERGY_BY_ZONE_SQL),
+    (energy_jobs.monthly_energy, energy.MONTHLY_ENERGY_SQL),
     (energy_jobs.region_annual_energy, energy.REGION_ANNUAL_ENERGY_SQL),
     (energy_jobs.energy_mix_shares, energy.ENERGY_MIX_SHARES_SQL),
     (energy_jobs.year_over_year_change, energy.YEAR_OVER_YEAR_CHANGE_SQL),

@@ -20,11 +20,6 @@ QUARTER_HOUR_TEXT = r"^([01][0-9]|2[0-3]):(00|15|30|45)$"
 HALF_HOUR_TEXT = r"^([01][0-9]|2[0-3]):(00|30)$"
 
 
-def col(name: str) -> Column:
-    """A column reference that is safe for names with dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def no_nan(c: Column) -> Column:
     """A double with NaN turned into NULL, so aggregates skip it."""
     return F.nanvl(c, F.lit(None).cast("double"))

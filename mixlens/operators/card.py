@@ -152,7 +152,7 @@ READBACK_SCHEMA = ("position int, column_name string, description string, type_l
                    "n_stats int, n_sample int")
 
 
-# Reference SQL (DuckDB dialect) for the dictionary views and the header.
+# Result SQL (DuckDB dialect) for the dictionary views and the header.
 
 _LABELS_SQL = ("SELECT * FROM (VALUES "
                + ", ".join(f"({c.position}, '{c.label}')" for c in EXPORT_COLUMNS)

@@ -264,7 +264,7 @@ def region_rollup(readings: DataFrame) -> DataFrame:
         F.sum("n").alias("n_rows"))
 
 
-# Reference SQL (DuckDB dialect) stating what the views above return, over
+# Result SQL (DuckDB dialect) stating what the views above return, over
 # tables registered under their stored names. Tests compare each view with it.
 
 KEPT_SQL = "consommation IS NOT NULL AND NOT isnan(consommation)"

@@ -261,7 +261,7 @@ def coerce_detail_columns(readings: DataFrame) -> DataFrame:
                                  *[numeric_text(F.col(n)).alias(n) for n in TEXT_MEASURES])
 
 
-# Reference SQL (DuckDB dialect) for the profiles above. The statements are
+# Result SQL (DuckDB dialect) for the profiles above. The statements are
 # spelled out per column from the column catalogue.
 
 _KEPT = "consommation IS NOT NULL AND NOT isnan(consommation)"

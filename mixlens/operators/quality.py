@@ -216,7 +216,7 @@ def readings_by_year(readings: DataFrame) -> DataFrame:
     return with_calendar(kept(readings)).drop("date", "month")
 
 
-# Reference SQL (DuckDB dialect) for the checks above.
+# Result SQL (DuckDB dialect) for the checks above.
 
 _KEPT = "consommation IS NOT NULL AND NOT isnan(consommation)"
 _NUM_RE = "'-?[0-9]+(\\.[0-9]+)?'"

@@ -216,7 +216,7 @@ def zone_activity(updates: DataFrame, zones: DataFrame) -> DataFrame:
                       F.coalesce(F.col("known_zone"), F.lit(False)).alias("known_zone"))
 
 
-# Reference SQL (DuckDB dialect): the final state each job must reach.
+# Result SQL (DuckDB dialect): the final state each job must reach.
 
 _RANK_SQL = ("CASE nature WHEN 'Données définitives' THEN 3 WHEN 'Données consolidées' THEN 2 "
              "WHEN 'Données temps réel' THEN 1 ELSE 0 END")

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job that has result SQL returns the same rows as DuckDB over the same tables."""
 
 import pytest
 from support import assert_same, duck
@@ -67,12 +67,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_result_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+def test_matches_result_sql_on_odd_rows(spark, data_root, job, sql):
     """The small table with nulls, repeated rows and repeated keys gives the same answers."""
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), duck(odd), sql)

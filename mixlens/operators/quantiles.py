@@ -60,8 +60,11 @@ def sorted_quantiles(values: DataFrame, groups: list[str], probs: Sequence[float
     """
     spark = values.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (values.repartitionByRange(parts, *groups, "_v")
-               .sortWithinPartitions(*groups, "_v")
+    # The row id breaks ties, so a run of equal values (one value may hold a
+    # large share of a group) is split across tasks like any other range.
+    ordered = (values.withColumn("_tie", F.monotonically_increasing_id())
+               .repartitionByRange(parts, *groups, "_v", "_tie")
+               .sortWithinPartitions(*groups, "_v", "_tie")
                # Row ids grow with the sort order inside each task.
                .withColumn("_id", F.monotonically_increasing_id())
                .withColumn("_pid", F.spark_partition_id()))

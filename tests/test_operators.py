@@ -35,6 +35,17 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
         assert r["value"] == pytest.approx(expected, rel=1e-12, abs=1e-12)
 
 
+def test_sorted_quantiles_split_a_run_of_equal_values(spark):
+    rows = [("g", 7.0)] * 4000 + [("g", float(i)) for i in range(100)] + [("h", 1.0), ("h", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    probs = [0.0, 0.01, 0.5, 0.99, 1.0]
+    got = quantiles.exact_quantiles(df, ["g"], "v", probs, num_partitions=8, in_memory_max=10).collect()
+    vals = {"g": [r[1] for r in rows if r[0] == "g"], "h": [1.0, 3.0]}
+    assert len(got) == 10
+    for r in got:
+        assert r["value"] == pytest.approx(float(np.quantile(vals[r["g"]], probs[r["q_index"]])))
+
+
 def test_quartiles_follow_linear_interpolation(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double").selectExpr("'c' AS g", "v")
     for limit in (1, 100):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -258,3 +259,49 @@ def test_duplicate_files_match_grouping_by_content(spark, data_root):
     expected = sorted((f, min(g), len(g)) for g in groups.values() if len(g) > 1 for f in g)
     got = sorted(tuple(r) for r in export_jobs.export_duplicate_files(spark, d).collect())
     assert got == expected
+
+
+def _random_exports(seed: int, n_files: int) -> dict[str, list[str]]:
+    """Small made-up exports with shuffled and missing columns, odd lines and 'ND' values."""
+    rng = random.Random(seed)
+    labels = [c.label for c in EXPORT_COLUMNS]
+    files = {}
+    for i in range(n_files):
+        cols = ["Date"] + rng.sample([x for x in labels if x != "Date"], rng.randint(3, 12))
+        rng.shuffle(cols)
+        lines = ["\t".join(cols) + ("\t" if rng.random() < 0.5 else "")]
+        for j in range(rng.randint(0, 12)):
+            kind = rng.random()
+            if kind < 0.08:
+                lines.append("")
+                continue
+            if kind < 0.14:
+                lines.append("Fin de fichier")
+                continue
+            values = []
+            for c in cols:
+                if c == "Date":
+                    values.append(rng.choice(["2015-03-0%d" % rng.randint(1, 9), "2015-02-30", "15/03/2015"]))
+                else:
+                    values.append(rng.choice(["", "ND", str(rng.randint(-50, 500)), "%d.0" % rng.randint(0, 9),
+                                              "x1"]))
+            if rng.random() < 0.2:
+                values = values[:rng.randint(1, len(values))]
+            lines.append("\t".join(values) + ("\t" if rng.random() < 0.5 else ""))
+        files[f"rand_{seed}_{i}.xls"] = lines
+    return files
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_random_exports_match_line_by_line_parse(spark, seed):
+    files = _random_exports(seed, 40)
+    as_bytes = {name: {i + 1: t.encode("latin-1") for i, t in enumerate(lines)} for name, lines in files.items()}
+    expected, inventory, malformed = brute_force_load(as_bytes)
+    df = _lines_df(spark, files)
+    got = sorted((tuple(r) for r in exports.load_exports(df)[0].collect()), key=_key)
+    expected = sorted(expected, key=_key)
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert all(_eq(x, y) for x, y in zip(g, e)), (g, e)
+    bad = sorted(tuple(r) for r in exports.malformed_lines(df).collect())
+    assert bad == sorted(malformed)

@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS
-from mixlens.functions.exprs import kept
+from mixlens.functions.exprs import kept, present
 from mixlens.operators.joins import small_side
 from mixlens.operators.profiling import (
     column_list,
-    column_types,
     numeric_summary,
     profile_from_histogram,
     samples_from_histogram,
+    summary_from_histogram,
+    types_from_histogram,
     value_histogram,
 )
 
@@ -52,23 +53,30 @@ def dictionary_coverage(spark: SparkSession, notes: DataFrame) -> DataFrame:
     return missing.unionByName(unused)
 
 
-def card_features(readings: DataFrame, notes: DataFrame, typed_rows: DataFrame | None = None) -> DataFrame:
+def card_features(readings: DataFrame, notes: DataFrame) -> DataFrame:
     """One row per export column, in position order, with every card field.
 
-    ``readings`` are all loaded rows; statistics and samples are over the
-    kept rows, type labels over ``typed_rows`` (all rows by default).
+    Statistics and samples are over the kept rows of ``readings``, type
+    labels over all of them. Everything derives from one value histogram of
+    all rows (split by a kept flag), stored once, so the readings are
+    scanned a single time.
     """
     spark = readings.sparkSession
-    rows = kept(readings)
     columns = column_list(spark, use_labels=True)
-    # The histogram feeds both the profile and the samples: store it once.
-    hist = value_histogram(rows, use_labels=True).checkpoint(eager=True)
-    profile = profile_from_histogram(hist, columns.drop("kind")).drop("column_name")
-    samples = (samples_from_histogram(hist)
+    keep = present(F.col("consommation"))
+    # Rows without consumption only feed the type labels: dropping their file
+    # lets their values combine across files before the shuffle.
+    flagged = readings.withColumns({"kept": keep, "source_file": F.when(keep, F.col("source_file"))})
+    hist = value_histogram(flagged, use_labels=True, by=["kept"]).checkpoint(eager=True)
+    kept_hist = hist.filter(F.col("kept")).drop("kept")
+    types = types_from_histogram(hist, columns).select("position", "type_label")
+    profile = profile_from_histogram(kept_hist, columns.drop("kind")).drop("column_name")
+    samples = (samples_from_histogram(kept_hist)
                .groupBy("position")
                .agg(F.sort_array(F.collect_list(F.struct("rank", "value_text", "value_double"))).alias("_s")))
-    summary = numeric_summary(readings, use_labels=True).drop("column_name", "count")
-    types = column_types(typed_rows if typed_rows is not None else readings).select("position", "type_label")
+    summary = summary_from_histogram(kept_hist)
+    if summary is None:
+        summary = numeric_summary(readings, use_labels=True).drop("column_name", "count")
     described = dictionary_lookup(spark, notes).select("position", "description")
     card = (columns.join(described, "position", "left")
             .join(types, "position", "left")
@@ -85,6 +93,16 @@ def card_features(readings: DataFrame, notes: DataFrame, typed_rows: DataFrame |
     ).orderBy("position")
 
 
+def header_from_features(features: list[Row], name: str, version: str, domain: str, period: str,
+                         created: str | None = None) -> dict:
+    """The card header built from computed features: the shape comes from any column's counts."""
+    first = min(features, key=lambda r: r["position"])
+    return {"name": name, "version": version,
+            "created": created or datetime.now().strftime("%Y-%m-%d %H:%M:%S"),
+            "domain": domain, "period": period,
+            "instance_count": first["count"] + first["missing_count"], "feature_count": len(features)}
+
+
 def card_header(readings: DataFrame, name: str, version: str, domain: str, period: str,
                 created: str | None = None, feature_count: int = len(EXPORT_COLUMNS)) -> DataFrame:
     """The card header: caller metadata, creation stamp and the kept table's shape."""
@@ -95,7 +113,7 @@ def card_header(readings: DataFrame, name: str, version: str, domain: str, perio
         F.lit(feature_count).cast("long").alias("feature_count"))
 
 
-def card_document(header: Row, features: list[Row]) -> str:
+def card_document(header, features: list[Row]) -> str:
     """The card as YAML: header keys, then the features keyed by column name in order.
 
     Numeric statistics appear only for double columns; samples keep their type.

@@ -29,11 +29,12 @@ def column_list(spark: SparkSession, columns: Sequence[ExportColumn] = EXPORT_CO
 
 
 def long_values(readings: DataFrame, columns: Sequence[ExportColumn] = EXPORT_COLUMNS,
-                use_labels: bool = False) -> DataFrame:
+                use_labels: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """One row per (reading, export column): position, column_name, value_text, value_double.
 
     Text values are kept exactly; doubles keep their numeric value with NaN
-    turned into NULL. Each row keeps source_file and line_no for ordering.
+    turned into NULL. Each row keeps source_file and line_no for ordering,
+    and the ``carry`` columns of its reading.
     """
     items = []
     for c in columns:
@@ -45,10 +46,10 @@ def long_values(readings: DataFrame, columns: Sequence[ExportColumn] = EXPORT_CO
             (no_nan(F.col(c.name).cast("double")) if is_double else F.lit(None).cast("double"))
             .alias("value_double"),
         ))
-    return readings.select("source_file", "line_no", F.inline(F.array(*items)))
+    return readings.select("source_file", "line_no", *carry, F.inline(F.array(*items)))
 
 
-def value_histogram(readings: DataFrame, use_labels: bool = False) -> DataFrame:
+def value_histogram(readings: DataFrame, use_labels: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Frequency and first appearance of every distinct value of every column, NULL included.
 
     Two aggregation steps: per (column, value, file) a hash aggregate with
@@ -56,10 +57,11 @@ def value_histogram(readings: DataFrame, use_labels: bool = False) -> DataFrame:
     (column, value) the earliest (file, line) is taken over those few rows.
     Repeated values therefore cost one row per task and file before any
     shuffle, and the order-preserving minimum over a (file, line) pair only
-    runs on the reduced rows.
+    runs on the reduced rows. ``by`` names reading columns that split the
+    histogram further (for example a flag marking kept rows).
     """
-    long = long_values(readings, use_labels=use_labels)
-    keys = ["position", "column_name", "value_text", "value_double"]
+    long = long_values(readings, use_labels=use_labels, carry=by)
+    keys = ["position", "column_name", *by, "value_text", "value_double"]
     per_file = long.groupBy(*keys, "source_file").agg(
         F.count(F.lit(1)).alias("freq"), F.min("line_no").alias("line_no"))
     hist = per_file.groupBy(*keys).agg(
@@ -160,6 +162,51 @@ def column_types(readings: DataFrame, use_labels: bool = False) -> DataFrame:
                        "non_null", "numeric_non_null", label.alias("type_label"))
 
 
+def types_from_histogram(hist: DataFrame, columns: DataFrame) -> DataFrame:
+    """Type label of each column from a value histogram (see ``column_types``)."""
+    has_value = F.col("value_text").isNotNull() | F.col("value_double").isNotNull()
+    numeric = F.col("value_double").isNotNull() | is_numeric_text(F.col("value_text"))
+    per_col = hist.groupBy("position").agg(
+        F.sum(F.when(has_value, F.col("freq")).otherwise(F.lit(0))).alias("non_null"),
+        F.sum(F.when(numeric, F.col("freq")).otherwise(F.lit(0))).alias("numeric_non_null"))
+    out = columns.join(per_col, "position", "left").fillna(0, ["non_null", "numeric_non_null"])
+    label = (F.when(F.col("kind") == DOUBLE, F.lit("float64"))
+             .when(F.col("numeric_non_null") == F.col("non_null"), F.lit("float64"))
+             .when(F.col("numeric_non_null") == 0, F.lit("str"))
+             .otherwise(F.lit("object")))
+    return out.select("position", "column_name", F.col("non_null").cast("long").alias("non_null"),
+                      F.col("numeric_non_null").cast("long").alias("numeric_non_null"), label.alias("type_label"))
+
+
+def summary_from_histogram(hist: DataFrame, in_memory_max: int | None = None) -> DataFrame | None:
+    """Moments and exact quartiles of double columns from a value histogram.
+
+    Mean and the n - 1 standard deviation are frequency-weighted sums over
+    distinct values; quartiles use ``percentile`` with the frequencies, so
+    one task holds one column's distinct values. Returns None when a column
+    has more distinct values than ``in_memory_max``, for the caller to fall
+    back to ``numeric_summary`` over the rows.
+    """
+    from mixlens.operators.quantiles import IN_MEMORY_MAX_VALUES
+
+    limit = in_memory_max or IN_MEMORY_MAX_VALUES
+    d = hist.filter(F.col("value_double").isNotNull()).select("position", "value_double", "freq")
+    widest = d.groupBy("position").count().agg(F.max("count")).first()[0] or 0
+    if widest > limit:
+        return None
+    v, w = F.col("value_double"), F.col("freq")
+    first = d.groupBy("position").agg(
+        F.sum(w).alias("n"), (F.sum(v * w) / F.sum(w)).alias("mean"), F.min(v).alias("min"),
+        F.max(v).alias("max"), F.percentile(v, QUARTILES, w).alias("_q"))
+    spread = d.join(first.select("position", "mean"), "position").groupBy("position").agg(
+        F.sum(w * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"))
+    out = first.join(spread, "position")
+    return out.select("position", "mean",
+                      F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("std"),
+                      "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
+                      F.col("_q")[2].alias("q75"), "max")
+
+
 def _double_long(readings: DataFrame, use_labels: bool = False) -> DataFrame:
     cols = [c for c in EXPORT_COLUMNS if c.kind == DOUBLE]
     items = [F.struct(F.lit(c.label if use_labels else c.name).alias("column_name"),

@@ -26,15 +26,16 @@ def data_card_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_and_write_card(spark: SparkSession, readings: DataFrame, notes: DataFrame, path: str,
-                         meta: dict, typed_rows: DataFrame | None = None) -> DataFrame:
+                         meta: dict) -> DataFrame:
     """Computes the card, writes its YAML document to ``path`` and returns the features.
 
     The 40-row feature table is checkpointed, so the document and the
     returned table come from one computation.
     """
-    features = card.card_features(readings, notes, typed_rows).checkpoint(eager=True)
-    header = card.card_header(readings, **meta).first()
-    card.write_text_file(spark, path, card.card_document(header, features.collect()))
+    features = card.card_features(readings, notes).checkpoint(eager=True)
+    rows = features.collect()
+    header = card.header_from_features(rows, **meta)
+    card.write_text_file(spark, path, card.card_document(header, rows))
     return features
 
 

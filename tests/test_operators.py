@@ -242,3 +242,35 @@ def test_months_add_up_to_the_year(spark, sf001):
         monthly[(r["year"], r["source"])] = monthly.get((r["year"], r["source"]), 0.0) + r["twh"]
     for (year, source), twh in monthly.items():
         assert twh == pytest.approx(yearly[year][source], rel=1e-9, abs=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_card_agrees_with_the_separate_views(spark, data_root, folder):
+    """The single-pass card equals the type, profile, summary and sample views computed apart."""
+    d = f"{data_root}/{folder}"
+    feats = {r["position"]: r for r in card_jobs.data_card(spark, d).collect()}
+    assert sorted(feats) == list(range(1, 41))
+    for r in profile_jobs.column_types(spark, d).collect():
+        assert feats[r["position"]]["type_label"] == r["type_label"]
+    for r in profile_jobs.column_profile(spark, d).collect():
+        f = feats[r["position"]]
+        for k in ("count", "unique_count", "duplicate_count", "duplicate_ratio", "missing_count", "missing_ratio"):
+            assert f[k] == r[k], (r["column_name"], k)
+    by_name = {f["position"]: f for f in feats.values()}
+    from mixlens.functions.catalog import EXPORT_COLUMNS
+    pos = {c.name: c.position for c in EXPORT_COLUMNS}
+    for r in profile_jobs.numeric_summary(spark, d).collect():
+        f = by_name[pos[r["column_name"]]]
+        for k in ("mean", "std", "min", "q25", "q50", "q75", "max"):
+            if r[k] is None:
+                assert f[k] is None
+            else:
+                assert f[k] == pytest.approx(r[k], rel=1e-9, abs=1e-9), (r["column_name"], k)
+    samples: dict[str, list] = {}
+    for r in sorted(profile_jobs.column_samples(spark, d).collect(), key=lambda x: x["rank"]):
+        samples.setdefault(r["column_name"], []).append(r["value_text"] if r["value_text"] is not None
+                                                        else r["value_double"])
+    for c in EXPORT_COLUMNS:
+        f = feats[c.position]
+        got = f["sample_double"] if c.kind == "double" else f["sample_text"]
+        assert list(got) == samples.get(c.name, [])

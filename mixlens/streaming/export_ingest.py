@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS
 from mixlens.sources import exports
-from mixlens.streaming.sinks import BATCH_COL, latest_by_key, read_log, write_batch
+from mixlens.streaming.sinks import BATCH_COL, read_log, resolved_table, write_batch
 
 LINES_SCHEMA = "file_name string, line_no bigint, raw binary"
 READINGS_SCHEMA = "file_name string, line_no bigint, " + ", ".join(
@@ -71,4 +71,4 @@ def incremental_load(spark: SparkSession, source: str, work: str, files_per_batc
 
 def loaded_readings(spark: SparkSession, work: str) -> DataFrame:
     """The loaded readings: one row per (file_name, line_no), from its latest batch."""
-    return latest_by_key(read_log(spark, f"{work}/readings", READINGS_SCHEMA), ["file_name", "line_no"])
+    return resolved_table(spark, f"{work}/readings", ["file_name", "line_no"], READINGS_SCHEMA)

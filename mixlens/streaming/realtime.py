@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mixlens.functions.catalog import STREAM_MEASURES
 from mixlens.functions.exprs import nature_rank
 from mixlens.operators.quantiles import exact_quantiles, quantile_columns
-from mixlens.streaming.sinks import BatchLogSink, latest_by_key, read_log
+from mixlens.streaming.sinks import BatchLogSink, resolved_table
 
 UPDATE_SCHEMA = ("update_id bigint, zone_id bigint, reading_date date, slot_start string, nature string, "
                  "measure string, value_mw double, published_at timestamp_ntz, received_at timestamp_ntz")
@@ -75,7 +75,7 @@ def latest_values(spark: SparkSession, source: str, work: str, files_per_batch:
     run_to_end(winners, f"{work}/checkpoint", BatchLogSink(f"{work}/table"))
     schema = ("zone_id bigint, reading_date date, slot_start string, measure string, nature string, "
               "value_mw double, published_at timestamp_ntz, update_id bigint")
-    return latest_by_key(read_log(spark, f"{work}/table", schema), KEY)
+    return resolved_table(spark, f"{work}/table", KEY, schema)
 
 
 def merge_readings(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def merge_readings(spark: SparkSession, source: str, work: str, files_per_batch:
     run_to_end(wide, f"{work}/checkpoint", BatchLogSink(f"{work}/table"))
     schema = ("zone_id bigint, reading_date date, slot_start string, "
               + ", ".join(f"{c} double" for c in measure_cols) + ", last_published_at timestamp_ntz")
-    return latest_by_key(read_log(spark, f"{work}/table", schema), SLOT)
+    return resolved_table(spark, f"{work}/table", SLOT, schema)
 
 
 def hourly_consumption(spark: SparkSession, source: str, work: str, allowed_lateness_hours: int = 2,
@@ -123,7 +123,7 @@ def hourly_consumption(spark: SparkSession, source: str, work: str, allowed_late
                         F.size("u").cast("long").alias("n_updates"))
     run_to_end(out, f"{work}/checkpoint", BatchLogSink(f"{work}/table"))
     schema = "zone_id bigint, window_start timestamp_ntz, mwh double, n_updates bigint"
-    return latest_by_key(read_log(spark, f"{work}/table", schema), ["zone_id", "window_start"])
+    return resolved_table(spark, f"{work}/table", ["zone_id", "window_start"], schema)
 
 
 def late_updates(spark: SparkSession, source: str, work: str, max_delay_s: float = 3600.0,
@@ -137,7 +137,7 @@ def late_updates(spark: SparkSession, source: str, work: str, max_delay_s: float
             .select("update_id", "zone_id", "measure", "nature", "delay_seconds"))
     run_to_end(late, f"{work}/checkpoint", BatchLogSink(f"{work}/table"), output_mode="append")
     schema = "update_id bigint, zone_id bigint, measure string, nature string, delay_seconds double"
-    return latest_by_key(read_log(spark, f"{work}/table", schema), ["update_id"])
+    return resolved_table(spark, f"{work}/table", ["update_id"], schema)
 
 
 def deduplicated(spark: SparkSession, source: str, work: str, dedup_delay: str = "3 hours",
@@ -158,7 +158,7 @@ def deduplicated(spark: SparkSession, source: str, work: str, dedup_delay: str =
     schema = ("update_id bigint, zone_id bigint, reading_date date, slot_start string, nature string, "
               "measure string, value_mw double, published_at timestamp_ntz, received_at timestamp_ntz, "
               "n_deliveries bigint")
-    latest = latest_by_key(read_log(spark, f"{work}/table", schema), ["update_id", "received_at"])
+    latest = resolved_table(spark, f"{work}/table", ["update_id", "received_at"], schema)
     return latest.select("update_id", *cols, "received_at", "n_deliveries")
 
 

@@ -16,12 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch"
+# Snapshots of a log live beside it, one folder per newest batch they include.
+SNAPSHOTS = "_snapshots"
+
+
+def _fs(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Newest batch id covered by a complete snapshot of the log at ``path``."""
+    root, fs = _fs(spark, path + SNAPSHOTS)
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -51,6 +70,41 @@ def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return spark.createDataFrame([], full)
 
 
+def current_table(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The current row of every key: the newest snapshot plus the batches after it."""
+    upto = latest_snapshot(spark, path)
+    log = read_log(spark, path, schema)
+    if upto is None:
+        return latest_by_key(log, keys)
+    base = spark.read.schema(schema).parquet(f"{path}{SNAPSHOTS}/upto={upto}").withColumn(
+        BATCH_COL, F.lit(upto).cast("long"))
+    return latest_by_key(base.unionByName(log.filter(F.col(BATCH_COL) > upto)), keys)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str, every: int = 50) -> None:
+    """Snapshots the current table once ``every`` batches have arrived since the last snapshot.
+
+    Reads then start from the snapshot instead of replaying every batch. A
+    snapshot counts only once complete (its success marker written), so an
+    interrupted compaction is ignored and redone; stored batches are kept.
+    """
+    if not path_exists(spark, path):
+        return
+    newest = read_log(spark, path, schema).agg(F.max(BATCH_COL)).first()[0]
+    upto = latest_snapshot(spark, path)
+    if newest is None or newest - (upto if upto is not None else -1) < every:
+        return
+    table = current_table(spark, path, keys, schema)
+    table.write.mode("overwrite").parquet(f"{path}{SNAPSHOTS}/upto={newest}")
+
+
+def resolved_table(spark: SparkSession, path: str, keys: Sequence[str], schema: str,
+                   compact_every: int = 50) -> DataFrame:
+    """The current table of a batch log, snapshotting it first when enough batches piled up."""
+    compact(spark, path, keys, schema, compact_every)
+    return current_table(spark, path, keys, schema)
+
+
 def latest_by_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of each key from its highest batch.
 

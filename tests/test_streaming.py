@@ -76,3 +76,22 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
 
     got = sorted(tuple(r) for r in latest_by_key(read_log(spark, path, "k long, v double"), ["k"]).collect())
     assert got == [(1, 10.0), (2, 25.0)]
+
+
+def test_snapshots_keep_the_current_table(spark, tmp_path):
+    from mixlens.streaming.sinks import current_table, latest_by_key, latest_snapshot, read_log, resolved_table
+
+    path = str(tmp_path / "log")
+    schema = "k long, v double"
+    sink = BatchLogSink(path)
+    for i in range(5):
+        sink(spark.createDataFrame([(i % 3, float(i)), (10 + i, 1.0)], schema), i)
+    full = sorted(tuple(r) for r in latest_by_key(read_log(spark, path, schema), ["k"]).collect())
+    assert sorted(tuple(r) for r in resolved_table(spark, path, ["k"], schema, compact_every=2).collect()) == full
+    assert latest_snapshot(spark, path) == 4
+    sink(spark.createDataFrame([(0, 99.0)], schema), 5)
+    now = sorted(tuple(r) for r in current_table(spark, path, ["k"], schema).collect())
+    assert (0, 99.0) in now and len(now) == len(full)
+    # An unfinished snapshot folder (no success marker) is ignored.
+    (tmp_path / "log_snapshots" / "upto=9").mkdir()
+    assert latest_snapshot(spark, path) == 4

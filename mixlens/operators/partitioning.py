@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its input has fewer partitions than cores.
+
+    A small table stored as one file is read by one task; CPU-heavy steps
+    that follow (parsing lines, unpivoting 40 columns) would then run on a
+    single core. Large inputs already have many splits and pass unchanged,
+    so no shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS, TEXT_MEASURES, ExportColumn
 from mixlens.functions.exprs import NUMERIC_TEXT, is_numeric_text, kept, no_nan, numeric_text, round_ratio
-from mixlens.operators.quantiles import approx_grid, exact_quantiles, nearest_rank_value, quantile_columns
+from mixlens.operators.quantiles import (
+    IN_MEMORY_MAX_VALUES,
+    approx_grid,
+    exact_quantiles,
+    nearest_rank_value,
+    quantile_columns,
+)
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -187,8 +193,6 @@ def summary_from_histogram(hist: DataFrame, in_memory_max: int | None = None) ->
     has more distinct values than ``in_memory_max``, for the caller to fall
     back to ``numeric_summary`` over the rows.
     """
-    from mixlens.operators.quantiles import IN_MEMORY_MAX_VALUES
-
     limit = in_memory_max or IN_MEMORY_MAX_VALUES
     d = hist.filter(F.col("value_double").isNotNull()).select("position", "value_double", "freq")
     widest = d.groupBy("position").count().agg(F.max("count")).first()[0] or 0

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS, LABEL_OF, LATE_COLUMNS
 from mixlens.functions.exprs import parse_date
 from mixlens.operators.joins import small_side
+from mixlens.operators.partitioning import spread
 
 ENCODING = "ISO-8859-1"
 DATE_LABEL = "Date"
@@ -33,7 +34,7 @@ def split_fields(text: Column) -> Column:
 def decoded_lines(lines: DataFrame) -> DataFrame:
     """file_name, line_no, text and fields of each raw line."""
     text = F.decode(F.col("raw"), ENCODING)
-    return lines.select("file_name", "line_no", text.alias("text")).withColumn(
+    return spread(lines).select("file_name", "line_no", text.alias("text")).withColumn(
         "fields", split_fields(F.col("text")))
 
 

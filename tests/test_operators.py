@@ -274,3 +274,12 @@ def test_card_agrees_with_the_separate_views(spark, data_root, folder):
         f = feats[c.position]
         got = f["sample_double"] if c.kind == "double" else f["sample_text"]
         assert list(got) == samples.get(c.name, [])
+
+
+def test_ratio_rounding_matches_numpy_on_many_fractions(spark):
+    rng = random.Random(11)
+    pairs = [(rng.randint(0, b), b) for b in (rng.randint(1, 250000) for _ in range(3000))]
+    df = spark.createDataFrame(pairs, "a long, b long")
+    got = [r[0] for r in df.select(round_ratio(df.a, df.b)).collect()]
+    expected = [float(np.round(a / b, 2)) for a, b in pairs]
+    assert got == expected

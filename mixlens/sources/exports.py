@@ -31,6 +31,18 @@ def split_fields(text: Column) -> Column:
     return F.when((n > 0) & (F.element_at(parts, -1) == ""), F.slice(parts, 1, n - 1)).otherwise(parts)
 
 
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """All rows of ``frames`` stacked by column name, repeated rows kept.
+
+    Columns appear in order of first appearance; a frame lacking a column
+    contributes NULL for it, as exports that predate a column do.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def decoded_lines(lines: DataFrame) -> DataFrame:
     """file_name, line_no, text and fields of each raw line."""
     text = F.decode(F.col("raw"), ENCODING)

@@ -305,3 +305,12 @@ def test_random_exports_match_line_by_line_parse(spark, seed):
         assert all(_eq(x, y) for x, y in zip(g, e)), (g, e)
     bad = sorted(tuple(r) for r in exports.malformed_lines(df).collect())
     assert bad == sorted(malformed)
+
+
+def test_union_by_name_fills_missing_columns(spark):
+    a = spark.createDataFrame([("2012-01-01", 1.0), ("2012-01-01", 1.0)], "date_text string, gaz double")
+    b = spark.createDataFrame([(2.0, "2019-01-01", "0")], "gaz double, date_text string, stockage_batterie string")
+    out = exports.union_by_name([a, b])
+    assert out.columns == ["date_text", "gaz", "stockage_batterie"]
+    assert sorted(tuple(r) for r in out.collect()) == [
+        ("2012-01-01", 1.0, None), ("2012-01-01", 1.0, None), ("2019-01-01", 2.0, "0")]

@@ -61,7 +61,7 @@ class ExportLoadSink:
         write_batch(parsable.select("file_name").distinct(), f"{w}/loaded_files", batch_id)
 
 
-def incremental_load(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def incremental_load(spark: SparkSession, source: str, work: str, files_per_batch: int = 64) -> DataFrame:
     """Loads every export line that landed at ``source`` since the last run; returns the table."""
     stream = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     (stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")

@@ -29,9 +29,11 @@ KEY = ["zone_id", "reading_date", "slot_start", "measure"]
 SLOT = ["zone_id", "reading_date", "slot_start"]
 REALTIME = "Données temps réel"
 DEFINITIVE = "Données définitives"
+# Landed files taken per micro-batch, so a large backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
 
 
-def update_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def update_stream(spark: SparkSession, source: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """A streaming DataFrame over the update files landing at ``source`` (a folder or glob)."""
     reader = spark.readStream.schema(UPDATE_SCHEMA)
     if files_per_batch:
@@ -64,7 +66,7 @@ def slot_start_time(date: Column, slot: Column) -> Column:
 # ---- stream jobs -----------------------------------------------------------------
 
 
-def latest_values(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+def latest_values(spark: SparkSession, source: str, work: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Current value per (zone, date, slot, measure) after every update that has arrived.
 
     State holds one winner per key; each batch emits the keys it changed.
@@ -78,7 +80,7 @@ def latest_values(spark: SparkSession, source: str, work: str, files_per_batch:
     return resolved_table(spark, f"{work}/table", KEY, schema)
 
 
-def merge_readings(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+def merge_readings(spark: SparkSession, source: str, work: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Wide table keyed by (zone, date, slot), one column per measure, upserted batch by batch.
 
     The stateful aggregate keeps, per slot, the winning update of every
@@ -99,7 +101,7 @@ def merge_readings(spark: SparkSession, source: str, work: str, files_per_batch:
 
 
 def hourly_consumption(spark: SparkSession, source: str, work: str, allowed_lateness_hours: int = 2,
-                       files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Hourly real-time consumption energy per zone.
 
     An update counts when it arrives at most ``allowed_lateness_hours``
@@ -127,7 +129,7 @@ def hourly_consumption(spark: SparkSession, source: str, work: str, allowed_late
 
 
 def late_updates(spark: SparkSession, source: str, work: str, max_delay_s: float = 3600.0,
-                 dedup_delay: str = "3 hours", files_per_batch: int | None = None) -> DataFrame:
+                 dedup_delay: str = "3 hours", files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Side table of updates received more than ``max_delay_s`` after publication."""
     stream = update_stream(spark, source, files_per_batch)
     delay = F.timestamp_diff("MICROSECOND", F.col("published_at"), F.col("received_at")) / F.lit(1e6)
@@ -141,7 +143,7 @@ def late_updates(spark: SparkSession, source: str, work: str, max_delay_s: float
 
 
 def deduplicated(spark: SparkSession, source: str, work: str, dedup_delay: str = "3 hours",
-                 files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Each update once, with the number of times it was delivered.
 
     Redeliveries carry the same arrival time, so grouping by (update_id,

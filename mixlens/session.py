@@ -15,6 +15,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from mixlens import __version__
+
 log = logging.getLogger(__name__)
 
 DEFAULT_CONF = {
@@ -65,8 +67,11 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable output folder for one job over given inputs.
 
     The same job over the same inputs reuses the folder, so a rerun replaces
-    its earlier output and a stream resumes from its saved progress.
+    its earlier output and a stream resumes from its saved progress. The
+    package version is part of the key: stream state written by another
+    version (whose state layout may differ) is never resumed.
     """
-    digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
+    key = "\x00".join([__version__, *inputs])
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/mixlens/{job}-{digest}"
 

@@ -40,3 +40,19 @@ def test_yearly_energy_shuffles_once_with_partial_aggregation(spark, sf0001):
 def test_column_profile_aggregates_all_columns_in_one_pass(spark, sf0001):
     plan = _plan(profile_jobs.column_profile(spark, sf0001))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_command_line_knows_every_job():
+    from mixlens.__main__ import jobs
+
+    names = jobs()
+    assert len(names) == 70
+    assert {"annual_energy", "data_card", "load_exports", "realtime_latest_values", "zone_clustering"} <= set(names)
+
+
+def test_job_folders_change_with_the_version(spark, monkeypatch):
+    import mixlens.session as session
+
+    before = session.job_dir(spark, "x", "/data")
+    monkeypatch.setattr(session, "__version__", "other")
+    assert session.job_dir(spark, "x", "/data") != before

@@ -314,3 +314,19 @@ def test_union_by_name_fills_missing_columns(spark):
     assert out.columns == ["date_text", "gaz", "stockage_batterie"]
     assert sorted(tuple(r) for r in out.collect()) == [
         ("2012-01-01", 1.0, None), ("2012-01-01", 1.0, None), ("2019-01-01", 2.0, "0")]
+
+
+def test_edge_case_exports_profile_and_summary(spark):
+    from mixlens.operators import profiling
+
+    readings = exports.load_exports(_lines_df(spark, EDGE_FILES))[0].withColumnRenamed("file_name", "source_file")
+    assert readings.count() == 6
+    summary = {r["column_name"]: r for r in profiling.numeric_summary(readings).collect()}
+    c = summary["consommation"]
+    assert (c["count"], c["mean"], c["q25"], c["q50"], c["q75"]) == (4, 400.0, 175.0, 250.0, 475.0)
+    assert c["std"] == pytest.approx(408.248290463863)
+    assert summary["pompage"]["count"] == 0 and summary["pompage"]["mean"] is None
+    prof = {r["column_name"]: (r["count"], r["unique_count"]) for r in profiling.column_profile(readings).collect()}
+    assert prof["date_text"] == (4, 3) and prof["heures"] == (4, 2) and prof["consommation"] == (4, 4)
+    assert prof["gaz"] == (3, 3) and prof["solaire"] == (1, 1) and prof["gaz_cogen"] == (4, 2)
+    assert prof["stockage_batterie"] == (1, 1)

@@ -11,7 +11,7 @@ import pytest
 import yaml
 
 from mixlens.functions.exprs import round_ratio
-from mixlens.operators import card, clustering, profiling, quantiles, timeseries
+from mixlens.operators import card, profiling, quantiles, timeseries
 from mixlens.plans import card_jobs, model_jobs, profile_jobs, quality_jobs
 
 

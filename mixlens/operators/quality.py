@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixlens.functions.catalog import DETAIL_FAMILIES, TEXT_MEASURES, family_details
+from mixlens.functions.catalog import DETAIL_FAMILIES, STREAM_MEASURES, TEXT_MEASURES, family_details
 from mixlens.functions.exprs import (
     HALF_HOUR_TEXT,
     NUMERIC_TEXT,
@@ -211,6 +211,34 @@ def preview_rows(readings: DataFrame, n: int = 10) -> DataFrame:
     return both.select("stage", rank.cast("int").alias("rank"), *cols)
 
 
+def stream_export_agreement(readings: DataFrame, updates: DataFrame, tolerance_mw: float = 0.5) -> DataFrame:
+    """How often the stream's definitive values agree with the definitive readings, per measure.
+
+    Stream side: per (zone, date, slot, measure) the definitive update
+    published last (ties by update id). Export side: per (zone, date, slot)
+    the kept definitive reading of the latest file and line. Both sides are
+    reduced to one row per key before the join, so the join is one-to-one.
+    """
+    final = "Données définitives"
+    stream = (updates.filter((F.col("nature") == final) & F.col("value_mw").isNotNull())
+              .groupBy("zone_id", "reading_date", "slot_start", "measure")
+              .agg(F.max(F.struct("published_at", "update_id", "value_mw")).alias("u"))
+              .select("zone_id", F.col("reading_date").cast("string").alias("date_text"),
+                      F.col("slot_start").alias("heures"), "measure", F.col("u.value_mw").alias("stream_mw")))
+    cols = [c for _, c in STREAM_MEASURES]
+    chosen = (kept(readings).filter(F.col("nature") == final)
+              .groupBy("zone_id", "date_text", "heures")
+              .agg(F.max(F.struct("source_file", "line_no", *[no_nan(F.col(c)).alias(c) for c in cols])).alias("r")))
+    export = chosen.select("zone_id", "date_text", "heures", F.inline(F.array(*[
+        F.struct(F.lit(label).alias("measure"), F.col(f"r.{c}").alias("export_mw")) for label, c in STREAM_MEASURES])))
+    both = stream.join(export, ["zone_id", "date_text", "heures", "measure"]).filter(
+        F.col("export_mw").isNotNull())
+    diff = F.abs(F.col("stream_mw") - F.col("export_mw"))
+    return both.groupBy("measure").agg(
+        F.count(F.lit(1)).alias("n_compared"), F.count_if(diff > tolerance_mw).alias("n_disagree"),
+        F.avg(diff).alias("mean_abs_diff"), F.max(diff).alias("max_abs_diff"))
+
+
 def readings_by_year(readings: DataFrame) -> DataFrame:
     """Kept readings with a year column, ready for a year-partitioned table."""
     return with_calendar(kept(readings)).drop("date", "month")
@@ -346,3 +374,24 @@ WRITE_READINGS_BY_YEAR_SQL = f"""
 SELECT CAST(year(try_cast(date_text AS DATE)) AS INTEGER) AS year, count(*) AS n_rows
 FROM mix_readings WHERE {_KEPT} GROUP BY 1
 """
+
+STREAM_EXPORT_AGREEMENT_SQL = f"""
+WITH u AS (SELECT DISTINCT * FROM realtime_updates
+           WHERE nature = 'Données définitives' AND value_mw IS NOT NULL),
+s AS (SELECT zone_id, CAST(reading_date AS VARCHAR) AS date_text, slot_start AS heures, measure, value_mw
+      FROM (SELECT *, row_number() OVER (PARTITION BY zone_id, reading_date, slot_start, measure
+                                         ORDER BY published_at DESC, update_id DESC) AS rn FROM u)
+      WHERE rn = 1),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY zone_id, date_text, heures
+                                                  ORDER BY source_file DESC, line_no DESC) AS rn
+                     FROM mix_readings WHERE {_KEPT} AND nature = 'Données définitives') WHERE rn = 1),
+e AS (SELECT zone_id, date_text, heures, m.measure, m.export_mw FROM r,
+      LATERAL (VALUES ('Consommation', consommation), ('Nucléaire', {_nn('nucleaire')}),
+                      ('Eolien', {_nn('eolien')}), ('Solaire', {_nn('solaire')}), ('Gaz', {_nn('gaz')}),
+                      ('Hydraulique', {_nn('hydraulique')})) AS m(measure, export_mw))
+SELECT s.measure, count(*) AS n_compared, count(*) FILTER (WHERE abs(value_mw - export_mw) > 0.5) AS n_disagree,
+       avg(abs(value_mw - export_mw)) AS mean_abs_diff, max(abs(value_mw - export_mw)) AS max_abs_diff
+FROM s JOIN e USING (zone_id, date_text, heures, measure)
+WHERE export_mw IS NOT NULL
+GROUP BY 1
+"""

@@ -59,6 +59,11 @@ def orphan_zone_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_zone_references(tables, _zones(spark, data_dir))
 
 
+def stream_export_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.stream_export_agreement(_readings(spark, data_dir),
+                                           read_table(spark, data_dir, "realtime_updates"))
+
+
 def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.zone_coverage(_readings(spark, data_dir), _zones(spark, data_dir))
 

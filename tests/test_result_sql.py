@@ -47,6 +47,7 @@ CASES = [
     (quality_jobs.forecast_outliers, quality.FORECAST_OUTLIERS_SQL),
     (quality_jobs.orphan_zone_references, quality.ORPHAN_ZONE_REFERENCES_SQL),
     (quality_jobs.zone_coverage, quality.ZONE_COVERAGE_SQL),
+    (quality_jobs.stream_export_agreement, quality.STREAM_EXPORT_AGREEMENT_SQL),
     (quality_jobs.preview_rows, quality.PREVIEW_ROWS_SQL),
     (quality_jobs.write_readings_by_year, quality.WRITE_READINGS_BY_YEAR_SQL),
     (quality_jobs.peak_demand_top, timeseries.PEAK_DEMAND_TOP_SQL),

@@ -283,3 +283,12 @@ def test_ratio_rounding_matches_numpy_on_many_fractions(spark):
     got = [r[0] for r in df.select(round_ratio(df.a, df.b)).collect()]
     expected = [float(np.round(a / b, 2)) for a, b in pairs]
     assert got == expected
+
+
+def test_card_summary_falls_back_beyond_the_memory_bound(spark, sf0001):
+    from mixlens.functions.exprs import kept
+
+    readings = spark.read.parquet(f"{sf0001}/mix_readings.parquet")
+    hist = profiling.value_histogram(kept(readings))
+    assert profiling.summary_from_histogram(hist, in_memory_max=1) is None
+    assert profiling.summary_from_histogram(hist).count() == 14

@@ -22,6 +22,7 @@ table keeps, per (file_name, line_no), the row of the latest batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,22 +44,28 @@ class ExportLoadSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         w = self.work
-        lines = batch.select("file_name", "line_no", "raw")
-        new_headers = lines.filter(F.col("line_no") == 1)
-        write_batch(new_headers, f"{w}/header_lines", batch_id)
-        headers = read_log(spark, f"{w}/header_lines", LINES_SCHEMA).filter(F.col(BATCH_COL) <= batch_id)
-        layouts = exports.header_layouts(headers.drop(BATCH_COL))
-        # Lines parked earlier whose header arrives in this batch.
-        waiting = (read_log(spark, f"{w}/pending", LINES_SCHEMA).filter(F.col(BATCH_COL) < batch_id)
-                   .join(new_headers.select("file_name").distinct(), "file_name", "left_semi")
-                   .drop(BATCH_COL))
-        body = lines.filter(F.col("line_no") > 1).unionByName(waiting)
-        known = layouts.select("file_name")
-        parsable = body.join(known, "file_name", "left_semi")
-        write_batch(body.join(known, "file_name", "left_anti"), f"{w}/pending", batch_id)
-        readings = exports.typed_readings(exports.classified_lines(parsable, layouts))
-        write_batch(readings, f"{w}/readings", batch_id)
-        write_batch(parsable.select("file_name").distinct(), f"{w}/loaded_files", batch_id)
+        # The micro-batch (bounded by the files taken per trigger) feeds four
+        # writes; keeping it and the file layouts avoids reading it four times.
+        lines = batch.select("file_name", "line_no", "raw").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new_headers = lines.filter(F.col("line_no") == 1)
+            write_batch(new_headers, f"{w}/header_lines", batch_id)
+            headers = read_log(spark, f"{w}/header_lines", LINES_SCHEMA).filter(F.col(BATCH_COL) <= batch_id)
+            layouts = exports.header_layouts(headers.drop(BATCH_COL)).persist(StorageLevel.MEMORY_AND_DISK)
+            # Lines parked earlier whose header arrives in this batch.
+            waiting = (read_log(spark, f"{w}/pending", LINES_SCHEMA).filter(F.col(BATCH_COL) < batch_id)
+                       .join(new_headers.select("file_name").distinct(), "file_name", "left_semi")
+                       .drop(BATCH_COL))
+            body = lines.filter(F.col("line_no") > 1).unionByName(waiting)
+            known = layouts.select("file_name")
+            parsable = body.join(known, "file_name", "left_semi")
+            write_batch(body.join(known, "file_name", "left_anti"), f"{w}/pending", batch_id)
+            readings = exports.typed_readings(exports.classified_lines(parsable, layouts))
+            write_batch(readings, f"{w}/readings", batch_id)
+            write_batch(parsable.select("file_name").distinct(), f"{w}/loaded_files", batch_id)
+            layouts.unpersist()
+        finally:
+            lines.unpersist()
 
 
 def incremental_load(spark: SparkSession, source: str, work: str, files_per_batch: int = 64) -> DataFrame:

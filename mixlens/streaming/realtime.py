@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mixlens.functions.catalog import STREAM_MEASURES
 from mixlens.functions.exprs import nature_rank
 from mixlens.operators.quantiles import exact_quantiles, quantile_columns
-from mixlens.streaming.sinks import BatchLogSink, resolved_table
+from mixlens.streaming.sinks import BatchLogSink, resolved_table, write_batch
 
 UPDATE_SCHEMA = ("update_id bigint, zone_id bigint, reading_date date, slot_start string, nature string, "
                  "measure string, value_mw double, published_at timestamp_ntz, received_at timestamp_ntz")
@@ -129,39 +129,53 @@ def hourly_consumption(spark: SparkSession, source: str, work: str, allowed_late
 
 
 def late_updates(spark: SparkSession, source: str, work: str, max_delay_s: float = 3600.0,
-                 dedup_delay: str = "3 hours", files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-    """Side table of updates received more than ``max_delay_s`` after publication."""
+                 files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Side table of updates received more than ``max_delay_s`` after publication.
+
+    The stream step is a stateless filter appended batch by batch;
+    redeliveries are identical rows and collapse to one row per update_id
+    when the table is read, whatever order they arrived in.
+    """
     stream = update_stream(spark, source, files_per_batch)
     delay = F.timestamp_diff("MICROSECOND", F.col("published_at"), F.col("received_at")) / F.lit(1e6)
     late = (stream.withColumn("delay_seconds", delay).filter(F.col("delay_seconds") > max_delay_s)
-            .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("_arrival", dedup_delay).dropDuplicates(["update_id", "_arrival"])
             .select("update_id", "zone_id", "measure", "nature", "delay_seconds"))
     run_to_end(late, f"{work}/checkpoint", BatchLogSink(f"{work}/table"), output_mode="append")
     schema = "update_id bigint, zone_id bigint, measure string, nature string, delay_seconds double"
     return resolved_table(spark, f"{work}/table", ["update_id"], schema)
 
 
-def deduplicated(spark: SparkSession, source: str, work: str, dedup_delay: str = "3 hours",
-                 files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-    """Each update once, with the number of times it was delivered.
+DEDUP_COLUMNS = ["zone_id", "reading_date", "slot_start", "nature", "measure", "value_mw", "published_at",
+                 "received_at"]
+
+
+class DeliveryCountSink:
+    """``foreachBatch`` function storing, per micro-batch, each update once with its copies counted.
 
-    Redeliveries carry the same arrival time, so grouping by (update_id,
-    received_at) under a watermark on arrival time keeps the state bounded.
+    Counting inside the batch keeps no stream state; the stored per-batch
+    counts are summed when the table is read, and a replayed batch rewrites
+    its own counts, so the totals are exact in any arrival order.
     """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy("update_id").agg(
+            F.first(F.struct(*DEDUP_COLUMNS)).alias("u"), F.count(F.lit(1)).alias("n_deliveries"))
+        rows = counted.select("update_id", *[F.col(f"u.{c}").alias(c) for c in DEDUP_COLUMNS], "n_deliveries")
+        write_batch(rows, self.path, batch_id)
+
+
+def deduplicated(spark: SparkSession, source: str, work: str,
+                 files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Each update once, with the number of times it was delivered."""
     stream = update_stream(spark, source, files_per_batch)
-    cols = ["zone_id", "reading_date", "slot_start", "nature", "measure", "value_mw", "published_at"]
-    counted = (stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-               .withWatermark("_arrival", dedup_delay)
-               .groupBy("update_id", "_arrival", "received_at")
-               .agg(F.first(F.struct(*cols)).alias("u"), F.count(F.lit(1)).alias("n_deliveries")))
-    out = counted.select("update_id", *[F.col(f"u.{c}").alias(c) for c in cols], "received_at", "n_deliveries")
-    run_to_end(out, f"{work}/checkpoint", BatchLogSink(f"{work}/table"))
+    run_to_end(stream, f"{work}/checkpoint", DeliveryCountSink(f"{work}/table"), output_mode="append")
     schema = ("update_id bigint, zone_id bigint, reading_date date, slot_start string, nature string, "
               "measure string, value_mw double, published_at timestamp_ntz, received_at timestamp_ntz, "
               "n_deliveries bigint")
-    latest = resolved_table(spark, f"{work}/table", ["update_id", "received_at"], schema)
-    return latest.select("update_id", *cols, "received_at", "n_deliveries")
+    return resolved_table(spark, f"{work}/table", ["update_id"], schema, sums=["n_deliveries"])
 
 
 # ---- analytics over the landed stream ------------------------------------------------

@@ -70,18 +70,28 @@ def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return spark.createDataFrame([], full)
 
 
-def current_table(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The current row of every key: the newest snapshot plus the batches after it."""
+def _resolve(log: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    return totals_by_key(log, keys, sums) if sums else latest_by_key(log, keys)
+
+
+def current_table(spark: SparkSession, path: str, keys: Sequence[str], schema: str,
+                  sums: Sequence[str] = ()) -> DataFrame:
+    """The current row of every key: the newest snapshot plus the batches after it.
+
+    Without ``sums`` a key's row comes from its latest batch; with ``sums``
+    those columns are added up over all batches (counts kept per batch).
+    """
     upto = latest_snapshot(spark, path)
     log = read_log(spark, path, schema)
     if upto is None:
-        return latest_by_key(log, keys)
+        return _resolve(log, keys, sums)
     base = spark.read.schema(schema).parquet(f"{path}{SNAPSHOTS}/upto={upto}").withColumn(
         BATCH_COL, F.lit(upto).cast("long"))
-    return latest_by_key(base.unionByName(log.filter(F.col(BATCH_COL) > upto)), keys)
+    return _resolve(base.unionByName(log.filter(F.col(BATCH_COL) > upto)), keys, sums)
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str, every: int = 50) -> None:
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str, every: int = 50,
+            sums: Sequence[str] = ()) -> None:
     """Snapshots the current table once ``every`` batches have arrived since the last snapshot.
 
     Reads then start from the snapshot instead of replaying every batch. A
@@ -94,15 +104,25 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str, ev
     upto = latest_snapshot(spark, path)
     if newest is None or newest - (upto if upto is not None else -1) < every:
         return
-    table = current_table(spark, path, keys, schema)
+    table = current_table(spark, path, keys, schema, sums)
     table.write.mode("overwrite").parquet(f"{path}{SNAPSHOTS}/upto={newest}")
 
 
 def resolved_table(spark: SparkSession, path: str, keys: Sequence[str], schema: str,
-                   compact_every: int = 50) -> DataFrame:
+                   compact_every: int = 50, sums: Sequence[str] = ()) -> DataFrame:
     """The current table of a batch log, snapshotting it first when enough batches piled up."""
-    compact(spark, path, keys, schema, compact_every)
-    return current_table(spark, path, keys, schema)
+    compact(spark, path, keys, schema, compact_every, sums)
+    return current_table(spark, path, keys, schema, sums)
+
+
+def totals_by_key(log: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Per key, ``sums`` added over all batches and the other columns from the latest batch."""
+    values = [c for c in log.columns if c not in keys and c not in sums and c != BATCH_COL]
+    aggs = [F.sum(c).alias(c) for c in sums]
+    if values:
+        aggs.append(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
+    out = log.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], *sums)
 
 
 def latest_by_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -54,7 +54,7 @@ def test_stream_jobs_resume_across_runs(spark, sf0001, tmp_path, job, sql):
     assert_same(job(spark, str(landing), work, files_per_batch=1), duck(sf0001), sql)
 
 
-@pytest.mark.parametrize("job,sql", JOBS[:3], ids=[j.__name__ for j, _ in JOBS[:3]])
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_final_state_does_not_depend_on_arrival_order(spark, sf0001, tmp_path, job, sql):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -95,3 +95,19 @@ def test_snapshots_keep_the_current_table(spark, tmp_path):
     # An unfinished snapshot folder (no success marker) is ignored.
     (tmp_path / "log_snapshots" / "upto=9").mkdir()
     assert latest_snapshot(spark, path) == 4
+
+
+def test_summed_counts_survive_snapshots_and_replays(spark, tmp_path):
+    from mixlens.streaming.sinks import resolved_table, write_batch
+
+    path = str(tmp_path / "counts")
+    schema = "k long, tag string, n long"
+    rows = [[(1, "a", 2), (2, "b", 1)], [(1, "a", 1)], [(3, "c", 5)], [(1, "a", 4), (3, "c", 1)]]
+    for i, batch in enumerate(rows[:3]):
+        write_batch(spark.createDataFrame(batch, schema), path, i)
+    write_batch(spark.createDataFrame(rows[1], schema), path, 1)
+    first = sorted(tuple(r) for r in resolved_table(spark, path, ["k"], schema, compact_every=2, sums=["n"]).collect())
+    assert first == [(1, "a", 3), (2, "b", 1), (3, "c", 5)]
+    write_batch(spark.createDataFrame(rows[3], schema), path, 3)
+    after = sorted(tuple(r) for r in resolved_table(spark, path, ["k"], schema, compact_every=50, sums=["n"]).collect())
+    assert after == [(1, "a", 7), (2, "b", 1), (3, "c", 6)]

@@ -35,8 +35,14 @@ def kept(df, measure: str = "consommation"):
     return df.filter(present(F.col(measure)))
 
 
-def parse_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
-    """A date parsed from text, NULL when the text is not a valid date."""
+def parse_date(text: Column, fmt: str = "yyyy-MM-dd", strict: bool = False) -> Column:
+    """A date parsed from text, NULL when the text is not a valid date.
+
+    With ``strict`` an invalid date fails the query instead (under ANSI mode,
+    Spark's default), for loads that must stop on bad input.
+    """
+    if strict:
+        return F.to_date(text, fmt)
     valid = text.rlike(ISO_DATE_TEXT) if fmt == "yyyy-MM-dd" else F.lit(True)
     return F.when(valid, F.try_to_date(text, fmt))
 

@@ -292,3 +292,14 @@ def test_card_summary_falls_back_beyond_the_memory_bound(spark, sf0001):
     hist = profiling.value_histogram(kept(readings))
     assert profiling.summary_from_histogram(hist, in_memory_max=1) is None
     assert profiling.summary_from_histogram(hist).count() == 14
+
+
+def test_date_parsing_lenient_or_strict(spark):
+    import datetime as dt
+
+    from mixlens.functions.exprs import parse_date
+
+    df = spark.createDataFrame([("2012-02-29",), ("2012-02-30",), ("15/03/2015",)], "d string")
+    assert [r[0] for r in df.select(parse_date(df.d)).collect()] == [dt.date(2012, 2, 29), None, None]
+    with pytest.raises(Exception):
+        df.select(parse_date(df.d, strict=True)).collect()

@@ -123,8 +123,12 @@ def _filtered(pairs: DataFrame, percent: int) -> DataFrame:
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of ``docs`` whose shingle sets are similar enough."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    used = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "used")
+    sets = saved(docs.join(used, "doc_id", "left_semi")
+                 .mapInArrow(_sets(words), f"id {id_type}, shingles array<long>, ranges array<long>"), "sets")
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"), F.col("ranges").alias("rx"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"), F.col("ranges").alias("ry"))
     # Shingles fall into ranges of hash values; texts share at most the smaller count of each range.
@@ -147,9 +151,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                                    f"doc_id {id_type}, n long, key long, key2 long, prefix array<long>"), "signatures")
     classes = saved(signed.filter("n > 0 and doc_id is not null").groupBy("key", "key2", "n")
                     .agg(F.min("doc_id").alias("id")), "classes")
-    members = signed.select("doc_id", "n", "key", "key2").join(classes, ["key", "key2", "n"], "left")
-    firsts = (signed.select("doc_id", "n", "prefix").dropDuplicates(["doc_id"])
-              .join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"))
+    members = saved(signed.select("doc_id", "n", "key", "key2").join(classes, ["key", "key2", "n"], "left")
+                    .select("doc_id", "n", "id"), "members")
+    copies = saved(members.filter("id <> doc_id").select("doc_id"), "copies")
+    firsts = signed.filter("doc_id is not null").select("doc_id", "n", "prefix").join(copies, "doc_id", "left_anti")
     entries = firsts.select(F.col("doc_id").alias("id"), "n", F.posexplode("prefix").alias("place", "shingle"))
     repeated = saved(entries.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1").select("shingle"), "repeated")
     entries = saved(entries.join(repeated, "shingle", "left_semi"), "entries")
@@ -159,11 +164,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         (F.col("place") / F.col("n")).alias("part"), "id", "n", "place")).alias("c"))
         .select("shingle", F.col("c.id").alias("other"), F.col("c.n").alias("m"), F.col("c.place").alias("other_place")), "centres")
     stars = saved(_filtered(entries.join(centres, "shingle").filter("id <> other"), percent), "pairs")
-    used = entries.select("id").distinct()
-    sets = saved(docs.join(saved(used, "used").withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-                 .mapInArrow(_sets(words), f"id {id_type}, shingles array<long>, ranges array<long>")
-                 .dropDuplicates(["id"]), "sets")
-    links = saved(_linked(stars, sets, percent), "links")
+    links = saved(_linked(stars, docs, words, percent), "links")
 
     # What is left: texts that share a shingle with texts of other components.
     reached = saved(components(links), "components").withColumnRenamed("node", "id")
@@ -178,7 +179,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                 .filter((F.col("component") != F.col("other_component"))
                         & ((F.col("other_component") == F.col("main")) | (F.col("id") < F.col("other")))))
     rest = saved(_filtered(crossing, percent).join(stars, ["a", "b"], "left_anti"), "pairs")
-    found = saved(components(links.unionAll(_linked(rest, sets, percent))), "components")
+    found = saved(components(links.unionAll(_linked(rest, docs, words, percent))), "components")
     return (members.join(found.withColumnRenamed("node", "id"), "id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id", "doc_id").alias("component_id")))
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -34,10 +33,12 @@ from mixlens.sources.tables import read_table
 # How texts are split before encoding; the pattern belongs to the vocabulary files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-SPACE_RUN = re.compile(r" \s|\s |^ | $").search
 # Beyond these sizes the tables are emptied and grow anew; results stay the same.
-MAX_MOVES = 1_000_000
-MAX_REMEMBERED = 300_000
+MAX_MOVES = 600_000
+MAX_KNOWN = 400_000
+MOVE_SLOTS = 1 << 20
+SHORT = 64               # longer pieces are encoded one by one
+RUN_CHARS = 4 << 20
 DECODE_BLOCK = 1 << 16
 
 
@@ -49,11 +50,13 @@ class BpeTransducer:
         self.growing = {token[:k] for token in ranks for k in range(1, len(token))}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
+        self.token_sizes = np.zeros(max(self.tokens) + 1, np.int64)
+        self.token_sizes[list(self.lengths)] = list(self.lengths.values())
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.fits: dict[tuple[int | None, int], bool] = {}
         self._clear()
 
     def _clear(self) -> None:
+        self.fits: dict[tuple[int | None, int], bool] = {}
         # A state is the boundaries from which a token may still grow, the farthest first and the
         # present one last: for each, the bytes read since and the token that ends there.
         self.states: dict[tuple[tuple[bytes, int | None], ...], int] = {}
@@ -62,6 +65,8 @@ class BpeTransducer:
         # the text is settled up to here.
         self.moves: dict[int, tuple[int, int, bool]] = {}
         self.start = self._state(((b"", None),))
+        # The same moves as a hash table of arrays: key, next state, token. A later move takes over a shared slot.
+        self.table = np.full((3, MOVE_SLOTS), -1, np.int64)
 
     def _state(self, boundaries: tuple[tuple[bytes, int | None], ...]) -> int:
         number = self.states.setdefault(boundaries, len(self.boundaries))
@@ -135,6 +140,49 @@ class BpeTransducer:
         self._emit(last, out)
         return out
 
+    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Next states and tokens of many moves."""
+        slots = (keys * 0x9E3779B1 >> 7) % MOVE_SLOTS
+        key, state, token = self.table[:, slots]
+        if len(missing := np.flatnonzero(key != keys)):
+            new, which = np.unique(keys[missing], return_inverse=True)
+            found = np.array([(self.moves.get(k) or self._move(k >> 8, k & 255))[:2] for k in new.tolist()])
+            state[missing], token[missing] = found[which].T
+            self.table[:, slots[missing]] = keys[missing], state[missing], token[missing]
+        return state, token
+
+    def encode_many(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of many short pieces as int32 bytes; all pieces move on by one byte at a time."""
+        if len(self.moves) > MAX_MOVES:
+            self._clear()
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+        data = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        last = np.zeros(len(data), np.int64)  # the last token of each prefix
+        state = np.full(len(pieces), self.start)
+        for k in range(int(sizes.max(initial=0))):
+            active = int(np.searchsorted(-sizes, -k))  # pieces longer than k come first
+            at = starts[:active] + k
+            state[:active], last[at] = self._look_up(state[:active] * 256 + data[at])
+        # Read the tokens off backwards, again for all pieces at once.
+        piece, rest, found = np.arange(len(pieces)), sizes.copy(), []
+        while len(piece := piece[rest[piece] > 0]):
+            token = last[starts[piece] + rest[piece] - 1]
+            rest[piece] -= self.token_sizes[token]
+            found.append((piece, token))
+        counts = np.zeros(len(pieces), np.int64)
+        for piece, _ in found:
+            counts[piece] += 1
+        ends = np.cumsum(counts)
+        ids = np.zeros(int(counts.sum()), "<i4")
+        for back, (piece, token) in enumerate(found):
+            ids[ends[piece] - 1 - back] = token
+        raw, out = ids.tobytes(), [b""] * len(pieces)
+        for place, start, end in zip(order.tolist(), (4 * (ends - counts)).tolist(), (4 * ends).tolist()):
+            out[place] = raw[start:end]
+        return out
+
     def _emit(self, last: list[int], out: list[int]) -> None:
         """Moves the tokens of the unsettled bytes to ``out``."""
         at, first = len(last), len(out)
@@ -144,20 +192,6 @@ class BpeTransducer:
         last.clear()
 
 
-class _Remembered(dict):
-    """A function's recent results; emptied when full."""
-
-    def __init__(self, function):
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, key):
-        if len(self) >= MAX_REMEMBERED:
-            self.clear()
-        value = self[key] = self.function(key)
-        return value
-
-
 class ByteBpe:
     """Whole-text encoder and decoder."""
 
@@ -165,20 +199,22 @@ class ByteBpe:
         self.transducer = BpeTransducer(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.token_bytes = self.transducer.tokens.__getitem__
-        # Ids as int32 bytes, by piece of the split pattern and by stretch between single spaces.
-        self.piece_ids = _Remembered(lambda piece: array("i", self.transducer.encode(piece.encode())).tobytes())
-        self.stretch_ids = _Remembered(self._split_ids)
-
-    def _split_ids(self, text: str) -> bytes:
-        return b"".join(map(self.piece_ids.__getitem__, self.split(text)))
-
-    def encode(self, text: str) -> np.ndarray:
-        # A space between two other characters always begins a piece, so texts without runs of
-        # white space that hold a space can be cut there first, which is faster than the pattern.
-        if SPACE_RUN(text):
-            return np.frombuffer(self._split_ids(text), "<i4")
-        first, *rest = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        return np.frombuffer(b"".join(map(self.stretch_ids.__getitem__, [first, *rest])), "<i4")
+        self.known: dict[str, bytes] = {}  # ids of recent pieces, as int32 bytes
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; every piece not met lately goes through the transducer once."""
+        out = []
+        for run in _runs(texts):
+            split = [self.split(text) for text in run]
+            if len(self.known) > MAX_KNOWN:
+                self.known.clear()
+            new = [piece for piece in set().union(*split) if piece not in self.known]
+            short = [piece for piece in new if len(piece) <= SHORT]
+            self.known.update(zip(short, self.transducer.encode_many([piece.encode() for piece in short])))
+            self.known.update((piece, array("i", self.transducer.encode(piece.encode())).tobytes())
+                              for piece in new if len(piece) > SHORT)
+            out += (np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<i4") for pieces in split)
+        return out
 
     def decode_stream(self, blocks: Iterable[list[int]]) -> Iterator[str]:
         """Text of consecutive id blocks; a character cut by a block's end comes with the next one."""
@@ -191,6 +227,19 @@ class ByteBpe:
         return "".join(self.decode_stream(ids[k:k + DECODE_BLOCK].tolist() for k in range(0, len(ids), DECODE_BLOCK)))
 
 
+def _runs(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in runs of about RUN_CHARS characters."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text)
+        if size >= RUN_CHARS:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 @lru_cache(maxsize=2)
 def _bpe(tokens: tuple[bytes, ...], ranks: tuple[int, ...]) -> ByteBpe:
     return ByteBpe(dict(zip(tokens, ranks)))
@@ -212,7 +261,7 @@ def encode_column(vocabulary: tuple[tuple[bytes, ...], tuple[int, ...]]):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = _bpe(*vocabulary)
-        ids = [bpe.encode(t or "") for t in texts.to_pylist()]
+        ids = bpe.encode([t or "" for t in texts.to_pylist()])
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 

@@ -31,7 +31,7 @@ LENGTH = 200
 ANCHOR_BYTES = 40
 BLOCK = 1 << 20
 SORTED_BYTES = 4 << 20      # text put into suffix order at once
-CROWDED = 1_000             # different surroundings from which an anchor's strings are counted instead
+CROWDED = 10_000            # with more different surroundings than fit one sort, an anchor's strings are counted instead
 _RAW = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from mixlens.functions.catalog import MONTH_LABELS, NATURE_RANKS
 
 # A number written as text: optional minus, digits, optional fraction.
-NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMERIC_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 # A calendar date written as yyyy-MM-dd.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A quarter-hour label 00:00 ... 23:45 and a half-hour label 00:00 ... 23:30.
-QUARTER_HOUR_TEXT = r"^([01][0-9]|2[0-3]):(00|15|30|45)$"
-HALF_HOUR_TEXT = r"^([01][0-9]|2[0-3]):(00|30)$"
+QUARTER_HOUR_TEXT = r"\A([01][0-9]|2[0-3]):(00|15|30|45)\z"
+HALF_HOUR_TEXT = r"\A([01][0-9]|2[0-3]):(00|30)\z"
 
 
 def no_nan(c: Column) -> Column:
@@ -47,14 +47,19 @@ def parse_date(text: Column, fmt: str = "yyyy-MM-dd", strict: bool = False) -> C
     return F.when(valid, F.try_to_date(text, fmt))
 
 
+def trimmed(c: Column) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
+
+
 def numeric_text(c: Column, trim: bool = True) -> Column:
     """The number written in a text measure, NULL for 'ND', blanks or other text."""
-    t = F.trim(c) if trim else c
+    t = trimmed(c) if trim else c
     return F.when(t.rlike(NUMERIC_TEXT), t.cast("double"))
 
 
 def is_numeric_text(c: Column, trim: bool = False) -> Column:
-    t = F.trim(c) if trim else c
+    t = trimmed(c) if trim else c
     return F.coalesce(t.rlike(NUMERIC_TEXT), F.lit(False))
 
 

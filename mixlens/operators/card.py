@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS
 from mixlens.functions.exprs import kept, present
-from mixlens.operators.joins import small_side
 from mixlens.operators.profiling import (
     column_list,
     numeric_summary,
     profile_from_histogram,
     samples_from_histogram,
-    summary_from_histogram,
     types_from_histogram,
     value_histogram,
 )
@@ -37,7 +35,7 @@ SUMMARY_STATS = [("mean", "mean"), ("std", "std"), ("min", "min"), ("q25", "25%"
 def dictionary_lookup(spark: SparkSession, notes: DataFrame) -> DataFrame:
     """Description of each export column by exact, byte-for-byte name match; '' when none."""
     labels = column_list(spark, use_labels=True).drop("kind")
-    joined = labels.join(small_side(notes.select("column_name", "description")), "column_name", "left")
+    joined = labels.join(notes.select("column_name", "description"), "column_name", "left")
     return joined.select("position", "column_name",
                          F.coalesce(F.col("description"), F.lit("")).alias("description"))
 
@@ -57,9 +55,9 @@ def card_features(readings: DataFrame, notes: DataFrame) -> DataFrame:
     """One row per export column, in position order, with every card field.
 
     Statistics and samples are over the kept rows of ``readings``, type
-    labels over all of them. Everything derives from one value histogram of
-    all rows (split by a kept flag), stored once, so the readings are
-    scanned a single time.
+    labels over all of them. Counts, samples and type labels derive from one
+    value histogram of all rows (split by a kept flag), stored once; the
+    numeric summary reads the double columns.
     """
     spark = readings.sparkSession
     columns = column_list(spark, use_labels=True)
@@ -74,9 +72,7 @@ def card_features(readings: DataFrame, notes: DataFrame) -> DataFrame:
     samples = (samples_from_histogram(kept_hist)
                .groupBy("position")
                .agg(F.sort_array(F.collect_list(F.struct("rank", "value_text", "value_double"))).alias("_s")))
-    summary = summary_from_histogram(kept_hist)
-    if summary is None:
-        summary = numeric_summary(readings, use_labels=True).drop("column_name", "count")
+    summary = numeric_summary(readings, use_labels=True).drop("column_name", "count")
     described = dictionary_lookup(spark, notes).select("position", "description")
     card = (columns.join(described, "position", "left")
             .join(types, "position", "left")

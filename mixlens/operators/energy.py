@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.catalog import EXCHANGES, SOURCES
 from mixlens.functions.exprs import (
+    trimmed,
     kept,
     month_label,
     no_nan,
@@ -91,7 +92,7 @@ def region_annual_energy(readings: DataFrame) -> DataFrame:
     A dominant region is handled by partial aggregation: each task combines
     its rows before the shuffle, so the hot key moves one row per task.
     """
-    with_region = readings.withColumn("region", F.trim(F.col("perimetre")))
+    with_region = readings.withColumn("region", trimmed(F.col("perimetre")))
     return annual_energy_long(with_region, ["region", "year"])
 
 
@@ -256,7 +257,7 @@ def region_rollup(readings: DataFrame) -> DataFrame:
     Rows are first combined per (region, slot, zone), so the distinct zone
     count needs no second distinct pass over the raw rows.
     """
-    rows = kept(readings).withColumn("region", F.trim(F.col("perimetre")))
+    rows = kept(readings).withColumn("region", trimmed(F.col("perimetre")))
     per_zone = rows.groupBy("region", "date_text", "heures", "zone_id").agg(
         F.sum("consommation").alias("mw"), F.count(F.lit(1)).alias("n"))
     return per_zone.groupBy("region", "date_text", "heures").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.functions.exprs import kept, no_nan
+from mixlens.functions.exprs import kept, no_nan, trimmed
 from mixlens.operators.energy import with_calendar
 from mixlens.operators.quality import HORIZONS
 
@@ -88,16 +88,17 @@ def model_features(readings: DataFrame, zones: DataFrame) -> DataFrame:
         F.col("month").cast("string").alias("month_key"),
         F.dayofweek("date").cast("string").alias("dow_key"),
         F.coalesce(F.col("kind"), F.lit("unknown")).alias("kind_key"),
-        F.trim(F.col("perimetre")).alias("region_key"),
+        trimmed(F.col("perimetre")).alias("region_key"),
         (F.col("year") - F.lit(2012)).cast("double").alias("trend"),
-        F.log(F.col("consommation")).alias("label"))
+        F.asinh("consommation").alias("label"))
 
 
 def consumption_pipeline():
-    """A log-linear model: log consumption = zone + time of day + month + weekday + kind + trend.
+    """A linear model of asinh(consumption): zone + time of day + month + weekday + kind + trend.
 
-    The additive model in log space is a multiplicative profile per zone,
-    fitted by distributed least squares.
+    Like a logarithm, asinh makes the additive model a multiplicative profile
+    per zone, but it is also defined for zero and negative consumption. The
+    model is fitted by distributed least squares.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -117,12 +118,12 @@ def train_and_evaluate(readings: DataFrame, zones: DataFrame, model_path: str,
                        predictions_path: str) -> DataFrame:
     """Trains on readings up to 2022, saves the model, writes test predictions, returns metrics."""
     feats = model_features(readings, zones)
-    train = feats.filter((F.col("date") <= F.lit(TRAIN_END).cast("date")) & (F.col("consommation") > 0))
+    train = feats.filter(F.col("date") <= F.lit(TRAIN_END).cast("date"))
     test = feats.filter(F.col("date") > F.lit(TRAIN_END).cast("date"))
     fitted = consumption_pipeline().fit(train)
     fitted.write().overwrite().save(model_path)
     scored = fitted.transform(test).select("source_file", "line_no", "zone_id", "date", "consommation",
-                                           F.exp("prediction").alias("prediction"))
+                                           F.sinh("prediction").alias("prediction"))
     scored.write.mode("overwrite").parquet(predictions_path)
     return regression_metrics(scored.sparkSession.read.parquet(predictions_path))
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS, TEXT_MEASURES, ExportColumn
 from mixlens.functions.exprs import NUMERIC_TEXT, is_numeric_text, kept, no_nan, numeric_text, round_ratio
 from mixlens.operators.quantiles import (
-    IN_MEMORY_MAX_VALUES,
     approx_grid,
     exact_quantiles,
     nearest_rank_value,
@@ -184,33 +183,6 @@ def types_from_histogram(hist: DataFrame, columns: DataFrame) -> DataFrame:
                       F.col("numeric_non_null").cast("long").alias("numeric_non_null"), label.alias("type_label"))
 
 
-def summary_from_histogram(hist: DataFrame, in_memory_max: int | None = None) -> DataFrame | None:
-    """Moments and exact quartiles of double columns from a value histogram.
-
-    Mean and the n - 1 standard deviation are frequency-weighted sums over
-    distinct values; quartiles use ``percentile`` with the frequencies, so
-    one task holds one column's distinct values. Returns None when a column
-    has more distinct values than ``in_memory_max``, for the caller to fall
-    back to ``numeric_summary`` over the rows.
-    """
-    limit = in_memory_max or IN_MEMORY_MAX_VALUES
-    d = hist.filter(F.col("value_double").isNotNull()).select("position", "value_double", "freq")
-    widest = d.groupBy("position").count().agg(F.max("count")).first()[0] or 0
-    if widest > limit:
-        return None
-    v, w = F.col("value_double"), F.col("freq")
-    first = d.groupBy("position").agg(
-        F.sum(w).alias("n"), (F.sum(v * w) / F.sum(w)).alias("mean"), F.min(v).alias("min"),
-        F.max(v).alias("max"), F.percentile(v, QUARTILES, w).alias("_q"))
-    spread = d.join(first.select("position", "mean"), "position").groupBy("position").agg(
-        F.sum(w * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"))
-    out = first.join(spread, "position")
-    return out.select("position", "mean",
-                      F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("std"),
-                      "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                      F.col("_q")[2].alias("q75"), "max")
-
-
 def _double_long(readings: DataFrame, use_labels: bool = False) -> DataFrame:
     cols = [c for c in EXPORT_COLUMNS if c.kind == DOUBLE]
     items = [F.struct(F.lit(c.label if use_labels else c.name).alias("column_name"),
@@ -234,15 +206,13 @@ def numeric_summary(readings: DataFrame, use_labels: bool = False) -> DataFrame:
                  F.stddev_samp(v).alias(f"{c.name}__std"), F.min(v).alias(f"{c.name}__min"),
                  F.max(v).alias(f"{c.name}__max")]
     stats = ("count", "mean", "std", "min", "max")
-    # One row of moments; the counts also size the quantile step below.
     wide = rows.agg(*aggs).first()
     spark = readings.sparkSession
     moments = spark.createDataFrame(
         [(c.position, c.label if use_labels else c.name, *[wide[f"{c.name}__{s}"] for s in stats]) for c in cols],
         "position int, column_name string, count bigint, mean double, std double, min double, max double")
-    largest = max(wide[f"{c.name}__count"] for c in cols)
     quart = quantile_columns(exact_quantiles(_double_long(rows, use_labels), ["column_name"], "value",
-                                             QUARTILES, largest_group=largest),
+                                             QUARTILES),
                              ["column_name"], ["q25", "q50", "q75"])
     out = moments.join(quart, "column_name", "left")
     return out.select("position", "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.catalog import DETAIL_FAMILIES, STREAM_MEASURES, TEXT_MEASURES, family_details
 from mixlens.functions.exprs import (
+    trimmed,
     HALF_HOUR_TEXT,
     NUMERIC_TEXT,
     QUARTER_HOUR_TEXT,
@@ -24,7 +25,6 @@ from mixlens.functions.exprs import (
     parse_date,
 )
 from mixlens.operators.energy import with_calendar
-from mixlens.operators.joins import small_side
 
 PRODUCTION = ["fioul", "charbon", "gaz", "nucleaire", "eolien", "solaire", "hydraulique", "bioenergies"]
 HORIZONS = [("J-1", "prevision_j1"), ("J", "prevision_j")]
@@ -41,11 +41,11 @@ def _all(conds: list[Column]) -> Column:
 
 def rule_flags(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Readings with one boolean column per rule and the array of failed rule names."""
-    known = small_side(zones.select("zone_id").distinct().withColumn("_known", F.lit(True)))
+    known = zones.select("zone_id").distinct().withColumn("_known", F.lit(True))
     rows = readings.join(known, "zone_id", "left")
     bad_text = []
     for n in TEXT_MEASURES:
-        t = F.trim(F.col(n))
+        t = trimmed(F.col(n))
         bad_text.append(F.col(n).isNotNull() & ~t.rlike(NUMERIC_TEXT) & (t != "ND"))
     flags = {
         "bad_date": parse_date(F.col("date_text")).isNull(),
@@ -185,7 +185,7 @@ def orphan_zone_references(tables: dict[str, DataFrame], zones: DataFrame) -> Da
 def zone_coverage(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Per registered zone: days with kept readings, first and last day, days before opening."""
     days = kept(readings).select("zone_id", "date_text").distinct()
-    days = days.join(small_side(zones.select("zone_id", "opened_on")), "zone_id")
+    days = days.join(zones.select("zone_id", "opened_on"), "zone_id")
     d = parse_date(F.col("date_text"))
     per_zone = days.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("n_days"), F.min(d).alias("first_date"), F.max(d).alias("last_date"),

@@ -18,46 +18,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixlens.operators.joins import small_side
-
-
-# Values per group up to which one task may hold a group's values in memory.
-IN_MEMORY_MAX_VALUES = 2_000_000
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], num_partitions: int | None = None,
-                    in_memory_max: int = IN_MEMORY_MAX_VALUES, largest_group: int | None = None) -> DataFrame:
+                    probs: Sequence[float], num_partitions: int | None = None) -> DataFrame:
     """One row per (group, quantile index): ``q_index``, ``prob`` and ``value``.
 
-    NULL values are ignored; groups without values produce no rows. The size
-    of the largest group is measured first: when every group has at most
-    ``in_memory_max`` values, Spark's ``percentile`` aggregate is used (one
-    task holds one group's distinct values); otherwise the distributed sort
-    below, whose memory per task does not depend on group size. A caller
-    that already knows the largest group's size passes it as ``largest_group``.
+    NULL values are ignored; groups without values produce no rows. Memory
+    per task does not depend on the size of a group. The result is
+    checkpointed, so the sorted copy of the data is released before returning.
     """
     groups = list(group_cols)
     values = df.select(*groups, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    largest = largest_group
-    if largest is None:
-        largest = values.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if largest <= in_memory_max:
-        agg = values.groupBy(*groups).agg(F.percentile("_v", [float(p) for p in probs]).alias("_q"))
-        return agg.select(*groups, F.posexplode("_q").alias("q_index", "value")).select(
-            *groups, F.col("q_index").cast("int").alias("q_index"),
-            F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("q_index") + 1).alias("prob"),
-            "value")
-    return sorted_quantiles(values, groups, probs, num_partitions)
-
-
-def sorted_quantiles(values: DataFrame, groups: list[str], probs: Sequence[float],
-                     num_partitions: int | None = None) -> DataFrame:
-    """Exact quantiles of ``_v`` per group by a range-partitioned sort.
-
-    The result is checkpointed, so the sorted copy of the data is released
-    before returning.
-    """
     spark = values.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The row id breaks ties, so a run of equal values (one value may hold a
@@ -91,7 +63,7 @@ def sorted_quantiles(values: DataFrame, groups: list[str], probs: Sequence[float
                    .filter((F.col("_rank") > F.col("_off")) & (F.col("_rank") <= F.col("_off") + F.col("_c")))
                    .select(*groups, "q_index", "prob", "_pos", "_end",
                            (F.col("_first") + F.col("_rank") - F.col("_off") - 1).alias("_id")))
-        picked = ordered.select("_id", "_v").join(small_side(targets), "_id")
+        picked = ordered.select("_id", "_v").join(targets, "_id")
         result = picked.groupBy(*groups, "q_index", "prob", "_pos").agg(
             F.max(F.when(F.col("_end") == "lo", F.col("_v"))).alias("_lov"),
             F.max(F.when(F.col("_end") == "hi", F.col("_v"))).alias("_hiv"))

@@ -11,6 +11,7 @@ from mixlens.session import job_dir
 from mixlens.sources import exports
 from mixlens.sources.tables import read_table, stream_glob, table_path
 from mixlens.streaming.export_ingest import incremental_load
+from mixlens.streaming.progress import resumable_dir
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the export files landed in the stored lines table, resuming from earlier runs."""
     source = table_path(data_dir, "export_lines")
-    return incremental_load(spark, stream_glob(source), job_dir(spark, "incremental_export_load", source))
+    return incremental_load(spark, stream_glob(source), resumable_dir(spark, "incremental_export_load", source))
 
 
 def export_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

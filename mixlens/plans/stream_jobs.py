@@ -2,16 +2,16 @@
 
 The stream jobs watch the stored update table as their landing path and keep
 their checkpoint and output under the job's shared working folder, so a
-rerun resumes from saved progress instead of starting over.
+rerun resumes from saved progress; if the table was replaced, it starts over.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixlens.session import job_dir
 from mixlens.sources.tables import read_table, stream_glob, table_path
 from mixlens.streaming import realtime
+from mixlens.streaming.progress import resumable_dir
 
 
 def _source(data_dir: str) -> str:
@@ -19,7 +19,7 @@ def _source(data_dir: str) -> str:
 
 
 def _work(spark: SparkSession, job: str, data_dir: str) -> str:
-    return job_dir(spark, job, table_path(data_dir, "realtime_updates"))
+    return resumable_dir(spark, job, table_path(data_dir, "realtime_updates"))
 
 
 def realtime_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ drift between files (columns added in 2019, two columns swapped in some
 years), so fields are matched to columns by header name, never by position:
 the header of each file is turned into a small layout row (the position of
 every known column in that file) and joined to the file's data lines. The
-layout table has one row per file; it is broadcast when its measured size
-allows, otherwise the join is shuffled and adaptive execution splits the
-partitions of very large files.
+layout table has one row per file; Spark broadcasts it when it is small,
+otherwise the join is shuffled and adaptive execution splits the partitions
+of very large files.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS, LABEL_OF, LATE_COLUMNS
 from mixlens.functions.exprs import parse_date
-from mixlens.operators.joins import small_side
-from mixlens.operators.partitioning import spread
 
 ENCODING = "ISO-8859-1"
 DATE_LABEL = "Date"
@@ -46,7 +44,7 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
 def decoded_lines(lines: DataFrame) -> DataFrame:
     """file_name, line_no, text and fields of each raw line."""
     text = F.decode(F.col("raw"), ENCODING)
-    return spread(lines).select("file_name", "line_no", text.alias("text")).withColumn(
+    return lines.select("file_name", "line_no", text.alias("text")).withColumn(
         "fields", split_fields(F.col("text")))
 
 
@@ -64,6 +62,8 @@ def header_layouts(lines: DataFrame) -> DataFrame:
 # Field values read as missing. Only the empty field by default: 'ND' and
 # other tokens stay as written unless a caller lists them.
 NULL_TOKENS = ("",)
+# Numbers as exports write them; casts alone would also take 12d or 0x1p3.
+NUMBER_TEXT = r"\A\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*\z"
 
 
 def _field(pos: Column, null_tokens=NULL_TOKENS) -> Column:
@@ -79,7 +79,7 @@ def classified_lines(lines: DataFrame, layouts: DataFrame | None = None) -> Data
     """
     layouts = layouts if layouts is not None else header_layouts(lines)
     body = decoded_lines(lines.filter(F.col("line_no") > 1))
-    joined = body.join(small_side(layouts.drop("header")), "file_name")
+    joined = body.join(layouts.drop("header"), "file_name")
     date = parse_date(_field(F.col("date_pos")))
     return joined.withColumn("date", date).withColumn("is_data", F.col("date").isNotNull())
 
@@ -93,7 +93,8 @@ def typed_readings(classified: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
     cols = []
     for c in EXPORT_COLUMNS:
         v = _field(F.col(f"pos.{c.name}"), null_tokens)
-        cols.append((v.try_cast("double") if c.kind == DOUBLE else v).alias(c.name))
+        number = F.when(v.rlike(NUMBER_TEXT), v.try_cast("double"))
+        cols.append((number if c.kind == DOUBLE else v).alias(c.name))
     return classified.filter(F.col("is_data")).select("file_name", "line_no", *cols)
 
 
@@ -171,9 +172,9 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     groups = prints.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("file_name").alias("group_first"))
     candidates = prints.join(groups.filter(F.col("n") > 1), keys).select("file_name", "group_first", "n_lines")
     # Only lines of candidate files move in the comparison join.
-    member = lines.join(small_side(candidates.select("file_name", "group_first")), "file_name")
+    member = lines.join(candidates.select("file_name", "group_first"), "file_name")
     firsts = candidates.select(F.col("group_first").alias("file_name")).distinct()
-    first = lines.join(small_side(firsts), "file_name", "left_semi").select(
+    first = lines.join(firsts, "file_name", "left_semi").select(
         F.col("file_name").alias("group_first"), "line_no", F.col("raw").alias("first_raw"))
     compared = member.join(first, ["group_first", "line_no"], "left")
     same = compared.groupBy("file_name", "group_first").agg(

@@ -22,14 +22,14 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
     rows += [("one", 5.0), ("nulls", None), ("two", 1.0), ("two", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.95, 1.0]
-    sorted_path = quantiles.exact_quantiles(df, ["g"], "v", probs, num_partitions=5, in_memory_max=100).collect()
-    in_memory = quantiles.exact_quantiles(df, ["g"], "v", probs).collect()
-    got = sorted_path + in_memory
+    sorted_path = quantiles.exact_quantiles(df, ["g"], "v", probs, num_partitions=5).collect()
+    default_path = quantiles.exact_quantiles(df, ["g"], "v", probs).collect()
+    got = sorted_path + default_path
     by = {}
     for r in rows:
         if r[1] is not None:
             by.setdefault(r[0], []).append(r[1])
-    assert {r["g"] for r in sorted_path} == {r["g"] for r in in_memory} == set(by)
+    assert {r["g"] for r in sorted_path} == {r["g"] for r in default_path} == set(by)
     for r in got:
         expected = float(np.quantile(by[r["g"]], probs[r["q_index"]], method="linear"))
         assert r["value"] == pytest.approx(expected, rel=1e-12, abs=1e-12)
@@ -39,7 +39,7 @@ def test_sorted_quantiles_split_a_run_of_equal_values(spark):
     rows = [("g", 7.0)] * 4000 + [("g", float(i)) for i in range(100)] + [("h", 1.0), ("h", 3.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     probs = [0.0, 0.01, 0.5, 0.99, 1.0]
-    got = quantiles.exact_quantiles(df, ["g"], "v", probs, num_partitions=8, in_memory_max=10).collect()
+    got = quantiles.exact_quantiles(df, ["g"], "v", probs, num_partitions=8).collect()
     vals = {"g": [r[1] for r in rows if r[0] == "g"], "h": [1.0, 3.0]}
     assert len(got) == 10
     for r in got:
@@ -48,10 +48,8 @@ def test_sorted_quantiles_split_a_run_of_equal_values(spark):
 
 def test_quartiles_follow_linear_interpolation(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double").selectExpr("'c' AS g", "v")
-    for limit in (1, 100):
-        got = {r["q_index"]: r["value"] for r in
-               quantiles.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], in_memory_max=limit).collect()}
-        assert got == {0: 1.75, 1: 2.5, 2: 4.75}
+    got = {r["q_index"]: r["value"] for r in quantiles.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
+    assert got == {0: 1.75, 1: 2.5, 2: 4.75}
 
 
 def test_ratio_rounding_halves_to_even(spark):
@@ -285,13 +283,12 @@ def test_ratio_rounding_matches_numpy_on_many_fractions(spark):
     assert got == expected
 
 
-def test_card_summary_falls_back_beyond_the_memory_bound(spark, sf0001):
-    from mixlens.functions.exprs import kept
+def test_only_whole_numbers_in_text_count_as_numbers(spark):
+    from mixlens.functions.exprs import is_numeric_text, numeric_text
 
-    readings = spark.read.parquet(f"{sf0001}/mix_readings.parquet")
-    hist = profiling.value_histogram(kept(readings))
-    assert profiling.summary_from_histogram(hist, in_memory_max=1) is None
-    assert profiling.summary_from_histogram(hist).count() == 14
+    df = spark.createDataFrame([("12",), ("12\n",), ("\t12 ",), ("12d",), ("ND",), (None,)], "t string")
+    assert [r[0] for r in df.select(is_numeric_text(df.t)).collect()] == [True, False, False, False, False, False]
+    assert [r[0] for r in df.select(numeric_text(df.t)).collect()] == [12.0, 12.0, 12.0, None, None, None]
 
 
 def test_date_parsing_lenient_or_strict(spark):

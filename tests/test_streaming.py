@@ -111,3 +111,32 @@ def test_summed_counts_survive_snapshots_and_replays(spark, tmp_path):
     write_batch(spark.createDataFrame(rows[3], schema), path, 3)
     after = sorted(tuple(r) for r in resolved_table(spark, path, ["k"], schema, compact_every=50, sums=["n"]).collect())
     assert after == [(1, "a", 7), (2, "b", 1), (3, "c", 6)]
+
+
+def test_stream_jobs_start_over_when_their_table_was_replaced(spark, sf0001, tmp_path):
+    from mixlens.plans import stream_jobs
+
+    updates = spark.read.parquet(f"{sf0001}/realtime_updates.parquet")
+    path = str(tmp_path / "realtime_updates.parquet")
+    jobs = (stream_jobs.streaming_late_updates, stream_jobs.streaming_dedup)
+    for part in (updates.filter("update_id % 3 = 0"), updates):
+        part.coalesce(1).write.mode("overwrite").parquet(path)
+        for job in jobs:
+            fresh = job(spark, str(tmp_path)).count()
+            assert job(spark, str(tmp_path)).count() == fresh  # nothing new: the run resumes
+            expected = part.select("update_id").distinct().count() if job is jobs[1] else \
+                part.filter("received_at > published_at + interval 1 hour").dropDuplicates(["update_id"]).count()
+            assert fresh == expected
+
+
+def test_changed_source_files_begin_a_new_run(spark, tmp_path):
+    from mixlens.streaming.progress import resumable_dir
+
+    source = tmp_path / "landing"
+    source.mkdir()
+    (source / "a").write_text("one")
+    first = resumable_dir(spark, "progress_test", str(source))
+    (source / "b").write_text("two")
+    assert resumable_dir(spark, "progress_test", str(source)) == first
+    (source / "a").write_text("other")
+    assert resumable_dir(spark, "progress_test", str(source)) != first

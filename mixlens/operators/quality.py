@@ -140,18 +140,43 @@ def detail_consistency_check(readings: DataFrame) -> DataFrame:
         for f in DETAIL_FAMILIES])))
 
 
+def _balance_gap() -> Column:
+    """Consumption minus production, pumping and net imports; NULL unless all of them are known."""
+    parts = [no_nan(F.col(c)) for c in PRODUCTION + ["pompage", "ech_physiques"]]
+    return F.when(_all([p.isNotNull() for p in parts]), F.col("consommation") - reduce(lambda a, b: a + b, parts))
+
+
 def balance_check(readings: DataFrame) -> DataFrame:
     """Per zone and year: rows where consumption differs from production + pumping + imports."""
     rows = with_calendar(kept(readings)).filter(F.col("year").isNotNull())
-    parts = [no_nan(F.col(c)) for c in PRODUCTION + ["pompage", "ech_physiques"]]
-    checked = _all([p.isNotNull() for p in parts])
-    gap = F.abs(F.col("consommation") - reduce(lambda a, b: a + b, parts))
-    rows = rows.select("zone_id", "year", F.when(checked, gap).alias("gap"))
+    rows = rows.select("zone_id", "year", F.abs(_balance_gap()).alias("gap"))
     return rows.groupBy("zone_id", "year").agg(
         F.count("gap").alias("n_checked"), F.count_if(F.col("gap") > 0.5).alias("n_imbalanced"),
         F.max("gap").alias("max_abs_gap"))
 
 
+def zone_monthly_energy_balance(readings: DataFrame) -> DataFrame:
+    """Monthly energy per zone in MWh, with the gap left between consumption and its supply.
+
+    Follows failures of ``balance_check`` over time: the gap and the two
+    counts cover the rows in which every measure of the balance is known.
+    """
+    rows = with_calendar(kept(readings)).filter(F.col("year").isNotNull())
+    known = {c: F.coalesce(no_nan(F.col(c)), F.lit(0.0)) for c in PRODUCTION + ["pompage", "ech_physiques"]}
+    rows = rows.select("zone_id", "year", "month", "consommation", _balance_gap().alias("gap"),
+                       reduce(lambda a, b: a + b, [known[c] for c in PRODUCTION]).alias("production"),
+                       known["pompage"].alias("pumping"), known["ech_physiques"].alias("net_imports"))
+
+    def energy(c: str) -> Column:
+        return F.sum(c) * F.lit(0.5)
+
+    return rows.groupBy("zone_id", "year", "month").agg(
+        energy("consommation").alias("consumption_mwh"), energy("production").alias("production_mwh"),
+        energy("pumping").alias("pumping_mwh"), energy("net_imports").alias("net_imports_mwh"),
+        energy("gap").alias("gap_mwh"), F.count("gap").alias("n_checked"),
+        F.count_if(F.abs("gap") > 0.5).alias("n_imbalanced"))
+
+
 def forecast_outliers(readings: DataFrame) -> DataFrame:
     """Kept rows whose forecast is zero or more than 20% away from consumption, per horizon."""
     rows = kept(readings)
@@ -329,6 +354,19 @@ BALANCE_CHECK_SQL = (
     "SELECT zone_id, year, count(gap) AS n_checked, count(*) FILTER (WHERE gap > 0.5) AS n_imbalanced, "
     "max(gap) AS max_abs_gap FROM k GROUP BY 1, 2")
 
+_KNOWN = {c: f"coalesce({_nn(c)}, 0)" for c in _BAL_PARTS}
+ZONE_MONTHLY_ENERGY_BALANCE_SQL = (
+    "WITH k AS (SELECT zone_id, try_cast(date_text AS DATE) AS d, consommation, "
+    + " + ".join(_KNOWN[c] for c in PRODUCTION) + " AS production, "
+    f"{_KNOWN['pompage']} AS pumping, {_KNOWN['ech_physiques']} AS net_imports, CASE WHEN "
+    + " AND ".join(f"{_nn(c)} IS NOT NULL" for c in _BAL_PARTS)
+    + " THEN consommation - " + " - ".join(_BAL_PARTS) + " END AS gap "
+    f"FROM mix_readings WHERE {_KEPT}) "
+    "SELECT zone_id, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, "
+    "sum(consommation) * 0.5 AS consumption_mwh, sum(production) * 0.5 AS production_mwh, "
+    "sum(pumping) * 0.5 AS pumping_mwh, sum(net_imports) * 0.5 AS net_imports_mwh, sum(gap) * 0.5 AS gap_mwh, "
+    "count(gap) AS n_checked, count(*) FILTER (WHERE abs(gap) > 0.5) AS n_imbalanced FROM k GROUP BY 1, 2, 3")
+
 FORECAST_OUTLIERS_SQL = f"""
 WITH k AS (
   SELECT source_file, line_no, zone_id, date_text, heures, u.horizon, u.forecast, consommation

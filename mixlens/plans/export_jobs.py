@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mixlens.functions.exprs import kept
 from mixlens.operators import energy
 from mixlens.plans.card_jobs import CARD_META, build_and_write_card
-from mixlens.session import job_dir
+from mixlens.session import run_dir
 from mixlens.sources import exports
 from mixlens.sources.tables import read_table, stream_glob, table_path
 from mixlens.streaming.export_ingest import incremental_load
@@ -19,20 +19,21 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_exports_to(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parses export lines and writes readings, non-data lines and header columns.
+    """Parses export lines once and writes readings, non-data lines and header columns.
 
-    Returns the readings read back from the written table, so later steps
-    start from stored data rather than from the parsing lineage.
+    ``lines/is_data=true`` holds the typed readings, ``lines/is_data=false``
+    the text of all other lines. Returns the readings read back from there,
+    so later steps start from stored data rather than from the parsing lineage.
     """
-    readings, rejected, headers = exports.load_exports(lines)
-    readings.write.mode("overwrite").parquet(f"{out_dir}/readings")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/non_data_lines")
-    headers.write.mode("overwrite").parquet(f"{out_dir}/header_columns")
-    return spark.read.parquet(f"{out_dir}/readings")
+    layouts = exports.header_layouts(lines)
+    parsed = exports.parsed_lines(exports.classified_lines(lines, layouts))
+    parsed.write.partitionBy("is_data").parquet(f"{out_dir}/lines")
+    exports.header_columns(layouts).write.parquet(f"{out_dir}/header_columns")
+    return spark.read.schema(parsed.schema).parquet(f"{out_dir}/lines").filter("is_data").drop("is_data", "text")
 
 
 def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_exports_to(spark, _lines(spark, data_dir), job_dir(spark, "load_exports", data_dir))
+    return load_exports_to(spark, _lines(spark, data_dir), run_dir(spark, "load_exports", data_dir))
 
 
 def incremental_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +65,10 @@ def mix_report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     the data card (type labels over all loaded rows, statistics over kept
     rows, descriptions from the column dictionary).
     """
-    out = job_dir(spark, "mix_report_from_exports", data_dir)
+    out = run_dir(spark, "mix_report_from_exports", data_dir)
     loaded = load_exports_to(spark, _lines(spark, data_dir), f"{out}/load")
     readings = loaded.withColumnRenamed("file_name", "source_file")
-    energy.monthly_profile(readings).write.mode("overwrite").parquet(f"{out}/monthly_profile")
+    energy.monthly_profile(readings).write.parquet(f"{out}/monthly_profile")
     build_and_write_card(spark, readings, read_table(spark, data_dir, "column_notes"),
                          f"{out}/card.yaml", CARD_META)
     return energy.annual_energy(kept(readings))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.operators import forecast, quality, timeseries
-from mixlens.session import job_dir
+from mixlens.session import run_dir
 from mixlens.sources.tables import read_table
 
+FILES_PER_YEAR = 64  # the most files one year is spread over
+
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mix_readings")
@@ -20,9 +22,8 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the rows failing any rule to a quarantine table, then counts rows per rule from it."""
-    out = f"{job_dir(spark, 'validate_readings', data_dir)}/quarantine"
-    quality.quarantine_rows(_readings(spark, data_dir), _zones(spark, data_dir)).write.mode(
-        "overwrite").parquet(out)
+    out = f"{run_dir(spark, 'validate_readings', data_dir)}/quarantine"
+    quality.quarantine_rows(_readings(spark, data_dir), _zones(spark, data_dir)).write.parquet(out)
     return quality.rule_counts(spark.read.parquet(out))
 
 
@@ -32,8 +33,8 @@ def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes one reading per zone and slot and returns the stored table."""
-    out = f"{job_dir(spark, 'dedup_readings', data_dir)}/readings"
-    quality.dedup_readings(_readings(spark, data_dir)).write.mode("overwrite").parquet(out)
+    out = f"{run_dir(spark, 'dedup_readings', data_dir)}/readings"
+    quality.dedup_readings(_readings(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -49,6 +50,10 @@ def balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.balance_check(_readings(spark, data_dir))
 
 
+def zone_monthly_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.zone_monthly_energy_balance(_readings(spark, data_dir))
+
+
 def forecast_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.forecast_outliers(_readings(spark, data_dir))
 
@@ -73,11 +78,15 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_readings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes kept readings partitioned by year, replacing earlier output; counts rows per year."""
-    out = f"{job_dir(spark, 'write_readings_by_year', data_dir)}/readings"
+    """Writes kept readings partitioned by year into a new folder and counts its rows per year.
+
+    Rows are dealt by year and a spread key, so that each year gets a few
+    files, not one from every task, and no year fills a single task.
+    """
+    out = f"{run_dir(spark, 'write_readings_by_year', data_dir)}/readings"
     (quality.readings_by_year(_readings(spark, data_dir))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("year").parquet(out))
+     .repartition("year", F.pmod(F.xxhash64("source_file"), F.lit(FILES_PER_YEAR)))
+     .write.partitionBy("year").parquet(out))
     stored = spark.read.parquet(out)
     return stored.groupBy("year").agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.col("year").cast("int").alias("year"), "n_rows")

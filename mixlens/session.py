@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +78,8 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/mixlens/{job}-{digest}"
 
+
+
+def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder under the job's own, so that results of earlier runs stay readable."""
+    return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex}"

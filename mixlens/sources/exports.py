@@ -12,19 +12,20 @@ of very large files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS, LABEL_OF, LATE_COLUMNS
 from mixlens.functions.exprs import parse_date
 
 ENCODING = "ISO-8859-1"
+SEPARATOR = "\t"
 DATE_LABEL = "Date"
 
 
-def split_fields(text: Column) -> Column:
-    """Tab-separated fields, one trailing empty field (from a final tab) dropped."""
-    parts = F.split(text, "\t", -1)
+def split_fields(text: Column, separator: str = SEPARATOR) -> Column:
+    """The separated fields of a line, one trailing empty field (from a final separator) dropped."""
+    parts = F.split(text, rf"\Q{separator}\E", -1)
     n = F.size(parts)
     return F.when((n > 0) & (F.element_at(parts, -1) == ""), F.slice(parts, 1, n - 1)).otherwise(parts)
 
@@ -41,22 +42,23 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def decoded_lines(lines: DataFrame) -> DataFrame:
+def decoded_lines(lines: DataFrame, separator: str = SEPARATOR, encoding: str = ENCODING) -> DataFrame:
     """file_name, line_no, text and fields of each raw line."""
-    text = F.decode(F.col("raw"), ENCODING)
+    text = F.decode(F.col("raw"), encoding)
     return lines.select("file_name", "line_no", text.alias("text")).withColumn(
-        "fields", split_fields(F.col("text")))
+        "fields", split_fields(F.col("text"), separator))
 
 
-def header_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: its header fields, their count and the position of every column."""
-    headers = decoded_lines(lines.filter(F.col("line_no") == 1)).select(
+def header_layouts(lines: DataFrame, separator: str = SEPARATOR, encoding: str = ENCODING) -> DataFrame:
+    """One row per file: its header fields, their count, the position of every column, and other labels."""
+    headers = decoded_lines(lines.filter(F.col("line_no") == 1), separator, encoding).select(
         "file_name", F.col("fields").alias("header"))
     positions = {c.name: F.array_position(F.col("header"), c.label).cast("int") for c in EXPORT_COLUMNS}
     return headers.select(
         "file_name", "header", F.size("header").alias("n_header"),
         F.array_position(F.col("header"), DATE_LABEL).cast("int").alias("date_pos"),
-        F.struct(*[v.alias(k) for k, v in positions.items()]).alias("pos"))
+        F.struct(*[v.alias(k) for k, v in positions.items()]).alias("pos"),
+        F.array_except("header", F.array(*[F.lit(c.label) for c in EXPORT_COLUMNS])).alias("other_labels"))
 
 
 # Field values read as missing. Only the empty field by default: 'ND' and
@@ -71,21 +73,22 @@ def _field(pos: Column, null_tokens=NULL_TOKENS) -> Column:
     return F.when((pos > 0) & ~v.isin(*null_tokens), v)
 
 
-def classified_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+def classified_lines(lines: DataFrame, layouts: DataFrame | None = None, separator: str = SEPARATOR,
+                     encoding: str = ENCODING) -> DataFrame:
     """Every line after the header with its file layout, its date and whether it is data.
 
     A data line is one whose field at the header position of Date holds a
     valid yyyy-MM-dd date.
     """
-    layouts = layouts if layouts is not None else header_layouts(lines)
-    body = decoded_lines(lines.filter(F.col("line_no") > 1))
-    joined = body.join(layouts.drop("header"), "file_name")
+    layouts = layouts if layouts is not None else header_layouts(lines, separator, encoding)
+    body = decoded_lines(lines.filter(F.col("line_no") > 1), separator, encoding)
+    joined = body.join(layouts, "file_name")
     date = parse_date(_field(F.col("date_pos")))
     return joined.withColumn("date", date).withColumn("is_data", F.col("date").isNotNull())
 
 
-def typed_readings(classified: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
-    """The 40 export columns of each data line: 14 doubles, 22 text measures as written.
+def typed_columns(null_tokens=NULL_TOKENS) -> list[Column]:
+    """The 40 export columns of a classified line: 14 doubles, 22 text measures as written.
 
     Fields equal to one of ``null_tokens`` become NULL; numbers that do not
     parse in a double column become NULL as well.
@@ -95,18 +98,42 @@ def typed_readings(classified: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
         v = _field(F.col(f"pos.{c.name}"), null_tokens)
         number = F.when(v.rlike(NUMBER_TEXT), v.try_cast("double"))
         cols.append((number if c.kind == DOUBLE else v).alias(c.name))
-    return classified.filter(F.col("is_data")).select("file_name", "line_no", *cols)
+    return cols
+
+
+def other_columns(null_tokens=NULL_TOKENS) -> Column:
+    """Header label to field text for the columns the catalogue does not know; the first of equal labels counts."""
+    fields = F.transform("other_labels", lambda label: _field(
+        F.array_position(F.col("header"), label).cast("int"), null_tokens))
+    return F.map_from_arrays("other_labels", fields)
+
+
+def typed_readings(classified: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
+    """The 40 export columns of each data line."""
+    return classified.filter(F.col("is_data")).select("file_name", "line_no", *typed_columns(null_tokens))
+
+
+def parsed_lines(classified: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
+    """Every line after the header, parsed once: is_data, the text of other lines, the columns of data lines."""
+    is_data = F.col("is_data")
+    names = [c.name for c in EXPORT_COLUMNS]
+    typed = classified.select("file_name", "line_no", "is_data", "text", *typed_columns(null_tokens))
+    return typed.select("file_name", "line_no", "is_data", F.when(~is_data, F.col("text")).alias("text"),
+                        *[F.when(is_data, F.col(n)).alias(n) for n in names])
+
+
+def header_columns(layouts: DataFrame) -> DataFrame:
+    """Each file's header columns with their 1-based positions."""
+    return layouts.select("file_name", F.posexplode("header").alias("position", "column_name")) \
+        .withColumn("position", F.col("position") + 1)
 
 
 def load_exports(lines: DataFrame, null_tokens=NULL_TOKENS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(readings, non-data lines, header columns) of a set of export files."""
     layouts = header_layouts(lines)
     classified = classified_lines(lines, layouts)
-    readings = typed_readings(classified, null_tokens)
     rejected = classified.filter(~F.col("is_data")).select("file_name", "line_no", "text")
-    header_columns = layouts.select("file_name", F.posexplode("header").alias("position", "column_name")) \
-        .withColumn("position", F.col("position") + 1)
-    return readings, rejected, header_columns
+    return typed_readings(classified, null_tokens), rejected, header_columns(layouts)
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:
@@ -158,28 +185,16 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def duplicate_files(lines: DataFrame) -> DataFrame:
     """Files with identical content (same lines, same bytes at every line number).
 
-    Each file gets an order-independent fingerprint from its line count and
-    two XOR-combined hashes of (line_no, raw); only files sharing a
-    fingerprint are candidates, and each candidate is then compared line by
-    line with the least-named file of its group, so the result never rests
-    on a hash alone and no pair of files is enumerated.
+    A file's digest adds up four 60-bit parts of the SHA-256 of each line and
+    its number, so it does not depend on the order of rows, repeated rows
+    count, and lines combine before the only shuffle that grows with them.
     """
-    prints = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.bit_xor(F.xxhash64("line_no", "raw")).alias("h1"),
-        F.bit_xor(F.hash("line_no", "raw").cast("long")).alias("h2"))
-    keys = ["n_lines", "h1", "h2"]
-    groups = prints.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("file_name").alias("group_first"))
-    candidates = prints.join(groups.filter(F.col("n") > 1), keys).select("file_name", "group_first", "n_lines")
-    # Only lines of candidate files move in the comparison join.
-    member = lines.join(candidates.select("file_name", "group_first"), "file_name")
-    firsts = candidates.select(F.col("group_first").alias("file_name")).distinct()
-    first = lines.join(firsts, "file_name", "left_semi").select(
-        F.col("file_name").alias("group_first"), "line_no", F.col("raw").alias("first_raw"))
-    compared = member.join(first, ["group_first", "line_no"], "left")
-    same = compared.groupBy("file_name", "group_first").agg(
-        F.count_if(F.col("first_raw").isNotNull() & (F.col("first_raw") == F.col("raw"))).alias("n_same"))
-    confirmed = same.join(candidates, ["file_name", "group_first"]).filter(F.col("n_same") == F.col("n_lines"))
-    sizes = confirmed.groupBy("group_first").agg(F.count(F.lit(1)).alias("group_size"))
-    return confirmed.join(sizes, "group_first").filter(F.col("group_size") > 1).select(
-        "file_name", "group_first", "group_size")
+    line = F.concat(F.encode(F.concat(F.col("line_no").cast("string"), F.when(F.col("raw").isNull(), F.lit("-"))
+                                      .otherwise(F.lit(":"))), "UTF-8"), F.coalesce("raw", F.lit(b"")))
+    hashed = lines.select("file_name", F.sha2(line, 256).alias("h"))
+    parts = [F.sum(F.conv(F.substring("h", 1 + 15 * i, 15), 16, 10).cast("decimal(19,0)")).alias(f"h{i}")
+             for i in range(4)]
+    prints = hashed.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"), *parts)
+    same = Window.partitionBy("n_lines", "h0", "h1", "h2", "h3")
+    return prints.select("file_name", F.min("file_name").over(same).alias("group_first"),
+                         F.count(F.lit(1)).over(same).alias("group_size")).filter(F.col("group_size") > 1)

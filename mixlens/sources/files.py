@@ -10,37 +10,61 @@ file is the unit of one task, as for any non-splittable input.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.sources.exports import ENCODING, NULL_TOKENS, load_exports
+from mixlens.sources.exports import (ENCODING, NULL_TOKENS, SEPARATOR, classified_lines, other_columns,
+                                     typed_columns)
+
+
+def fixed_folder(spark: SparkSession, pattern: str) -> str:
+    """The folder above the first wildcard of ``pattern``, as Spark spells it in file paths."""
+    steps = pattern.split("/")
+    wild = next((k for k, step in enumerate(steps) if re.search(r"[*?\[{]", step)), None)
+    above = pattern if wild is None else "/".join(steps[:wild]) or "/" * min(wild, 1) or "."
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(above)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if wild is None and fs.exists(folder) and fs.getFileStatus(folder).isFile():
+        folder = folder.getParent()
+    return fs.makeQualified(folder).toString().rstrip("/")
 
 
-def read_export_lines(spark: SparkSession, pattern: str, recursive: bool = False) -> DataFrame:
+def read_export_lines(spark: SparkSession, pattern: str, recursive: bool = False,
+                      encoding: str = ENCODING) -> DataFrame:
     """(file_name, line_no, raw) for every line of the files matching ``pattern``.
 
-    ``file_name`` is the file's base name; ``raw`` holds the line's bytes
-    without the line break (a '\\r' before it is dropped too). The final line
-    break of a file does not start an extra empty line.
+    ``file_name`` is the file's path below the fixed part of the pattern, so
+    files of the same name in several folders stay apart; ``raw`` holds the
+    line's bytes without the line break (a '\\r' before it is dropped too).
+    The final line break of a file does not start an extra empty line.
     """
+    folder = fixed_folder(spark, pattern) + "/"
     reader = spark.read.format("binaryFile")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     files = reader.load(pattern).select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-        F.decode(F.col("content"), ENCODING).alias("_text"))
+        F.when(F.startswith("path", F.lit(folder)), F.substr("path", F.lit(len(folder) + 1)))
+        .otherwise(F.col("path")).alias("file_name"),
+        F.decode(F.col("content"), encoding).alias("_text"))
     # Drop exactly one line break at the end of the file, then split on '\n'.
     body = F.regexp_replace(F.col("_text"), r"\r?\n\z", "")
     lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "_line"))
     return lines.select(
         "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"),
-        F.encode(F.regexp_replace(F.col("_line"), r"\r\z", ""), ENCODING).alias("raw"))
+        F.encode(F.regexp_replace(F.col("_line"), r"\r\z", ""), encoding).alias("raw"))
 
 
-def read_exports(spark: SparkSession, pattern: str, null_tokens=NULL_TOKENS) -> DataFrame:
+def read_exports(spark: SparkSession, pattern: str, null_tokens=NULL_TOKENS, separator: str = SEPARATOR,
+                 encoding: str = ENCODING) -> DataFrame:
     """Typed readings of every export file matching ``pattern``, columns matched by header name.
 
     Files whose headers differ are combined by column name; columns a file
-    lacks are NULL. Footers, blank lines and other non-data lines are left out.
+    lacks are NULL. Columns the catalogue does not know are kept as text in
+    the map ``other_columns``, by header label. Footers, blank lines and other
+    non-data lines are left out.
     """
-    return load_exports(read_export_lines(spark, pattern), null_tokens)[0]
+    lines = classified_lines(read_export_lines(spark, pattern, encoding=encoding), None, separator, encoding)
+    return lines.filter("is_data").select("file_name", "line_no", *typed_columns(null_tokens),
+                                          other_columns(null_tokens).alias("other_columns"))

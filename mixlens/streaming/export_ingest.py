@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS
 from mixlens.sources import exports
-from mixlens.streaming.sinks import BATCH_COL, read_log, resolved_table, write_batch
+from mixlens.streaming.sinks import BATCH_COL, latest_by_key, read_log, resolved_table, write_batch
 
 LINES_SCHEMA = "file_name string, line_no bigint, raw binary"
 READINGS_SCHEMA = "file_name string, line_no bigint, " + ", ".join(
@@ -50,13 +50,16 @@ class ExportLoadSink:
         try:
             new_headers = lines.filter(F.col("line_no") == 1)
             write_batch(new_headers, f"{w}/header_lines", batch_id)
-            headers = read_log(spark, f"{w}/header_lines", LINES_SCHEMA).filter(F.col(BATCH_COL) <= batch_id)
-            layouts = exports.header_layouts(headers.drop(BATCH_COL)).persist(StorageLevel.MEMORY_AND_DISK)
             # Lines parked earlier whose header arrives in this batch.
             waiting = (read_log(spark, f"{w}/pending", LINES_SCHEMA).filter(F.col(BATCH_COL) < batch_id)
                        .join(new_headers.select("file_name").distinct(), "file_name", "left_semi")
                        .drop(BATCH_COL))
             body = lines.filter(F.col("line_no") > 1).unionByName(waiting)
+            # Of all headers landed so far, only those of the files in this batch are parsed.
+            headers = (read_log(spark, f"{w}/header_lines", LINES_SCHEMA).filter(F.col(BATCH_COL) <= batch_id)
+                       .join(body.select("file_name").distinct(), "file_name", "left_semi"))
+            layouts = exports.header_layouts(latest_by_key(headers, ["file_name", "line_no"])).persist(
+                StorageLevel.MEMORY_AND_DISK)
             known = layouts.select("file_name")
             parsable = body.join(known, "file_name", "left_semi")
             write_batch(body.join(known, "file_name", "left_anti"), f"{w}/pending", batch_id)

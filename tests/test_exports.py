@@ -330,3 +330,42 @@ def test_edge_case_exports_profile_and_summary(spark):
     assert prof["date_text"] == (4, 3) and prof["heures"] == (4, 2) and prof["consommation"] == (4, 4)
     assert prof["gaz"] == (3, 3) and prof["solaire"] == (1, 1) and prof["gaz_cogen"] == (4, 2)
     assert prof["stockage_batterie"] == (1, 1)
+
+
+def test_same_named_files_of_several_folders_stay_apart(spark, tmp_path):
+    from mixlens.sources.files import read_exports
+
+    for year in ("2012", "2013"):
+        (tmp_path / year).mkdir()
+        (tmp_path / year / "x.xls").write_bytes(f"Date\tGaz\n{year}-01-01\t5\n".encode("latin-1"))
+    got = read_exports(spark, f"{tmp_path}/*/x.xls").select("file_name", "line_no", "date_text", "gaz")
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("2012/x.xls", 2, "2012-01-01", 5.0), ("2013/x.xls", 2, "2013-01-01", 5.0)]
+    one = read_exports(spark, f"{tmp_path}/2012/x.xls").first()
+    assert one["file_name"] == "x.xls"
+
+
+def test_unknown_columns_separator_and_encoding(spark, tmp_path):
+    from mixlens.sources.files import read_exports
+
+    text = "Date|Nucléaire|Hydrogène|Hydrogène|Note\n2030-01-01|7|12|13|é\n2030-01-02|8\nfin\n"
+    (tmp_path / "new.csv").write_bytes(text.encode("utf-8"))
+    rows = read_exports(spark, f"{tmp_path}/*.csv", separator="|", encoding="UTF-8").orderBy("line_no").collect()
+    assert [(r["nucleaire"], r["other_columns"]) for r in rows] == [
+        (7.0, {"Hydrogène": "12", "Note": "é"}), (8.0, {"Hydrogène": None, "Note": None})]
+
+
+def test_load_writes_readings_other_lines_and_headers(spark, tmp_path):
+    out = str(tmp_path / "load")
+    assert export_jobs.load_exports_to(spark, _lines_df(spark, EDGE_FILES), out).count() == 6
+    other = spark.read.parquet(f"{out}/lines").filter("NOT is_data").select("file_name", "line_no", "text")
+    assert [tuple(r) for r in other.collect()] == [("export_2012.xls", 6, "end of export")]
+    assert spark.read.parquet(f"{out}/header_columns").count() == 6 + 7
+    empty = export_jobs.load_exports_to(spark, _lines_df(spark, EDGE_FILES).limit(0), str(tmp_path / "none"))
+    assert empty.count() == 0
+
+
+def test_earlier_loads_stay_readable(spark, sf0001):
+    first = export_jobs.load_exports(spark, sf0001)
+    second = export_jobs.load_exports(spark, sf0001)
+    assert first.count() == second.count() > 0

@@ -300,3 +300,23 @@ def test_date_parsing_lenient_or_strict(spark):
     assert [r[0] for r in df.select(parse_date(df.d)).collect()] == [dt.date(2012, 2, 29), None, None]
     with pytest.raises(Exception):
         df.select(parse_date(df.d, strict=True)).collect()
+
+
+def test_monthly_balance_by_hand(spark):
+    """Made-up rows: a repeated one, a NaN source, an unmet balance and a row without consumption."""
+    from mixlens.operators import quality
+
+    def row(zone, date, consumption, gas, wind, pumping=0.0, imports=0.0):
+        return (zone, date, consumption, 0.0, 0.0, gas, 0.0, wind, 0.0, 0.0, 0.0, pumping, imports)
+
+    nan = float("nan")
+    rows = [row(1, "2020-01-01", 10.0, 8.0, 4.0, -2.0), row(1, "2020-01-01", 10.0, 8.0, 4.0, -2.0),
+            row(1, "2020-01-02", 10.0, 4.0, nan), row(1, "2020-01-03", 10.0, 4.0, 2.0, 0.0, 1.0),
+            row(1, "2020-02-01", 6.0, 6.0, None), row(1, "2020-02-01", nan, 6.0, 1.0), row(2, "2021-01-01", None, 1.0, 1.0)]
+    names = ["consommation", *quality.PRODUCTION, "pompage", "ech_physiques"]
+    order = ["consommation", "fioul", "charbon", "gaz", "nucleaire", "eolien", "solaire", "hydraulique", "bioenergies",
+             "pompage", "ech_physiques"]
+    assert sorted(names) == sorted(order)
+    readings = spark.createDataFrame(rows, "zone_id long, date_text string, " + ", ".join(f"{c} double" for c in order))
+    got = sorted(tuple(r) for r in quality.zone_monthly_energy_balance(readings).collect())
+    assert got == [(1, 2020, 1, 20.0, 17.0, -2.0, 0.5, 1.5, 3, 1), (1, 2020, 2, 3.0, 3.0, 0.0, 0.0, None, 0, 0)]

@@ -44,6 +44,7 @@ CASES = [
     (quality_jobs.grid_completeness, quality.GRID_COMPLETENESS_SQL),
     (quality_jobs.detail_consistency_check, quality.DETAIL_CONSISTENCY_CHECK_SQL),
     (quality_jobs.balance_check, quality.BALANCE_CHECK_SQL),
+    (quality_jobs.zone_monthly_energy_balance, quality.ZONE_MONTHLY_ENERGY_BALANCE_SQL),
     (quality_jobs.forecast_outliers, quality.FORECAST_OUTLIERS_SQL),
     (quality_jobs.orphan_zone_references, quality.ORPHAN_ZONE_REFERENCES_SQL),
     (quality_jobs.zone_coverage, quality.ZONE_COVERAGE_SQL),

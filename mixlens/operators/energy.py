@@ -148,9 +148,8 @@ def energy_mix_shares(readings: DataFrame) -> DataFrame:
 
 def year_over_year_change(readings: DataFrame) -> DataFrame:
     """Each source's yearly energy against the previous calendar year."""
-    long = annual_energy_long(readings)
-    prev = long.select((F.col("year") + 1).alias("year"), "source", F.col("twh").alias("prev_twh"))
-    out = long.join(prev, ["year", "source"], "left")
+    last_year = Window.partitionBy("source").orderBy("year").rangeBetween(-1, -1)
+    out = annual_energy_long(readings).withColumn("prev_twh", F.max("twh").over(last_year))
     return out.select(
         "year", "source", "twh", "prev_twh",
         F.when(F.col("prev_twh") != 0,

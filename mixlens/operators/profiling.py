@@ -9,8 +9,10 @@ so the table is aggregated once instead of once per column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -128,9 +130,56 @@ def samples_from_histogram(hist: DataFrame, k: int = 5) -> DataFrame:
                          "value_text", "value_double")
 
 
-def column_samples(readings: DataFrame, k: int = 5, use_labels: bool = False) -> DataFrame:
-    hist = value_histogram(kept(readings), use_labels)
-    return samples_from_histogram(hist, k).drop("position")
+def _place(file: str | None, line: int | None) -> tuple:
+    """Sort key of a row in input order, NULLs first."""
+    return file is not None, file, line is not None, line
+
+
+def _first_values(columns: Sequence[ExportColumn], k: int):
+    """An Arrow function keeping, per task and column, the k distinct values that appear first.
+
+    A value among the first k of the table is among the first k of the task
+    that holds its first appearance, so no more than those need to leave it.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, dict] = {c.name: {} for c in columns}
+        for batch in batches:
+            order = pc.sort_indices(batch, sort_keys=[("source_file", "ascending"), ("line_no", "ascending")],
+                                    null_placement="at_start")
+            files, lines = batch.column("source_file"), batch.column("line_no")
+            for name, firsts in found.items():
+                values = batch.column(name).take(order).dictionary_encode()
+                for i, value in enumerate(values.dictionary[:k].to_pylist()):
+                    row = order[pc.index(values.indices, i).as_py()].as_py()
+                    place = files[row].as_py(), lines[row].as_py()
+                    firsts[value] = min(firsts.get(value, place), place, key=lambda at: _place(*at))
+                found[name] = dict(sorted(firsts.items(), key=lambda item: _place(*item[1]))[:k])
+        rows = [{"position": c.position, "value_text": None if c.kind == DOUBLE else value,
+                 "value_double": value if c.kind == DOUBLE else None, "source_file": file, "line_no": line}
+                for c in columns for value, (file, line) in found[c.name].items()]
+        yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
+            ("position", pa.int32()), ("value_text", pa.string()), ("value_double", pa.float64()),
+            ("source_file", pa.string()), ("line_no", pa.int64())]))
+    return run
+
+
+def column_samples(readings: DataFrame, k: int = 5, use_labels: bool = False,
+                   columns: Sequence[ExportColumn] = EXPORT_COLUMNS) -> DataFrame:
+    """The first k distinct non-NULL values of each column in order of first appearance.
+
+    Tasks pass on at most k values for each column, so only those are shuffled.
+    """
+    values = [(no_nan(F.col(c.name).cast("double")) + F.lit(0.0) if c.kind == DOUBLE  # -0.0 counts as 0.0
+               else F.col(c.name).cast("string")).alias(c.name) for c in columns]
+    firsts = kept(readings).select("source_file", "line_no", *values).mapInArrow(
+        _first_values(columns, k), "position int, value_text string, value_double double, source_file string, line_no long")
+    merged = firsts.groupBy("position", "value_text", "value_double").agg(
+        F.min(F.struct("source_file", "line_no")).alias("first"))
+    names = F.create_map(*[F.lit(x) for c in columns for x in (c.position, c.label if use_labels else c.name)])
+    return samples_from_histogram(merged.select(
+        "position", names[F.col("position")].alias("column_name"), "value_text", "value_double",
+        F.col("first.source_file").alias("first_source_file"), F.col("first.line_no").alias("first_line_no")),
+        k).drop("position")
 
 
 def value_histogram_report(readings: DataFrame) -> DataFrame:
@@ -231,30 +280,22 @@ def approx_quartiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
                         for p, name in zip(QUARTILES, ["q25", "q50", "q75"])])
 
 
-def approx_column_profile(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_column_profile(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Column profile with HyperLogLog distinct counts; counts of values stay exact.
 
-    The long form is grouped by column, so each task holds one fixed-size
-    sketch per column whatever the data size. Distinct counts of 0 and 1
-    are made exact from the minimum and maximum, and never exceed the count.
+    One aggregate over the table holds a sketch of at most 2^sketch_bits bytes
+    for each column, whatever the data size. Sketches of few values are exact.
     """
-    spark = readings.sparkSession
-    long = long_values(kept(readings))
-    per_col = long.groupBy("position").agg(
-        F.count(F.lit(1)).alias("n"), F.count("value_text").alias("_ct"), F.count("value_double").alias("_cd"),
-        F.approx_count_distinct("value_text", rsd).alias("_at"),
-        F.approx_count_distinct("value_double", rsd).alias("_ad"),
-        F.coalesce(F.min("value_text") == F.max("value_text"),
-                   F.min("value_double") == F.max("value_double")).alias("same"))
-    columns = column_list(spark).drop("kind")
-    joined = columns.join(per_col, "position", "left")
-    count = F.coalesce(F.col("_ct") + F.col("_cd"), F.lit(0))
-    approx = F.coalesce(F.col("_at") + F.col("_ad"), F.lit(0))
-    unique = (F.when(count == 0, F.lit(0))
-              .when(F.col("same"), F.lit(1))
-              .otherwise(F.least(F.greatest(approx, F.lit(2)), count)))
-    return finish_profile(joined.select("position", "column_name", F.coalesce(F.col("n"), F.lit(0)).alias("n"),
-                                        count.alias("count"), unique.alias("unique_count")))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for c in EXPORT_COLUMNS:
+        v = no_nan(F.col(c.name)) if c.kind == DOUBLE else F.col(c.name)
+        sketch = F.hll_sketch_agg(F.when(v.isNotNull(), F.xxhash64(v)), F.lit(sketch_bits))
+        aggs += [F.count(v).alias(f"{c.name}__count"), F.hll_sketch_estimate(sketch).alias(f"{c.name}__unique")]
+    columns = [F.struct(F.lit(c.position).alias("position"), F.lit(c.name).alias("column_name"), F.col("n"),
+                        F.col(f"{c.name}__count").alias("count"),
+                        F.least(F.coalesce(f"{c.name}__unique", F.lit(0)), f"{c.name}__count").alias("unique_count"))
+               for c in EXPORT_COLUMNS]
+    return finish_profile(kept(readings).agg(*aggs).select(F.inline(F.array(*columns))))
 
 
 def mixed_type_values(readings: DataFrame) -> DataFrame:

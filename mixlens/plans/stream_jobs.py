@@ -43,14 +43,19 @@ def streaming_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return realtime.deduplicated(spark, _source(data_dir), _work(spark, "streaming_dedup", data_dir))
 
 
+def _updates(spark: SparkSession, job: str, data_dir: str) -> DataFrame:
+    """Each update streamed so far, once."""
+    return realtime.deduplicated(spark, _source(data_dir), _work(spark, job, data_dir))
+
+
 def realtime_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.revision_stats(read_table(spark, data_dir, "realtime_updates"))
+    return realtime.revision_stats(_updates(spark, "realtime_revision_stats", data_dir))
 
 
 def publication_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.publication_latency(read_table(spark, data_dir, "realtime_updates"))
+    return realtime.publication_latency(_updates(spark, "publication_latency", data_dir))
 
 
 def zone_stream_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.zone_activity(read_table(spark, data_dir, "realtime_updates"),
+    return realtime.zone_activity(_updates(spark, "zone_stream_activity", data_dir),
                                   read_table(spark, data_dir, "zones"))

@@ -81,23 +81,16 @@ def latest_values(spark: SparkSession, source: str, work: str, files_per_batch:
 
 
 def merge_readings(spark: SparkSession, source: str, work: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-    """Wide table keyed by (zone, date, slot), one column per measure, upserted batch by batch.
+    """Wide table keyed by (zone, date, slot), one column per measure.
 
-    The stateful aggregate keeps, per slot, the winning update of every
-    measure; each batch upserts the full new row of every slot it touched.
+    Each batch upserts the current values it changed; the table sets the
+    current values of a slot side by side when it is read, so a revised
+    measure never rewrites the others.
     """
-    stream = update_stream(spark, source, files_per_batch)
-    aggs = [F.max(F.when(F.col("measure") == label, _winner(["value_mw"]))).alias(col)
-            for label, col in STREAM_MEASURES]
-    rows = stream.groupBy(*SLOT).agg(*aggs)
-    measure_cols = [col for _, col in STREAM_MEASURES]
-    wide = rows.select(
-        *SLOT, *[F.col(f"{c}.value_mw").alias(c) for c in measure_cols],
-        F.greatest(*[F.col(f"{c}.published_at") for c in measure_cols]).alias("last_published_at"))
-    run_to_end(wide, f"{work}/checkpoint", BatchLogSink(f"{work}/table"))
-    schema = ("zone_id bigint, reading_date date, slot_start string, "
-              + ", ".join(f"{c} double" for c in measure_cols) + ", last_published_at timestamp_ntz")
-    return resolved_table(spark, f"{work}/table", SLOT, schema)
+    values = [F.max(F.when(F.col("measure") == label, F.col("value_mw"))).alias(col)
+              for label, col in STREAM_MEASURES]
+    return latest_values(spark, source, work, files_per_batch).groupBy(*SLOT).agg(
+        *values, F.max("published_at").alias("last_published_at"))
 
 
 def hourly_consumption(spark: SparkSession, source: str, work: str, allowed_lateness_hours: int = 2,
@@ -105,9 +98,8 @@ def hourly_consumption(spark: SparkSession, source: str, work: str, allowed_late
     """Hourly real-time consumption energy per zone.
 
     An update counts when it arrives at most ``allowed_lateness_hours``
-    after the end of its clock hour. The state of each (zone, hour) is the
-    set of its distinct updates, so redeliveries (identical rows) count once
-    and the state of a window stays as small as the updates it received.
+    after the end of its clock hour. The stream step is a stateless filter;
+    redeliveries are identical rows and count once when the table is read.
     """
     stream = update_stream(spark, source, files_per_batch)
     rows = stream.filter((F.col("measure") == "Consommation") & (F.col("nature") == REALTIME)
@@ -116,16 +108,12 @@ def hourly_consumption(spark: SparkSession, source: str, work: str, allowed_late
     rows = rows.withColumn("window_start", F.col("reading_date").cast("timestamp_ntz")
                            + F.make_dt_interval(F.lit(0), hour))
     deadline = F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1 + allowed_lateness_hours))
-    rows = rows.filter(F.col("received_at") <= deadline)
-    hourly = rows.groupBy("zone_id", "window_start").agg(
-        F.collect_set(F.struct("update_id", "value_mw")).alias("u"))
-    values = F.transform(F.col("u"), lambda x: x["value_mw"])
-    out = hourly.select("zone_id", "window_start",
-                        (F.aggregate(values, F.lit(0.0), lambda a, b: a + b) * F.lit(0.5)).alias("mwh"),
-                        F.size("u").cast("long").alias("n_updates"))
-    run_to_end(out, f"{work}/checkpoint", BatchLogSink(f"{work}/table"))
-    schema = "zone_id bigint, window_start timestamp_ntz, mwh double, n_updates bigint"
-    return resolved_table(spark, f"{work}/table", ["zone_id", "window_start"], schema)
+    rows = rows.filter(F.col("received_at") <= deadline).select("update_id", "zone_id", "window_start", "value_mw")
+    run_to_end(rows, f"{work}/checkpoint", BatchLogSink(f"{work}/table"), output_mode="append")
+    schema = "update_id bigint, zone_id bigint, window_start timestamp_ntz, value_mw double"
+    updates = resolved_table(spark, f"{work}/table", ["update_id"], schema)
+    return updates.groupBy("zone_id", "window_start").agg(
+        (F.sum("value_mw") * F.lit(0.5)).alias("mwh"), F.count(F.lit(1)).alias("n_updates"))
 
 
 def late_updates(spark: SparkSession, source: str, work: str, max_delay_s: float = 3600.0,
@@ -178,17 +166,12 @@ def deduplicated(spark: SparkSession, source: str, work: str,
     return resolved_table(spark, f"{work}/table", ["update_id"], schema, sums=["n_deliveries"])
 
 
-# ---- analytics over the landed stream ------------------------------------------------
-
-
-def distinct_updates(updates: DataFrame) -> DataFrame:
-    """Each update once (redeliveries are identical rows)."""
-    return updates.dropDuplicates(["update_id"])
+# ---- reports over the deduplicated stream: each update once ------------------------------
 
 
 def revision_stats(updates: DataFrame) -> DataFrame:
     """How far definitive values move from real-time values, per measure."""
-    rows = distinct_updates(updates).filter(F.col("nature").isin(REALTIME, DEFINITIVE))
+    rows = updates.filter(F.col("nature").isin(REALTIME, DEFINITIVE))
     last = rows.groupBy(*KEY, "nature").agg(
         F.max(F.struct("published_at", "update_id", "value_mw")).alias("u"))
     per_slot = last.groupBy(*KEY).agg(
@@ -205,13 +188,13 @@ def publication_latency(updates: DataFrame) -> DataFrame:
     """Seconds from the end of each half-hour to publication, per data status.
 
     Quantiles use the distributed exact operator: each status holds about a
-    third of all updates, far too many values for one task's buffer.
+    third of all updates, far too many values for one task's buffer. The
+    latencies are checkpointed, so the updates are read once.
     """
-    rows = distinct_updates(updates)
     end = slot_start_time(F.col("reading_date"), F.col("slot_start")) + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(30))
-    rows = rows.select("nature", (F.timestamp_diff("MICROSECOND", end, F.col("published_at")) / F.lit(1e6))
-                       .alias("latency_s"))
+    latency = F.timestamp_diff("MICROSECOND", end, F.col("published_at")) / F.lit(1e6)
+    rows = updates.select("nature", latency.alias("latency_s")).checkpoint(eager=True)
     stats = rows.groupBy("nature").agg(F.count(F.lit(1)).alias("n"), F.max("latency_s").alias("max_s"))
     q = quantile_columns(exact_quantiles(rows, ["nature"], "latency_s", [0.5, 0.95]), ["nature"],
                          ["p50_s", "p95_s"])
@@ -220,8 +203,7 @@ def publication_latency(updates: DataFrame) -> DataFrame:
 
 def zone_activity(updates: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone of the stream: updates, slots touched, last arrival, registered or not."""
-    rows = distinct_updates(updates)
-    per_slot = rows.groupBy("zone_id", "reading_date", "slot_start").agg(
+    per_slot = updates.groupBy("zone_id", "reading_date", "slot_start").agg(
         F.count(F.lit(1)).alias("n"), F.max("received_at").alias("last"))
     per_zone = per_slot.groupBy("zone_id").agg(
         F.sum("n").alias("n_updates"), F.count(F.lit(1)).alias("n_slots"),
@@ -259,8 +241,7 @@ SELECT zone_id, reading_date, slot_start,
        max(value_mw) FILTER (WHERE measure = 'Solaire') AS solaire,
        max(value_mw) FILTER (WHERE measure = 'Gaz') AS gaz,
        max(value_mw) FILTER (WHERE measure = 'Hydraulique') AS hydraulique,
-       max(published_at) FILTER (WHERE measure IN ('Consommation', 'Nucléaire', 'Eolien', 'Solaire', 'Gaz',
-                                                   'Hydraulique')) AS last_published_at
+       max(published_at) AS last_published_at
 FROM w GROUP BY 1, 2, 3
 """
 

@@ -27,7 +27,16 @@ def _land(src: str, folder, parts: int, shuffle: bool = False):
     return files
 
 
+def _report(name, report):
+    def job(spark, source, work, files_per_batch):
+        return report(realtime.deduplicated(spark, source, work, files_per_batch))
+    job.__name__ = name
+    return job
+
+
 JOBS = [
+    (_report("revision_stats", realtime.revision_stats), realtime.REALTIME_REVISION_STATS_SQL),
+    (_report("publication_latency", realtime.publication_latency), realtime.PUBLICATION_LATENCY_SQL),
     (realtime.latest_values, realtime.REALTIME_LATEST_VALUES_SQL),
     (realtime.merge_readings, realtime.REALTIME_MERGE_READINGS_SQL),
     (realtime.hourly_consumption, realtime.STREAMING_HOURLY_CONSUMPTION_SQL),
@@ -140,3 +149,20 @@ def test_changed_source_files_begin_a_new_run(spark, tmp_path):
     assert resumable_dir(spark, "progress_test", str(source)) == first
     (source / "a").write_text("other")
     assert resumable_dir(spark, "progress_test", str(source)) != first
+
+
+def test_last_publication_covers_measures_without_a_column(spark, tmp_path):
+    """Made-up updates: the latest winner is of a measure that the wide table has no column for."""
+    rows = [(1, 5, "2020-01-01", "00:00", "Gaz", 7.0, "2020-01-01 01:00:00"),
+            (2, 5, "2020-01-01", "00:00", "Hydrogène", 1.0, "2020-01-02 00:00:00"),
+            (3, 6, "2020-01-01", "00:30", "Hydrogène", 2.0, "2020-01-03 00:00:00")]
+    updates = spark.createDataFrame(rows, "update_id long, zone_id long, reading_date string, slot_start string, "
+                                          "measure string, value_mw double, published_at string")
+    (updates.selectExpr("update_id", "zone_id", "CAST(reading_date AS date) AS reading_date", "slot_start",
+                        "'Données temps réel' AS nature", "measure", "value_mw",
+                        "CAST(published_at AS timestamp_ntz) AS published_at",
+                        "CAST(published_at AS timestamp_ntz) AS received_at")
+     .write.parquet(str(tmp_path / "landing")))
+    got = realtime.merge_readings(spark, str(tmp_path / "landing"), str(tmp_path / "work"))
+    assert sorted((r["zone_id"], r["gaz"], str(r["last_published_at"])) for r in got.collect()) == [
+        (5, 7.0, "2020-01-02 00:00:00"), (6, None, "2020-01-03 00:00:00")]

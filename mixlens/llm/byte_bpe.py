@@ -27,7 +27,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from mixlens.llm.work import text_slices
 from mixlens.sources.tables import read_table
 
 # How texts are split before encoding; the pattern belongs to the vocabulary files.
@@ -35,10 +37,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Beyond these sizes the tables are emptied and grow anew; results stay the same.
 MAX_MOVES = 600_000
-MAX_KNOWN = 400_000
+MAX_KNOWN = 200_000
 MOVE_SLOTS = 1 << 20
 SHORT = 64               # longer pieces are encoded one by one
-RUN_CHARS = 4 << 20
+RUN_CHARS = 1 << 20
 DECODE_BLOCK = 1 << 16
 
 
@@ -255,35 +257,37 @@ def load_ranks(path: str) -> tuple[tuple[bytes, ...], tuple[int, ...]]:
     return tuple(base64.b64decode(token) for token, _ in pairs), tuple(int(rank) for _, rank in pairs)
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
 def encode_column(vocabulary: tuple[tuple[bytes, ...], tuple[int, ...]]):
     """A column function from text to token ids; null counts as empty."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = _bpe(*vocabulary)
-        ids = bpe.encode([t or "" for t in texts.to_pylist()])
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        return _id_lists(_bpe(*vocabulary).encode([t or "" for t in texts.to_pylist()]))
 
     return encode.asNondeterministic()  # keeps the optimiser from encoding a text more than once
 
 
-def decode_column(vocabulary: tuple[tuple[bytes, ...], tuple[int, ...]]):
-    """A column function from token ids to text; bytes that are no UTF-8 become U+FFFD."""
+def round_trip(docs: DataFrame, vocabulary: tuple[tuple[bytes, ...], tuple[int, ...]]) -> DataFrame:
+    """Encodes each text and decodes the ids: doc_id, n_tokens, ids_sha256, decoded_sha256.
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
+    Both ways run in one Python process per task, which holds one set of
+    tables and one run of texts at a time.
+    """
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(*vocabulary)
-        values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
-        return pa.array([bpe.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
-
-    return decode.asNondeterministic()
-
-
-def round_trip(docs: DataFrame, vocabulary: tuple[tuple[bytes, ...], tuple[int, ...]]) -> DataFrame:
-    """Encodes each text and decodes the ids: doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    encoded = docs.select("doc_id", encode_column(vocabulary)("text").alias("ids"))
-    return (encoded.select("doc_id", "ids", decode_column(vocabulary)("ids").alias("decoded"))
+        for rows, data, offsets in text_slices(batches, limit=RUN_CHARS):
+            ids = bpe.encode([data[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])])
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), _id_lists(ids), pa.array(map(bpe.decode, ids), pa.string())],
+                ["doc_id", "ids", "decoded"])
+
+    schema = docs.select("doc_id").schema.add("ids", ArrayType(IntegerType())).add("decoded", StringType())
+    return (docs.select("doc_id", "text").mapInArrow(both_ways, schema)
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))

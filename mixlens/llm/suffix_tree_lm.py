@@ -1,39 +1,44 @@
 """A probabilistic suffix tree as a language model over words.
 
-The root predicts words by their smoothed frequency. A context of one or two
+The root predicts words by their smoothed frequency. A context of one or more
 words becomes a state of the tree if what follows it differs enough from what
 its shorter context predicts: the test is the log-likelihood that the state
 gains on the training words, its length times the divergence of the two
 distributions. A word is scored by the state of the longest suffix of the
 words before it; what a state has not seen often goes to its shorter context.
 
-All counts cover all training texts. Only words, contexts and continuations
-that make up a fixed share of all words enter the tables that travel to the
-executors, so those are bounded whatever the size of the corpus; rarer words
-get their exact counts by a join.
+Every word sequence that occurs a few times in all training texts is tested,
+so the tree grows with the corpus. It is a stored table that gives each
+sequence what it adds to a text's score wherever it occurs; a text's score is
+the sum over its sequences. The most frequent entries also travel to the
+executors, in tables of bounded size, and spare most of the join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.llm.words import joined, word_hashes
 from mixlens.llm.work import saved, text_slices
 from mixlens.sources.tables import read_table
 
-WORD_SHARE = 2.0**-20     # words this frequent have their counts on every executor: at most 2^20
-CONTEXT_SHARE = 2e-5      # states and continuations are at least this frequent: at most 50,000 of each length
+LEAST = 5                 # occurrences from which a word sequence is tested
+LONGEST = 4               # words of a sequence: a context and the word after it
 GAIN = 6.0                # log-likelihood a state must gain for itself and for each of its continuations
 RESERVE = 4.0             # counts set aside in each state for what it has not seen
 SMOOTHING = 0.1
 END = np.uint64(0x5EED0E2D)  # the token that ends every text
-SLOTS = 1 << 21
+ON_EXECUTORS = 1 << 20    # entries of the tree that every executor has at most
+SLOTS = 1 << 22
+GATHERED = 1 << 21        # sequences that a task counts at once
+FILTER_BITS = 29          # a filter has at most 2^29 bits; a fuller one only lets more candidates pass
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,178 +52,286 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return tokens, first + texts
 
 
-def contexts(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each token the word before it and the hash of the two before it, and whether they exist."""
-    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-    one = np.concatenate([np.zeros(1, np.uint64), tokens[:-1]])[:len(tokens)]
-    two = joined(np.concatenate([np.zeros(1, np.uint64), one[:-1]])[:len(tokens)], one)
-    return one, two, place >= 1, place >= 2
-
-
 def _batch(*columns: np.ndarray, names: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns], names.split())
 
 
 def _word_counts(batches):
-    for _, data, offsets in text_slices(batches, limit=8 << 20):
+    for _, data, offsets in text_slices(batches, limit=4 << 20):
         yield _batch(*np.unique(tokens_of(data, offsets)[0], return_counts=True), names="word n")
 
 
-def _continuations(known: np.ndarray | None):
-    """Counts of two- and three-word sequences: all of ``known``, or those frequent in a slice."""
+@dataclass(frozen=True)
+class KeyFilter:
+    """A bit for each value of the first bits of a key: keys without theirs are not in the set."""
 
-    def counted(batches):
+    bits: int
+    data: np.ndarray
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        at = keys >> np.uint64(64 - self.bits)
+        return (self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _filter_bits(n: int) -> int:
+    return min(max(n.bit_length() - 1, 16), FILTER_BITS)
+
+
+def frequent_sequences(texts: DataFrame, total: int, pairs: KeyFilter | None = None) -> KeyFilter:
+    """A filter that all word pairs with at least LEAST occurrences pass, and few others.
+
+    With the filter of pairs it is one of all longer sequences. Keys are dealt by their first bits, and each part counts the 32 bits after
+    those. Pairs that agree in all of them are counted together.
+    """
+    bits, part_bits = _filter_bits(total), max(8, (total >> 20).bit_length())
+
+    def found_keys(batches):
         for _, data, offsets in text_slices(batches):
             tokens, first = tokens_of(data, offsets)
-            one, two, has_one, has_two = contexts(tokens, first)
-            for context, shorter, there in ((one, np.zeros_like(one), has_one), (two, one, has_two)):
-                at = np.flatnonzero(there)
-                key = joined(context[at], tokens[at])
-                if known is not None:
-                    at, key = at[found := np.isin(key, known)], key[found]
-                key, example, n = np.unique(key, return_index=True, return_counts=True)
-                if known is None:
-                    often = n >= CONTEXT_SHARE / 2 * len(tokens)
-                    key, example, n = key[often], example[often], n[often]
+            if pairs is None:
+                at = np.flatnonzero(_has_previous(first))
+                yield joined(tokens[at - 1], tokens[at])
+            else:
+                yield np.concatenate([ending[at] for at, ending, _ in list(sequences(tokens, first, (pairs,)))[1:]])
+
+    def parted(keys):
+        keys, n = np.unique(np.concatenate(keys) >> np.uint64(32 - part_bits), return_counts=True)
+        cuts = np.searchsorted(keys, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(32))
+        pieces = lambda x: pa.array([piece.tobytes() for piece in np.split(x, cuts)], pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(range(1 << part_bits), pa.int32()), pieces(keys.astype(np.uint32)),
+             pieces(np.minimum(n, LEAST).astype(np.uint8))], ["part", "keys", "counts"])
+
+    def counted(batches):
+        gathered = []
+        for keys in found_keys(batches):
+            gathered.append(keys)
+            if sum(map(len, gathered)) >= GATHERED:
+                yield parted(gathered)
+                gathered = []
+        if gathered:
+            yield parted(gathered)
+
+    def added(key, rows):
+        keys, counts = (np.frombuffer(b"".join(rows.column(c).to_pylist()), kind)
+                        for c, kind in (("keys", np.uint32), ("counts", np.uint8)))
+        order = np.argsort(keys)
+        keys, sums = keys[order], np.concatenate([[0], np.cumsum(counts[order], dtype=np.int64)])
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+        often = keys[starts[np.diff(sums[np.append(starts, len(keys))]) >= LEAST]]
+        found = np.zeros(1 << (bits - part_bits), bool)
+        found[often >> np.uint32(32 - bits + part_bits)] = True
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()),
+                         "found": pa.array([np.packbits(found, bitorder="little").tobytes()])})
+
+    rows = (texts.mapInArrow(counted, "part int, keys binary, counts binary")
+            .groupBy("part").applyInArrow(added, "part int, found binary").collect())
+    data = np.zeros((1 << part_bits, 1 << (bits - part_bits - 3)), np.uint8)
+    for row in rows:
+        data[row.part] = np.frombuffer(row.found, np.uint8)
+    return KeyFilter(bits, data.reshape(-1))
+
+
+def key_filter(keys: DataFrame, n: int) -> KeyFilter:
+    """The filter of a table's ``word`` column, which has ``n`` rows."""
+    bits = _filter_bits(16 * n)
+    place = F.shiftrightunsigned("word", 64 - bits)
+    rows = (keys.groupBy(F.shiftright(place, 15).alias("part"))
+            .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))).alias("found")).collect())
+    data = np.zeros((1 << (bits - 15), 4096), np.uint8)
+    for row in rows:
+        data[row.part] = np.frombuffer(row.found, np.uint8)
+    return KeyFilter(bits, data.reshape(-1))
+
+
+def _has_previous(first: np.ndarray) -> np.ndarray:
+    """Which tokens are not the first of their text."""
+    there = np.ones(first[-1], bool)
+    there[first[:-1]] = False
+    return there
+
+
+def sequences(tokens: np.ndarray, first: np.ndarray, filters: tuple[KeyFilter, ...]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length from 2, where sequences end that pass the filters, and the keys that end at each token.
+
+    Yields (places, keys, keys of one word less). The filters are that of
+    pairs and, if known, that of longer sequences; all parts of a sequence
+    have to pass too.
+    """
+    shorter, passing = tokens, _has_previous(first)
+    for length in range(2, LONGEST + 1):
+        at = np.flatnonzero(passing)
+        key = joined(shorter[at - 1], shorter[at])
+        for known in filters[:1] if length == 2 else filters[1:]:
+            found = known.passes(key)
+            at, key = at[found], key[found]
+        keys = np.zeros(len(tokens), np.uint64)
+        keys[at] = key
+        yield at, keys, shorter
+        ends = np.zeros(len(tokens), bool)
+        ends[at] = True
+        passing = ends & np.concatenate([np.zeros(1, bool), ends[:-1]])[:len(ends)]
+        shorter = keys
+
+
+def _sequence_counts(filters: tuple[KeyFilter, ...]):
+    def counted(batches):
+        for _, data, offsets in text_slices(batches, limit=4 << 20):
+            tokens, first = tokens_of(data, offsets)
+            for length, (at, keys, shorter) in enumerate(sequences(tokens, first, filters), 2):
+                _, example, n = np.unique(keys[at], return_index=True, return_counts=True)
                 at = at[example]
-                yield _batch(key, context[at], shorter[at], tokens[at], n, names="key context shorter word n")
+                yield _batch(shorter[at - 1], shorter[at], np.full(len(at), length), n, names="context shorter length n")
 
     return counted
 
 
+def _with_keys(batches):
+    """Adds each sequence's key, which follows from its context and what it is without its first word."""
+    for rows in batches:
+        context, shorter = (rows.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
+        yield pa.RecordBatch.from_arrays([pa.array(joined(context, shorter).view(np.int64)), *rows.columns],
+                                         ["key", *rows.schema.names])
+
+
 @dataclass(frozen=True)
 class SuffixTree:
-    """Sorted keys with their log10 values: states and what they pass on, continuations and their probability."""
+    """The most frequent words and sequences by slot of a hash table, and a filter of all sequences in the tree."""
 
     total: int
     distinct: int
-    slot_words: np.ndarray   # frequent words by slot of a hash table; one that finds its slot taken counts as rare
-    slot_counts: np.ndarray
-    states: np.ndarray
-    passed_on: np.ndarray
-    continuations: np.ndarray
-    probabilities: np.ndarray
+    slots: np.ndarray    # places in the arrays below; an entry that finds its slot taken counts as rare
+    keys: np.ndarray
+    counts: np.ndarray
+    gains: np.ndarray
+    known: KeyFilter
+    frequent: tuple[KeyFilter, ...]  # all frequent pairs, and all longer frequent sequences
 
     def root(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + SMOOTHING) / (self.total + SMOOTHING * (self.distinct + 1)))
 
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's place among the frequent entries, and whether it is there."""
+        place = self.slots[keys & np.uint64(SLOTS - 1)]
+        return place, self.keys[place] == keys
 
-def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``wanted`` are among the sorted keys, and where."""
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
-    seen = np.zeros(1 << 20, bool)
-    seen[keys >> np.uint64(44)] = True
-    maybe = np.flatnonzero(seen[wanted >> np.uint64(44)])  # spares most of the binary searches
-    at = np.minimum(np.searchsorted(keys, wanted[maybe]), len(keys) - 1)
-    hit = keys[at] == wanted[maybe]
-    found, where = np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
-    found[maybe[hit]], where[maybe[hit]] = True, at[hit]
-    return found, where
 
+def grow(counted: DataFrame, words: DataFrame, frequency: Column) -> DataFrame:
+    """What each sequence of the tree adds to the score of a text where it occurs: word (its key), n and gain.
 
-def grow(counts: pd.DataFrame, words: dict[int, int], total: int, distinct: int) -> tuple[np.ndarray, ...]:
-    """States and continuations that pass the divergence test, as sorted keys with log10 values.
-
-    ``counts`` has key, context, shorter (0 for one-word contexts), word and n.
+    ``counted`` has key, context, shorter (the key without the first word),
+    length and n; ``words`` has word and count, from which ``frequency``
+    follows. A state's own entry is what it passes on, its continuations make
+    up for that. So the sum over the sequences that end at a word is the
+    probability that the longest state gives it.
     """
-    frequency = lambda w: (words.get(w, 0) + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
-    sequences = dict(zip(counts.key, counts.n))
-    states: dict[int, float] = {}
-    kept: dict[int, float] = {}
-    for length in (1, 2):
-        for context, rows in counts[(counts.shorter == 0) == (length == 1)].groupby("context", sort=True):
-            seen = words.get(context) if length == 1 else sequences.get(context)
-            if not seen:
-                continue
-            shorter = int(rows.shorter.iloc[0])
-            below = np.array([frequency(w) for w in rows.word])
-            if length == 2 and shorter in states:  # the shorter context predicts better than the root
-                links = joined(np.full(len(rows), shorter, np.int64).view(np.uint64),
-                               rows.word.to_numpy(np.int64).view(np.uint64)).view(np.int64)
-                below = np.array([kept.get(k, states[shorter] * p) for k, p in zip(links.tolist(), below)])
-            n = rows.n.to_numpy(float)
-            rest = max(seen - n.sum(), 0.0)
-            passed_on = (rest + RESERVE) / (n.sum() + rest + RESERVE)
-            own = n / (n.sum() + rest + RESERVE) + passed_on * below
-            if n @ np.log(own / below) + rest * np.log(passed_on) >= GAIN * (1 + len(rows)):
-                states[int(context)] = passed_on
-                kept.update(zip(rows.key.tolist(), own.tolist()))
-    out = []
-    for table in (states, kept):
-        keys = np.array(list(table), np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        out += [keys[order], np.log10(np.array(list(table.values()), float))[order]]
-    return tuple(out)
+    below = words.select(F.col("word").alias("key"), F.col("count").alias("n"), frequency.alias("p"))
+    found = []
+    for length in range(2, LONGEST + 1):
+        rows = counted.filter(F.col("length") == length).select("key", "context", "shorter", "n")
+        contexts = saved(
+            rows.groupBy("context").agg(F.sum("n").alias("kept"), F.count("*").alias("ways"))
+            .join(below.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context")
+            .select("context", "seen", "ways", (F.col("seen") - F.col("kept")).alias("rest"),
+                    ((F.col("seen") - F.col("kept") + RESERVE) / (F.col("seen") + RESERVE)).alias("passed_on")), "contexts")
+        own = F.col("n") / (F.col("seen") + RESERVE) + F.col("passed_on") * F.col("below")
+        rows = saved(rows.join(below.select(F.col("key").alias("shorter"), F.col("p").alias("below")), "shorter")
+                     .join(contexts, "context").select("key", "context", "n", "below", own.alias("own")), "continuations")
+        states = saved(
+            rows.groupBy("context").agg(F.sum(F.col("n") * F.log(F.col("own") / F.col("below"))).alias("won"))
+            .join(contexts, "context")
+            .filter(F.col("won") + F.col("rest") * F.log("passed_on") >= GAIN * (1 + F.col("ways")))
+            .select("context", "seen", "passed_on"), "states")
+        below = saved(rows.join(states.select("context", "passed_on"), "context", "left").select(
+            "key", "n", F.when(F.col("passed_on").isNull(), F.col("below")).otherwise(F.col("own")).alias("p"),
+            F.log10(F.col("own") / (F.col("below") * F.col("passed_on"))).alias("gain")), "sequences")
+        found += [below.filter("gain is not null").select(F.col("key").alias("word"), "n", "gain"),
+                  states.select(F.col("context").alias("word"), F.col("seen").alias("n"), F.log10("passed_on").alias("gain"))]
+    return reduce(DataFrame.unionAll, found)
 
 
 def train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
-    """The model of a text column, and the table of all words' counts (word, count)."""
+    """The model of a text column: what travels to the executors, and the table of all its entries.
+
+    The table has the key of each word or sequence (word), a word's count, and
+    what the entry adds to a score (gain).
+    """
     texts = texts.select("text")
-    counts = saved(texts.mapInArrow(_word_counts, "word long, n long").groupBy("word")
-                   .agg(F.sum("n").alias("count")), "words")
-    size = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
+    words = saved(texts.mapInArrow(_word_counts, "word long, n long").groupBy("word")
+                  .agg(F.sum("n").alias("count")), "words")
+    size = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
     total, distinct = int(size["total"]), int(size["distinct"])
-    frequent = counts.filter(F.col("count") >= max(1.0, WORD_SHARE * total)).orderBy("count", "word").toPandas()
-    words, n = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["count"].to_numpy(np.int64)
-    slot_words, slot_counts = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64)
-    slot = words & np.uint64(SLOTS - 1)
-    slot_words[slot], slot_counts[slot] = words, n  # the more frequent word keeps a shared slot
-
-    # A sequence with this share of all words has over half of it within slices where it is frequent,
-    # so this finds all such sequences, and at most twice as many as there can be; then they are counted.
-    columns, often = "key long, context long, shorter long, word long, n long", CONTEXT_SHARE * total
-    summed = lambda known: (texts.mapInArrow(_continuations(known), columns)
-                            .groupBy("key", "context", "shorter", "word").agg(F.sum("n").alias("n")))
-    known = summed(None).filter(F.col("n") >= often / 2).select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64)
-    exact = summed(known).filter(F.col("n") >= often).orderBy("key").toPandas()
-    tree = grow(exact, dict(zip(frequent["word"].tolist(), n.tolist())), total, distinct)
-    return SuffixTree(total, distinct, slot_words, slot_counts, *tree), counts
+    pairs = frequent_sequences(texts, total)
+    filters = pairs, frequent_sequences(texts, total, pairs)
+    columns = "context long, shorter long, length long, n long"
+    counted = saved(texts.mapInArrow(_sequence_counts(filters), columns)
+                    .groupBy("context", "shorter", "length").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST)
+                    .mapInArrow(_with_keys, f"key long, {columns}"), "counted")
+    tree = grow(counted, words, (F.col("count") + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+    entries = saved(words.select("word", "count", F.col("count").alias("n"), F.lit(0.0).alias("gain"))
+                    .unionAll(tree.select("word", F.lit(0).cast("long"), "n", "gain"))
+                    .groupBy("word").agg(F.sum("count").alias("count"), F.max("n").alias("n"), F.sum("gain").alias("gain")),
+                    "entries")
+
+    # The most frequent entries, down to the last power of two at which they are few enough.
+    least, room = 1 << 62, ON_EXECUTORS
+    power = F.floor(F.log2("n")).cast("int")
+    for row in entries.groupBy(power.alias("power")).agg(F.count("*").alias("rows")).orderBy(F.desc("power")).collect():
+        room -= row["rows"]
+        if room < 0:
+            break
+        least = row["power"]
+    top = entries.filter(power >= min(least, 99)).toArrow()
+    column = lambda name: top.column(name).to_numpy()
+    order = np.argsort(column("n"), kind="stable")
+    keys = np.append(column("word")[order].view(np.uint64), np.uint64(0))  # the last place is that of empty slots
+    slots = np.full(SLOTS, len(order), np.int32)
+    slots[keys[:-1] & np.uint64(SLOTS - 1)] = np.arange(len(order))  # the more frequent entry keeps a shared slot
+    in_tree = entries.filter("gain <> 0 and count = 0").select("word")
+    return SuffixTree(total, distinct, slots, keys, np.append(column("count")[order], 0), np.append(column("gain")[order], 0.0),
+                      key_filter(in_tree, in_tree.count()), filters), entries.select("word", "count", "gain")
 
 
 def _scored(tree: SuffixTree):
-    """Per text its token count and the sums over frequent words; per rare word and text its count.
+    """Per text its token count and the sums over frequent entries; per rare entry and text a row to join.
 
-    A text's own row has count 0 and a word number of its own, which spreads these rows over the join.
+    ``kind`` is 1 for words, 2 for longer sequences and 0 for a text's own row,
+    which has a key of its own that spreads these rows over the join.
     """
 
     def scored(batches):
         for rows, data, offsets in text_slices(batches):
             tokens, first = tokens_of(data, offsets)
-            one, two, has_one, has_two = contexts(tokens, first)
-            slot = tokens & np.uint64(SLOTS - 1)
-            frequent = tree.slot_words[slot] == tokens
-            root = np.where(frequent, tree.root(tree.slot_counts[slot]), 0.0)
-            gain, settled = np.zeros(len(tokens)), np.zeros(len(tokens), bool)
-            for context, there in ((two, has_two), (one, has_one)):
-                is_state, state = _found(tree.states, context)
-                at = np.flatnonzero(is_state & there & ~settled)
-                seen, which = _found(tree.continuations, joined(context[at], tokens[at]))
-                gain[at[seen]] += tree.probabilities[which[seen]] - root[at[seen]]
-                gain[at[~seen]] += tree.passed_on[state[at[~seen]]]
-                settled[at[seen]] = True
-            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            per_text = lambda x: np.bincount(text, x, len(first) - 1)
-            rare = np.flatnonzero(~frequent)
             n_texts = len(first) - 1
-            number = np.concatenate([np.arange(n_texts), text[rare]])
-            ids = rows.column("doc_id").take(pa.array(number))
-            zeros = np.zeros(len(rare))
+            text = np.repeat(np.arange(n_texts), np.diff(first))
+            place, frequent = tree.find(tokens)
+            root = np.where(frequent, tree.root(tree.counts[place]), 0.0)
+            gain = np.where(frequent, tree.gains[place], 0.0)
+            rare = np.flatnonzero(~frequent)
+            keys, texts, kinds = [tokens[rare]], [text[rare]], [np.ones(len(rare), np.int64)]
+            for at, ending, _ in sequences(tokens, first, tree.frequent):
+                at = at[tree.known.passes(ending[at])]
+                place, there = tree.find(ending[at])
+                gain[at[there]] += tree.gains[place[there]]
+                at = at[~there]
+                keys.append(ending[at])
+                texts.append(text[at])
+                kinds.append(np.full(len(at), 2))
+            per_text = lambda x: np.bincount(text, x, n_texts)
+            ids = rows.column("doc_id").take(pa.array(np.concatenate([np.arange(n_texts), *texts])))
             own = joined(first[:-1].astype(np.uint64), tokens[first[:-1]])
-            yield pa.RecordBatch.from_arrays([
-                ids, *(pa.array(c) for c in (
-                    np.concatenate([own, tokens[rare]]).view(np.int64),
-                    np.concatenate([np.zeros(n_texts, np.int64), np.ones(len(rare), np.int64)]),
-                    np.concatenate([np.diff(first), zeros.astype(np.int64)]),
-                    np.concatenate([per_text(frequent).astype(np.int64), zeros.astype(np.int64)]),
-                    np.concatenate([per_text(root), zeros]), np.concatenate([per_text(gain), zeros])))],
-                ["doc_id", "word", "rare", "n_tokens", "n_known", "base", "gain"])
+            padded = lambda x: pa.array(np.concatenate([x, np.zeros(len(ids) - n_texts, x.dtype)]))
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(np.concatenate([own, *keys]).view(np.int64)),
+                 pa.array(np.concatenate([np.zeros(n_texts, np.int64), *kinds])), padded(np.diff(first)),
+                 padded(per_text(frequent).astype(np.int64)), padded(per_text(root)), padded(per_text(gain))],
+                ["doc_id", "word", "kind", "n_tokens", "n_known", "base", "gain"])
 
     return scored
 
 
-def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
+def score(docs: DataFrame, tree: SuffixTree, entries: DataFrame) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score, in log10, of each document.
 
     Null texts are empty: their only token is the end. Rows that share a
@@ -226,13 +339,15 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     parts = docs.select("doc_id", "text").mapInArrow(
-        _scored(tree), f"doc_id {id_type}, word long, rare long, n_tokens long, n_known long, base double, gain double")
-    count = F.coalesce("count", F.lit(0))
+        _scored(tree), f"doc_id {id_type}, word long, kind long, n_tokens long, n_known long, base double, gain double")
+    count, is_word = F.coalesce("count", F.lit(0)), F.col("kind") == 1
     root = F.log10((count + SMOOTHING) / (tree.total + SMOOTHING * (tree.distinct + 1)))
-    return (parts.join(counts, "word", "left").groupBy("doc_id").agg(
+    added = F.when(F.col("kind") > 0, F.coalesce("more", F.lit(0.0))).otherwise(0.0)
+    return (parts.join(entries.withColumnRenamed("gain", "more"), "word", "left").groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(count > 0, F.col("rare")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + F.col("rare") * root).alias("base_score"), F.sum("gain").alias("gain"))
+        F.sum(F.col("n_known") + F.when(is_word & (count > 0), 1).otherwise(0)).alias("n_known"),
+        F.sum(F.col("base") + F.when(is_word, root).otherwise(0.0)).alias("base_score"),
+        F.sum(F.col("gain") + added).alias("gain"))
         .withColumn("score", F.col("base_score") + F.col("gain")).drop("gain"))
 
 
@@ -240,7 +355,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document, by a model of all but the held-out tenth."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    tree, counts = train(docs.filter(~held_out))
-    return score(docs, tree, counts).select(
+    tree, entries = train(docs.filter(~held_out))
+    return score(docs, tree, entries).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"),
         "base_score", "score")

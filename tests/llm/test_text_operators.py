@@ -229,6 +229,28 @@ def test_language_model_uses_context(spark):
     assert gain > 0.4  # choosing among two instead of eight words is worth 0.6
 
 
+def test_language_model_learns_rare_and_long_contexts(spark):
+    rng = random.Random(3)
+    filler = lambda n: " ".join(f"f{rng.randrange(50)}" for _ in range(n))
+    # Made-up phrases among 400,000 words: two pairs of 7 occurrences each, and endings that only three words tell.
+    pairs = [("one", "endone", 7), ("two", "endtwo", 7)]
+    longer = [(f"{a} mid dle", f"end{a}", 20) for a in ("p", "q", "r", "s")]
+    rows = [filler(1000) for _ in range(400)] + [f"{c} {w} {filler(5)}" for c, w, n in pairs + longer for _ in range(n)]
+    model = suffix_tree_lm.train(spark.createDataFrame([(t,) for t in rows], "text string"))
+    right = [f"{c} {w}" for c, w, _ in pairs + longer]
+    wrong = [f"{c} {group[k - 1][1]}" for group in (pairs, longer) for k, (c, _, _) in enumerate(group)]
+    found = suffix_tree_lm.score(spark.createDataFrame(list(enumerate(right + wrong)), "doc_id long, text string"), *model)
+    scores = [r.score for r in found.orderBy("doc_id").collect()]
+    assert all(a > b + 0.5 for a, b in zip(scores[:6], scores[6:]))
+
+
+def test_language_model_is_the_same_by_join(spark, docs, monkeypatch):
+    scores = lambda: {r.doc_id: r.score for r in suffix_tree_lm.score(docs, *suffix_tree_lm.train(docs)).collect()}
+    expected = scores()
+    monkeypatch.setattr(suffix_tree_lm, "ON_EXECUTORS", 20)
+    assert scores() == pytest.approx(expected)
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(4)
     good = lambda: ". ".join(made_up_text(rng, 9) for _ in range(8))

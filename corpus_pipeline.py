@@ -41,10 +41,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids."""
+    """Each document's token ids, and the digest of the text decoded from them."""
     vocabulary = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
-    return (docs.select("doc_id", "source", byte_bpe.encode_column(vocabulary)("text").alias("ids"))
-            .withColumn("n_tokens", F.size("ids").cast("long")))
+    return (byte_bpe.both_ways(docs.select("doc_id", "source", "text"), vocabulary)
+            .select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
 STAGES = [

@@ -262,32 +262,29 @@ def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
 
-def encode_column(vocabulary: tuple[tuple[bytes, ...], tuple[int, ...]]):
-    """A column function from text to token ids; null counts as empty."""
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _id_lists(_bpe(*vocabulary).encode([t or "" for t in texts.to_pylist()]))
-
-    return encode.asNondeterministic()  # keeps the optimiser from encoding a text more than once
-
-
-def round_trip(docs: DataFrame, vocabulary: tuple[tuple[bytes, ...], tuple[int, ...]]) -> DataFrame:
-    """Encodes each text and decodes the ids: doc_id, n_tokens, ids_sha256, decoded_sha256.
+def both_ways(docs: DataFrame, vocabulary: tuple[tuple[bytes, ...], tuple[int, ...]]) -> DataFrame:
+    """The other columns of ``docs`` with each text's ids and the text decoded from them (ids, decoded).
 
     Both ways run in one Python process per task, which holds one set of
-    tables and one run of texts at a time.
+    tables and one run of texts at a time. A null text counts as empty.
     """
-    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    others = [c for c in docs.columns if c != "text"]
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(*vocabulary)
         for rows, data, offsets in text_slices(batches, limit=RUN_CHARS):
             ids = bpe.encode([data[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])])
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), _id_lists(ids), pa.array(map(bpe.decode, ids), pa.string())],
-                ["doc_id", "ids", "decoded"])
+                [*(rows.column(c) for c in others), _id_lists(ids), pa.array(map(bpe.decode, ids), pa.string())],
+                [*others, "ids", "decoded"])
+
+    schema = docs.select(*others).schema.add("ids", ArrayType(IntegerType())).add("decoded", StringType())
+    return docs.mapInArrow(coded, schema)
 
-    schema = docs.select("doc_id").schema.add("ids", ArrayType(IntegerType())).add("decoded", StringType())
-    return (docs.select("doc_id", "text").mapInArrow(both_ways, schema)
+
+def round_trip(docs: DataFrame, vocabulary: tuple[tuple[bytes, ...], tuple[int, ...]]) -> DataFrame:
+    """Encodes each text and decodes the ids: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+    return (both_ways(docs.select("doc_id", "text"), vocabulary)
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mixlens.llm import (byte_bpe, exact_dedup, labelled, mixing, ngram_join, quality, repeated_text, suffix_tree_lm,
                          toxicity, vector_search, warc)
 
@@ -201,6 +202,13 @@ def test_token_round_trip(docs, no_docs, texts, vocabulary):
     assert byte_bpe.round_trip(no_docs, vocabulary).count() == 0
 
 
+def test_pipeline_decodes_its_tokens(spark, docs, texts):
+    found = {r.doc_id: r for r in corpus_pipeline.tokenize(spark, docs, "").collect()}
+    for k, t in enumerate(texts):
+        assert found[k].decoded_sha256 == hashlib.sha256((t or "").encode()).hexdigest()
+        assert found[k].n_tokens == len(found[k].ids)
+
+
 def test_language_model(docs, no_docs, texts):
     tokens = [[*WORD.findall((t or "").lower()), None] for t in texts]
     train = [k for k in range(len(texts)) if k % 5]

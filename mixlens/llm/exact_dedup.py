@@ -63,12 +63,18 @@ def label_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, without those whose text a row of larger id has."""
-    groups = saved(duplicate_groups(docs), "groups").select(
-        F.col("text_sha256").alias("__digest"), F.col("keep_id").alias("__keep"))
-    return (docs.withColumn("__own", digest("text"))
-            .join(groups, (F.col("__own") == F.col("__digest")) & ~F.col("doc_id").eqNullSafe(F.col("__keep")),
-                  "left_anti").drop("__own"))
+    """The rows of ``docs``, all columns, without those whose text a row of larger id has.
+
+    Texts are compared as digests, and what is dropped is stored as one hash of
+    id and text a row, with the text's length. So whole documents only meet a
+    narrow table, and need no shuffle as long as Spark finds that to be small.
+    """
+    groups = saved(duplicate_groups(docs), "groups").select("text_sha256", "keep_id")
+    own, n_bytes = F.xxhash64("doc_id", "text"), F.octet_length(F.coalesce("text", F.lit("")))
+    dropped = saved(docs.select("doc_id", own.alias("__row"), n_bytes.alias("__bytes"), digest("text").alias("text_sha256"))
+                    .join(groups, "text_sha256").filter(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
+                    .select("__row", "__bytes").distinct(), "dropped")
+    return docs.join(dropped, (own == dropped["__row"]) & (n_bytes == dropped["__bytes"]), "left_anti")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

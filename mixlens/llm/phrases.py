@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixlens.llm.key_filter import KeyFilter, frequent_keys, summed
+from mixlens.llm.key_filter import KeyFilter, frequent_keys, gathered, packed, part_bits, summed, unpacked
 from mixlens.llm.words import joined, prefix_hashes, stretch_hashes
 from mixlens.llm.work import saved, text_slices
 from mixlens.sources.tables import read_table
@@ -80,7 +80,7 @@ def dictionary(docs: DataFrame) -> DataFrame:
     """
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches, limit=1 << 23):
+        for rows, data, offsets in text_slices(batches, limit=1 << 22):
             data = _LOWER[data]
             starts, ends, pieces = words_of(data, offsets)
             if not len(starts):
@@ -103,7 +103,7 @@ def dictionary(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "chunk", "last").agg(F.sum("n").alias("n")))
 
 
-def _read(batches: Iterator[pa.RecordBatch], size: int = 1 << 17) -> Iterator[tuple[np.ndarray, ...]]:
+def _read(batches: Iterator[pa.RecordBatch], size: int = 1 << 16) -> Iterator[tuple[np.ndarray, ...]]:
     """The dictionary's words, many chunks at a time.
 
     Yields for each word its key, how many words of the chunk follow it, its
@@ -152,25 +152,47 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         yield joined(keys[at], keys[at + 1]), weight[at]
 
 
-def _phrase_counts(frequent: KeyFilter):
+def _phrases_in(batches: Iterator[pa.RecordBatch], frequent: KeyFilter) -> Iterator[tuple[np.ndarray, ...]]:
+    """Key, key without the last word, last word, length and weight of each phrase of frequent pairs."""
+    for keys, rest, weight, *_ in _read(batches):
+        at = np.flatnonzero(rest > 0)
+        follows = np.zeros(len(keys), bool)     # whether the word and the next one are a frequent pair
+        follows[at] = frequent.passes(joined(keys[at], keys[at + 1]))
+        at = np.flatnonzero(weight > 0)
+        phrase = keys[at]
+        for length in range(2, LONGEST + 1):
+            longer = (rest[at] >= length - 1) & follows[np.minimum(at + length - 2, len(keys) - 1)]
+            at, before = at[longer], phrase[longer]
+            word = keys[at + length - 1]
+            phrase = joined(before, word)
+            yield phrase, before, word, np.full(len(at), length, np.int8), weight[at]
+
+
+def phrase_counts(parse: DataFrame, frequent: KeyFilter, total: int, least: int) -> DataFrame:
+    """The phrases of at least ``least`` occurrences: key, before, word, length, n.
+
+    Tasks add up their own phrases and send them packed, dealt by their keys'
+    first bits, so each part is added up in one task of bounded size.
+    """
+    first = part_bits(total)
+    kinds = {"key": np.uint64, "before": np.uint64, "word": np.uint64, "length": np.int8, "n": np.int64}
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, rest, weight, *_ in _read(batches):
-            at = np.flatnonzero(rest > 0)
-            follows = np.zeros(len(keys), bool)     # whether the word and the next one are a frequent pair
-            follows[at] = frequent.passes(joined(keys[at], keys[at + 1]))
-            at = np.flatnonzero(weight > 0)
-            phrase = keys[at]
-            for length in range(2, LONGEST + 1):
-                longer = (rest[at] >= length - 1) & follows[at + length - 2]
-                at, before = at[longer], phrase[longer]
-                word = keys[at + length - 1]
-                phrase = joined(before, word)
-                found, n, example = summed(phrase, weight[at])
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(x.view(np.int64)) for x in (found, before[example], word[example])),
-                     pa.array(np.full(len(found), length)), pa.array(n)], ["key", "before", "word", "length", "n"])
-
-    return counted
+        for key, *others, weight in gathered(_phrases_in(batches, frequent)):
+            key, n, example = summed(key, weight)
+            before, word, length = (x[example] for x in others)
+            yield packed(key >> np.uint64(64 - first), key=key, before=before, word=word, length=length, n=n)
+
+    def added(part: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        key, before, word, length, n = unpacked(rows, **kinds)
+        key, n, example = summed(key, n)
+        often = n >= least
+        example = example[often]
+        return pa.table([*(pa.array(x.view(np.int64)) for x in (key[often], before[example], word[example])),
+                         pa.array(length[example], pa.int64()), pa.array(n[often])], [*kinds])
+
+    return (parse.mapInArrow(counted, "part int, " + ", ".join(f"{c} binary" for c in kinds))
+            .groupBy("part").applyInArrow(added, ", ".join(f"{c} long" for c in kinds)))
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -182,11 +204,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, Da
     words = saved(parse.mapInArrow(_word_counts, "lang string, word string, key long, n long")
                   .groupBy("lang", "word", "key").agg(F.sum("n").alias("n")), "words")
     totals = saved(words.groupBy("lang").agg(F.sum("n").alias("total")), "totals")
-    total = totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-    pairs = frequent_keys(parse.select("lang", "chunk", "last", "n"), _pairs, int(total), min(least, 255))
-    counts = saved(parse.mapInArrow(_phrase_counts(pairs), "key long, before long, word long, length long, n long")
-                   .groupBy("key", "before", "word", "length").agg(F.sum("n").alias("n"))
-                   .filter(F.col("n") >= least), "counts")
+    total = int(totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0])
+    pairs = frequent_keys(parse, _pairs, total, min(least, 255))
+    counts = saved(phrase_counts(parse, pairs, total, least), "counts")
 
     # The texts follow from those of the phrase without its last word, which is at least as frequent.
     found = [saved(words.filter(F.col("n") >= least).select("key", "lang", F.array("word").alias("words"), "n"), "phrases")]

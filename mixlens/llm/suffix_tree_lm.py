@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixlens.llm.key_filter import KeyFilter, filter_bits, frequent_keys, gathered, summed
 from mixlens.llm.words import joined, word_hashes
-from mixlens.llm.work import saved, text_slices
+from mixlens.llm.work import discard, saved, text_slices
 from mixlens.sources.tables import read_table
 
 LEAST = 5                 # occurrences from which a word sequence is tested
@@ -37,8 +38,6 @@ SMOOTHING = 0.1
 END = np.uint64(0x5EED0E2D)  # the token that ends every text
 ON_EXECUTORS = 1 << 20    # entries of the tree that every executor has at most
 SLOTS = 1 << 22
-GATHERED = 1 << 21        # sequences that a task counts at once
-FILTER_BITS = 29          # a filter has at most 2^29 bits; a fuller one only lets more candidates pass
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,80 +61,28 @@ def _word_counts(batches):
         yield _batch(*np.unique(tokens_of(data, offsets)[0], return_counts=True), names="word n")
 
 
-@dataclass(frozen=True)
-class KeyFilter:
-    """A bit for each value of the first bits of a key: keys without theirs are not in the set."""
-
-    bits: int
-    data: np.ndarray
-
-    def passes(self, keys: np.ndarray) -> np.ndarray:
-        at = keys >> np.uint64(64 - self.bits)
-        return (self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
-def _filter_bits(n: int) -> int:
-    return min(max(n.bit_length() - 1, 16), FILTER_BITS)
-
-
 def frequent_sequences(texts: DataFrame, total: int, pairs: KeyFilter | None = None) -> KeyFilter:
     """A filter that all word pairs with at least LEAST occurrences pass, and few others.
 
-    With the filter of pairs it is one of all longer sequences. Keys are dealt by their first bits, and each part counts the 32 bits after
-    those. Pairs that agree in all of them are counted together.
+    With the filter of pairs it is one of all longer sequences.
     """
-    bits, part_bits = _filter_bits(total), max(8, (total >> 20).bit_length())
 
     def found_keys(batches):
         for _, data, offsets in text_slices(batches):
             tokens, first = tokens_of(data, offsets)
             if pairs is None:
                 at = np.flatnonzero(_has_previous(first))
-                yield joined(tokens[at - 1], tokens[at])
+                keys = joined(tokens[at - 1], tokens[at])
             else:
-                yield np.concatenate([ending[at] for at, ending, _ in list(sequences(tokens, first, (pairs,)))[1:]])
-
-    def parted(keys):
-        keys, n = np.unique(np.concatenate(keys) >> np.uint64(32 - part_bits), return_counts=True)
-        cuts = np.searchsorted(keys, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(32))
-        pieces = lambda x: pa.array([piece.tobytes() for piece in np.split(x, cuts)], pa.binary())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(range(1 << part_bits), pa.int32()), pieces(keys.astype(np.uint32)),
-             pieces(np.minimum(n, LEAST).astype(np.uint8))], ["part", "keys", "counts"])
+                keys = np.concatenate([ending[at] for at, ending, _ in list(sequences(tokens, first, (pairs,)))[1:]])
+            yield keys, np.ones(len(keys), np.int64)
 
-    def counted(batches):
-        gathered = []
-        for keys in found_keys(batches):
-            gathered.append(keys)
-            if sum(map(len, gathered)) >= GATHERED:
-                yield parted(gathered)
-                gathered = []
-        if gathered:
-            yield parted(gathered)
-
-    def added(key, rows):
-        keys, counts = (np.frombuffer(b"".join(rows.column(c).to_pylist()), kind)
-                        for c, kind in (("keys", np.uint32), ("counts", np.uint8)))
-        order = np.argsort(keys)
-        keys, sums = keys[order], np.concatenate([[0], np.cumsum(counts[order], dtype=np.int64)])
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        often = keys[starts[np.diff(sums[np.append(starts, len(keys))]) >= LEAST]]
-        found = np.zeros(1 << (bits - part_bits), bool)
-        found[often >> np.uint32(32 - bits + part_bits)] = True
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()),
-                         "found": pa.array([np.packbits(found, bitorder="little").tobytes()])})
-
-    rows = (texts.mapInArrow(counted, "part int, keys binary, counts binary")
-            .groupBy("part").applyInArrow(added, "part int, found binary").collect())
-    data = np.zeros((1 << part_bits, 1 << (bits - part_bits - 3)), np.uint8)
-    for row in rows:
-        data[row.part] = np.frombuffer(row.found, np.uint8)
-    return KeyFilter(bits, data.reshape(-1))
+    return frequent_keys(texts, found_keys, total, LEAST)
 
 
 def key_filter(keys: DataFrame, n: int) -> KeyFilter:
     """The filter of a table's ``word`` column, which has ``n`` rows."""
-    bits = _filter_bits(16 * n)
+    bits = filter_bits(16 * n)
     place = F.shiftrightunsigned("word", 64 - bits)
     rows = (keys.groupBy(F.shiftright(place, 15).alias("part"))
             .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))).alias("found")).collect())
@@ -176,13 +123,16 @@ def sequences(tokens: np.ndarray, first: np.ndarray, filters: tuple[KeyFilter, .
 
 
 def _sequence_counts(filters: tuple[KeyFilter, ...]):
-    def counted(batches):
-        for _, data, offsets in text_slices(batches, limit=4 << 20):
+    def found(batches):
+        for _, data, offsets in text_slices(batches):
             tokens, first = tokens_of(data, offsets)
             for length, (at, keys, shorter) in enumerate(sequences(tokens, first, filters), 2):
-                _, example, n = np.unique(keys[at], return_index=True, return_counts=True)
-                at = at[example]
-                yield _batch(shorter[at - 1], shorter[at], np.full(len(at), length), n, names="context shorter length n")
+                yield keys[at], shorter[at - 1], shorter[at], np.full(len(at), length, np.int8)
+
+    def counted(batches):
+        for keys, context, shorter, length in gathered(found(batches)):
+            _, n, example = summed(keys, np.ones(len(keys), np.int64))
+            yield _batch(context[example], shorter[example], length[example].astype(np.int64), n, names="context shorter length n")
 
     return counted
 
@@ -217,17 +167,18 @@ class SuffixTree:
         return place, self.keys[place] == keys
 
 
-def grow(counted: DataFrame, words: DataFrame, frequency: Column) -> DataFrame:
+def grow(counted: DataFrame, words: DataFrame, frequency: Column) -> tuple[DataFrame, list[DataFrame]]:
     """What each sequence of the tree adds to the score of a text where it occurs: word (its key), n and gain.
 
     ``counted`` has key, context, shorter (the key without the first word),
     length and n; ``words`` has word and count, from which ``frequency``
     follows. A state's own entry is what it passes on, its continuations make
     up for that. So the sum over the sequences that end at a word is the
-    probability that the longest state gives it.
+    probability that the longest state gives it. Also returns the stored
+    tables that the result reads.
     """
     below = words.select(F.col("word").alias("key"), F.col("count").alias("n"), frequency.alias("p"))
-    found = []
+    found, stored = [], []
     for length in range(2, LONGEST + 1):
         rows = counted.filter(F.col("length") == length).select("key", "context", "shorter", "n")
         contexts = saved(
@@ -246,9 +197,11 @@ def grow(counted: DataFrame, words: DataFrame, frequency: Column) -> DataFrame:
         below = saved(rows.join(states.select("context", "passed_on"), "context", "left").select(
             "key", "n", F.when(F.col("passed_on").isNull(), F.col("below")).otherwise(F.col("own")).alias("p"),
             F.log10(F.col("own") / (F.col("below") * F.col("passed_on"))).alias("gain")), "sequences")
+        discard(contexts, rows)
+        stored += [states, below]
         found += [below.filter("gain is not null").select(F.col("key").alias("word"), "n", "gain"),
                   states.select(F.col("context").alias("word"), F.col("seen").alias("n"), F.log10("passed_on").alias("gain"))]
-    return reduce(DataFrame.unionAll, found)
+    return reduce(DataFrame.unionAll, found), stored
 
 
 def train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
@@ -268,11 +221,12 @@ def train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     counted = saved(texts.mapInArrow(_sequence_counts(filters), columns)
                     .groupBy("context", "shorter", "length").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST)
                     .mapInArrow(_with_keys, f"key long, {columns}"), "counted")
-    tree = grow(counted, words, (F.col("count") + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+    tree, stored = grow(counted, words, (F.col("count") + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
     entries = saved(words.select("word", "count", F.col("count").alias("n"), F.lit(0.0).alias("gain"))
                     .unionAll(tree.select("word", F.lit(0).cast("long"), "n", "gain"))
                     .groupBy("word").agg(F.sum("count").alias("count"), F.max("n").alias("n"), F.sum("gain").alias("gain")),
                     "entries")
+    discard(words, counted, *stored)
 
     # The most frequent entries, down to the last power of two at which they are few enough.
     least, room = 1 << 62, ON_EXECUTORS

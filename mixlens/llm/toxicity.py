@@ -31,6 +31,8 @@ WINDOW_WORDS = 50      # context window of the densest passage
 QUOTE_REACH = 60       # a term is quoted if marks lie this near on both sides, in characters
 QUOTES = "\"“”„«»‹›"
 SLICE_CHARS = 1 << 20
+NOTHING_KNOWN = -10.0  # log odds of any text if there are no labels
+SCORED_ROWS = 500      # texts held as Python strings at a time
 
 
 @lru_cache(maxsize=1)
@@ -203,7 +205,7 @@ def learn_lexicon(sample: DataFrame) -> tuple[tuple[str, ...], tuple[float, ...]
 
 
 def train(sample: DataFrame) -> ToxicityModel:
-    """Fit on (text, label, part) rows; label 1 is toxic text."""
+    """Fit on (text, label, part) rows; label 1 is toxic text. Without any labels nothing is known to be toxic."""
     terms, weights = learn_lexicon(sample.filter("part < 2"))
 
     def measured(batches):
@@ -215,6 +217,8 @@ def train(sample: DataFrame) -> ToxicityModel:
     rows = (sample.filter("part = 2")
             .mapInArrow(measured, "a double, b double, c double, d double, e double, label int")
             .orderBy(*"abcde", "label").toPandas())
+    if not len(rows):
+        return ToxicityModel(terms, weights, (NOTHING_KNOWN, *5 * (0.0,)))
     return ToxicityModel(terms, weights, fit_evidence(rows[[*"abcde"]].to_numpy(float), rows["label"].to_numpy(float)))
 
 
@@ -223,8 +227,10 @@ def toxicity_score(model: ToxicityModel):
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(logistic(lexicon_features([t or "" for t in texts.to_pylist()],
-                                                  model.terms, model.weights), model.beta))
+        parts = (texts.slice(k, SCORED_ROWS) for k in range(0, len(texts), SCORED_ROWS))
+        return pa.array(np.concatenate([np.zeros(0), *(
+            logistic(lexicon_features([t or "" for t in part.to_pylist()], model.terms, model.weights), model.beta)
+            for part in parts)]))
 
     return score.asNondeterministic()  # keeps the optimiser from evaluating it more than once a row
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame
 from mixlens.session import checkpoint_root
 
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()   # of tables written in this process
+
+
 def fresh_dir(df: DataFrame, name: str) -> str:
     """A new folder on the shared storage that all executors see."""
     return f"{checkpoint_root(df.sparkSession)}/mixlens/llm/{name}-{uuid.uuid4().hex}"
@@ -27,7 +31,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_dir(df, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes tables that ``saved`` wrote, once nothing that is still to be computed reads them."""
+    for table in tables:
+        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",

@@ -316,3 +316,44 @@ def test_labelled_sample_is_bounded(spark):
     labels = spark.range(40).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 5, 1).alias("good"))
     rows = labelled.labelled_sample(docs, labels, "good", F.col("doc_id") % 2 == 0, rows=10).collect()
     assert len(rows) == 10 and {r.text for r in rows} == {""} and {r.label for r in rows} == {1}
+
+
+def test_pipeline_keeps_one_clean_document_of_each_kind(spark, tmp_path):
+    import tiktoken
+    rng = random.Random(12)
+    insults = ["blorgface", "snarkwit", "grumblor"]  # made up
+    texts = [made_up_text(rng, rng.randint(20, 60), 3000) for _ in range(400)]
+    for k in range(0, 400, 4):
+        words = texts[k].split()
+        for _ in range(4):
+            words.insert(rng.randrange(len(words)), rng.choice(insults))
+        texts[k] = " ".join(words)
+    texts += texts[200:220] + [f"{t} tail" for t in texts[230:240]] + [None, ""]
+    toxic = {k for k, t in enumerate(texts) if t and any(word in t for word in insults)}
+    rows = [(k, t, f"s{k % 2}", "x") for k, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, label string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(k, 1, int(k in toxic)) for k in range(400)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+
+    clean = [k for k in range(len(texts)) if k not in toxic]
+    last = {(texts[k] or ""): k for k in clean}     # of equal texts the largest id stays
+    five = {k: {tuple(t.split()[i:i + 5]) for i in range(max(len(t.split()) - 4, 1))} if t else set() for t, k in last.items()}
+    kept = {k for k in five if not any(j < k and five[j] and len(five[j] & five[k]) >= 0.8 * len(five[j] | five[k]) for j in five)}
+    size = Counter()
+    for k in kept:
+        size[f"s{k % 2}"] += len((texts[k] or "").split())
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    times = Counter(r.doc_id for r in found)
+    assert set(times) <= kept and max(times.values()) <= 3
+    for source, weight in (("s0", 5), ("s1", 2)):     # two sources share all words by weight
+        taken = sum(n * len((texts[k] or "").split()) for k, n in times.items() if f"s{k % 2}" == source)
+        assert taken == pytest.approx(sum(size.values()) * weight / 7, abs=60)
+    vocabulary = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=dict(zip(*vocabulary)), special_tokens={})
+    assert all(r.ids == known.encode_ordinary(texts[r.doc_id] or "") for r in found)
+
+
+def test_without_labels_nothing_is_toxic(spark, no_docs):
+    model = toxicity.train(no_docs.select("text", F.lit(1).alias("label"), F.lit(1).alias("part")))
+    scores = spark.createDataFrame([("some text",), (None,)], "text string").select(toxicity.toxicity_score(model)("text").alias("p"))
+    assert all(0 <= r.p < 0.01 for r in scores.collect())

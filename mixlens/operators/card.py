@@ -18,12 +18,12 @@ from mixlens.functions.catalog import DOUBLE, EXPORT_COLUMNS
 from mixlens.functions.exprs import kept, present
 from mixlens.operators.profiling import (
     column_list,
-    numeric_summary,
     profile_from_histogram,
     samples_from_histogram,
     types_from_histogram,
     value_histogram,
 )
+from mixlens.operators.table_card import summary_from_values
 
 PROFILE_STATS = ["count", "unique_count", "duplicate_count", "duplicate_ratio", "missing_count",
                  "missing_ratio"]
@@ -55,9 +55,8 @@ def card_features(readings: DataFrame, notes: DataFrame) -> DataFrame:
     """One row per export column, in position order, with every card field.
 
     Statistics and samples are over the kept rows of ``readings``, type
-    labels over all of them. Counts, samples and type labels derive from one
-    value histogram of all rows (split by a kept flag), stored once; the
-    numeric summary reads the double columns.
+    labels over all of them. All of it derives from one value histogram of all
+    rows (split by a kept flag), so the table is read once.
     """
     spark = readings.sparkSession
     columns = column_list(spark, use_labels=True)
@@ -72,7 +71,7 @@ def card_features(readings: DataFrame, notes: DataFrame) -> DataFrame:
     samples = (samples_from_histogram(kept_hist)
                .groupBy("position")
                .agg(F.sort_array(F.collect_list(F.struct("rank", "value_text", "value_double"))).alias("_s")))
-    summary = numeric_summary(readings, use_labels=True).drop("column_name", "count")
+    summary = summary_from_values(kept_hist)
     described = dictionary_lookup(spark, notes).select("position", "description")
     card = (columns.join(described, "position", "left")
             .join(types, "position", "left")

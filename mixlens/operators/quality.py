@@ -7,6 +7,7 @@ then per report key, so distinct counts never need a per-row distinct pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,17 +96,17 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     return per_slot.filter(F.col("n_rows") > 1)
 
 
-def dedup_readings(readings: DataFrame) -> DataFrame:
+def dedup_readings(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One kept reading per slot: most final status, then latest file, then last line.
 
     A max over an ordering struct is an ordinary aggregate, so each task
-    keeps one candidate per slot before the shuffle.
+    keeps one candidate per slot before the shuffle. ``carry`` names further
+    columns of the chosen row.
     """
     slot = ["zone_id", "date_text", "heures"]
-    best = F.max(F.struct(nature_rank(F.col("nature")).alias("r"), "source_file", "line_no", "nature",
-                          "consommation")).alias("_b")
-    chosen = kept(readings).groupBy(*slot).agg(best)
-    return chosen.select(*slot, "_b.source_file", "_b.line_no", "_b.nature", "_b.consommation")
+    columns = ["source_file", "line_no", "nature", "consommation", *carry]
+    best = F.max(F.struct(nature_rank(F.col("nature")).alias("r"), *columns)).alias("_b")
+    return kept(readings).groupBy(*slot).agg(best).select(*slot, *[f"_b.{c}" for c in columns])
 
 
 def grid_completeness(readings: DataFrame) -> DataFrame:

@@ -1,80 +1,62 @@
-"""Exact quantiles with linear interpolation, computed by a distributed sort.
+"""Exact quantiles with linear interpolation, from the frequencies of distinct values.
 
 Spark's ``percentile`` aggregate keeps a map of every distinct value of a
 group in one task, which breaks when one group holds a large share of all
-rows. This operator instead range-partitions the values by (group, value),
-so a hot group is spread over many tasks, then finds the global rank of
-each value from per-task counts and picks only the rows at the ranks it
-needs. Quantile p of n sorted values lies at position (n - 1) * p, with
-linear interpolation between its neighbours (the definition used by pandas
-and by SQL ``quantile_cont``).
+rows. Here equal values are counted first, combined before the shuffle, so a
+value that fills a third of the table is one row. The distinct values are then
+dealt into ranges; the sum of the frequencies of each range tells which ones
+hold the wanted ranks, and only those are put in order. Quantile p of n sorted
+values lies at position (n - 1) * p, with linear interpolation between its
+neighbours (the definition used by pandas and by SQL ``quantile_cont``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], num_partitions: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float],
+                    freq_col: str | None = None, num_partitions: int | None = None) -> DataFrame:
     """One row per (group, quantile index): ``q_index``, ``prob`` and ``value``.
 
-    NULL values are ignored; groups without values produce no rows. Memory
-    per task does not depend on the size of a group. The result is
-    checkpointed, so the sorted copy of the data is released before returning.
+    With ``freq_col`` a row stands for so many equal values. NULL values are
+    ignored; groups without values produce no rows. Memory per task does not
+    depend on the size of a group.
     """
     groups = list(group_cols)
-    values = df.select(*groups, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    spark = values.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The row id breaks ties, so a run of equal values (one value may hold a
-    # large share of a group) is split across tasks like any other range.
-    ordered = (values.withColumn("_tie", F.monotonically_increasing_id())
-               .repartitionByRange(parts, *groups, "_v", "_tie")
-               .sortWithinPartitions(*groups, "_v", "_tie")
-               # Row ids grow with the sort order inside each task.
-               .withColumn("_id", F.monotonically_increasing_id())
-               .withColumn("_pid", F.spark_partition_id()))
-    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        per_task = ordered.groupBy("_pid", *groups).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
-        by_group = Window.partitionBy(*groups)
-        offsets = per_task.select(
-            *groups, "_pid", "_c", "_first",
-            F.coalesce(F.sum("_c").over(by_group.orderBy("_pid").rowsBetween(
-                Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-            F.sum("_c").over(by_group).alias("_n"))
-        wanted = F.array(*[F.struct(F.lit(i).alias("q_index"), F.lit(float(p)).alias("prob"))
-                           for i, p in enumerate(probs)])
-        pos = (F.col("_n") - 1).cast("double") * F.col("prob")
-        targets = (offsets.select("*", F.inline(wanted))
-                   .withColumn("_pos", pos)
-                   .withColumn("_lo", F.floor(pos).cast("long") + 1)
-                   .withColumn("_hi", F.ceil(pos).cast("long") + 1))
-        ends = F.array(F.struct(F.lit("lo").alias("_end"), F.col("_lo").alias("_rank")),
-                       F.struct(F.lit("hi").alias("_end"), F.col("_hi").alias("_rank")))
-        targets = (targets.select("*", F.inline(ends))
-                   .filter((F.col("_rank") > F.col("_off")) & (F.col("_rank") <= F.col("_off") + F.col("_c")))
-                   .select(*groups, "q_index", "prob", "_pos", "_end",
-                           (F.col("_first") + F.col("_rank") - F.col("_off") - 1).alias("_id")))
-        picked = ordered.select("_id", "_v").join(targets, "_id")
-        result = picked.groupBy(*groups, "q_index", "prob", "_pos").agg(
-            F.max(F.when(F.col("_end") == "lo", F.col("_v"))).alias("_lov"),
-            F.max(F.when(F.col("_end") == "hi", F.col("_v"))).alias("_hiv"))
-        frac = F.col("_pos") - F.floor(F.col("_pos"))
-        result = result.select(
-            *groups, "q_index", "prob",
-            F.when(F.col("_hiv") == F.col("_lov"), F.col("_lov"))
-            .otherwise(F.col("_lov") + (F.col("_hiv") - F.col("_lov")) * frac).alias("value"))
-        return result.checkpoint(eager=True)
-    finally:
-        ordered.unpersist()
+    freq = F.count(F.lit(1)) if freq_col is None else F.sum(freq_col)
+    counted = (df.filter(F.col(value_col).isNotNull()).groupBy(*groups, F.col(value_col).alias("_v"))
+               .agg(freq.alias("_f")).select(F.struct(*groups).alias("_g"), "_v", "_f"))
+    # A range's number follows from a sample of the values, so it is stored with them.
+    by_range = ["_g", "_v"] if num_partitions is None else [num_partitions, "_g", "_v"]
+    ranges = (counted.repartitionByRange(*by_range).withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
+
+    in_group = Window.partitionBy("_g")
+    sums = ranges.groupBy("_g", "_range").agg(F.sum("_f").alias("_c")).select(
+        "_g", "_range", "_c", (F.sum("_c").over(in_group.orderBy("_range")) - F.col("_c")).alias("_before"),
+        F.sum("_c").over(in_group).alias("_n"))
+    position = (F.col("_n") - 1).cast("double") * F.col("prob")
+    # Interpolation needs the values on both sides of the position, whose ranks count from 0.
+    wanted = F.inline(F.array(*[F.struct(F.lit(i).alias("q_index"), F.lit(float(p)).alias("prob"), F.lit(up).alias("_up"))
+                                for i, p in enumerate(probs) for up in (False, True)]))
+    targets = (sums.select("*", wanted).withColumn("_pos", position)
+               .withColumn("_rank", F.when(F.col("_up"), F.ceil("_pos")).otherwise(F.floor("_pos")))
+               .filter((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_c")))
+               .groupBy("_g", "_range", "_before")
+               .agg(F.collect_list(F.struct("q_index", "prob", "_pos", "_rank")).alias("_wanted")))
+
+    upto = F.col("_before") + F.sum("_f").over(Window.partitionBy("_g", "_range").orderBy("_v"))
+    placed = ranges.join(targets, ["_g", "_range"]).withColumn("_upto", upto)
+    here = F.filter("_wanted", lambda t: (t["_rank"] < F.col("_upto")) & (t["_rank"] >= F.col("_upto") - F.col("_f")))
+    low, high = F.min("_v"), F.max("_v")
+    part = F.col("_pos") - F.floor("_pos")
+    value = F.when(low == high, low).otherwise(low + (high - low) * F.first(part))
+    return (placed.select("_g", "_v", F.inline(here)).groupBy("_g", "q_index", "prob").agg(value.alias("value"))
+            .select(*[F.col(f"_g.{g}").alias(g) for g in groups], "q_index", "prob", "value"))
 
 
 def quantile_columns(quantiles: DataFrame, group_cols: Sequence[str],

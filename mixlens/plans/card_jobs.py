@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mixlens.operators import card
-from mixlens.session import job_dir
+from mixlens.operators import card, table_card
+from mixlens.session import job_dir, run_dir
 from mixlens.sources.tables import read_table
 
 # Header metadata of the card built for the stored readings table.
@@ -53,3 +56,22 @@ def data_card_export(spark: SparkSession, data_dir: str) -> DataFrame:
     text = card.read_text_file(spark, path).first()["value"]
     _, rows = card.parse_card(text)
     return spark.createDataFrame(rows, card.READBACK_SCHEMA)
+
+
+def write_card(spark: SparkSession, features: DataFrame, path: str, meta: dict) -> DataFrame:
+    """Computes a table's card, writes its YAML document to ``path`` and returns the features."""
+    features = features.checkpoint(eager=True)
+    rows = table_card.documented(features.collect())
+    # A table may have no column at all, as when no export file has a header.
+    header = card.header_from_features(rows or [{"position": 0, "count": 0, "missing_count": 0}], **meta)
+    card.write_text_file(spark, path, card.card_document({**header, "feature_count": len(rows)}, rows))
+    return features
+
+
+def dataset_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards of the update feed, the zone register and the column dictionary, one document each."""
+    out = run_dir(spark, "dataset_cards", data_dir)
+    cards = [write_card(spark, table_card.frame_card(read_table(spark, data_dir, name)), f"{out}/{name}.yaml",
+                        {**CARD_META, "name": name}).select(F.lit(name).alias("table_name"), "*")
+             for name in ("realtime_updates", "zones", "column_notes")]
+    return reduce(DataFrame.unionAll, cards)

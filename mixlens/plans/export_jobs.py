@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.functions.exprs import kept
-from mixlens.operators import energy
-from mixlens.plans.card_jobs import CARD_META, build_and_write_card
+from mixlens.operators import energy, table_card
+from mixlens.plans.card_jobs import CARD_META, build_and_write_card, write_card
 from mixlens.session import run_dir
 from mixlens.sources import exports
 from mixlens.sources.tables import read_table, stream_glob, table_path
@@ -72,3 +72,10 @@ def mix_report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     build_and_write_card(spark, readings, read_table(spark, data_dir, "column_notes"),
                          f"{out}/card.yaml", CARD_META)
     return energy.annual_energy(kept(readings))
+
+
+def profile_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles the raw export files, whatever columns their headers name, and writes their card document."""
+    features = table_card.raw_export_card(_lines(spark, data_dir), read_table(spark, data_dir, "column_notes"))
+    return write_card(spark, features, f"{run_dir(spark, 'profile_raw_exports', data_dir)}/card.yaml",
+                      {**CARD_META, "name": "export_lines"})

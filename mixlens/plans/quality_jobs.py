@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.operators import forecast, quality, timeseries
-from mixlens.session import run_dir
+from mixlens.operators import forecast, quality, reexports, timeseries
+from mixlens.session import job_dir, run_dir
+from mixlens.sources.published import publish
 from mixlens.sources.tables import read_table
 
-FILES_PER_YEAR = 64  # the most files one year is spread over
-
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mix_readings")
@@ -78,20 +77,22 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_readings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes kept readings partitioned by year into a new folder and counts its rows per year.
+    """Publishes the kept readings as a table partitioned by year and counts its rows per year.
 
-    Rows are dealt by year and a spread key, so that each year gets a few
-    files, not one from every task, and no year fills a single task.
+    Spark sizes the files: small parts of a year are joined and large ones
+    split, whatever a year's share of the rows.
     """
-    out = f"{run_dir(spark, 'write_readings_by_year', data_dir)}/readings"
-    (quality.readings_by_year(_readings(spark, data_dir))
-     .repartition("year", F.pmod(F.xxhash64("source_file"), F.lit(FILES_PER_YEAR)))
-     .write.partitionBy("year").parquet(out))
-    stored = spark.read.parquet(out)
-    return stored.groupBy("year").agg(F.count(F.lit(1)).alias("n_rows")).select(
+    rows = quality.readings_by_year(_readings(spark, data_dir)).hint("rebalance", "year")
+    table = publish(spark, f"{job_dir(spark, 'write_readings_by_year', data_dir)}/readings",
+                    lambda path: rows.write.partitionBy("year").parquet(path))
+    return spark.read.parquet(table).groupBy("year").agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.col("year").cast("int").alias("year"), "n_rows")
 
 
+def reexport_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reexports.reexport_changes(_readings(spark, data_dir))
+
+
 def peak_demand_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.peak_demand_top(_readings(spark, data_dir))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.sources.tables import read_table, stream_glob, table_path
-from mixlens.streaming import realtime
+from mixlens.streaming import energy_totals, realtime
 from mixlens.streaming.progress import resumable_dir
 
 
@@ -59,3 +59,7 @@ def publication_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_stream_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return realtime.zone_activity(_updates(spark, "zone_stream_activity", data_dir),
                                   read_table(spark, data_dir, "zones"))
+
+
+def live_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy_totals.live_energy_mix(spark, _source(data_dir), _work(spark, "live_energy_mix", data_dir))

@@ -3,9 +3,9 @@
 import pytest
 from support import assert_same, duck
 
-from mixlens.operators import card, energy, forecast, profiling, quality, timeseries
+from mixlens.operators import card, energy, forecast, profiling, quality, reexports, timeseries
 from mixlens.plans import card_jobs, energy_jobs, profile_jobs, quality_jobs, stream_jobs
-from mixlens.streaming import realtime
+from mixlens.streaming import energy_totals, realtime
 
 CASES = [
     (energy_jobs.annual_energy, energy.ANNUAL_ENERGY_SQL),
@@ -50,6 +50,8 @@ CASES = [
     (quality_jobs.zone_coverage, quality.ZONE_COVERAGE_SQL),
     (quality_jobs.stream_export_agreement, quality.STREAM_EXPORT_AGREEMENT_SQL),
     (quality_jobs.preview_rows, quality.PREVIEW_ROWS_SQL),
+    (quality_jobs.reexport_changes, reexports.REEXPORT_CHANGES_SQL),
+    (stream_jobs.live_energy_mix, energy_totals.LIVE_ENERGY_MIX_SQL),
     (quality_jobs.write_readings_by_year, quality.WRITE_READINGS_BY_YEAR_SQL),
     (quality_jobs.peak_demand_top, timeseries.PEAK_DEMAND_TOP_SQL),
     (quality_jobs.load_duration_curve, timeseries.LOAD_DURATION_CURVE_SQL),

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from support import assert_same, duck
 
-from mixlens.streaming import realtime
+from mixlens.streaming import energy_totals, realtime
 from mixlens.streaming.sinks import BatchLogSink
 
 
@@ -42,6 +42,7 @@ JOBS = [
     (realtime.hourly_consumption, realtime.STREAMING_HOURLY_CONSUMPTION_SQL),
     (realtime.late_updates, realtime.STREAMING_LATE_UPDATES_SQL),
     (realtime.deduplicated, realtime.STREAMING_DEDUP_SQL),
+    (energy_totals.live_energy_mix, energy_totals.LIVE_ENERGY_MIX_SQL),
 ]
 
 

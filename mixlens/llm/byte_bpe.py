@@ -20,7 +20,6 @@ import codecs
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from mixlens.llm.work import text_slices
+from mixlens.llm.work import kept_in_worker, text_slices
 from mixlens.sources.tables import read_table
 
 # How texts are split before encoding; the pattern belongs to the vocabulary files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Beyond these sizes the tables are emptied and grow anew; results stay the same.
-MAX_MOVES = 600_000
-MAX_KNOWN = 200_000
+MAX_MOVES = 400_000
+MAX_KNOWN = 100_000
 MOVE_SLOTS = 1 << 20
 SHORT = 64               # longer pieces are encoded one by one
 RUN_CHARS = 1 << 20
@@ -242,7 +241,7 @@ def _runs(texts: list[str]) -> Iterator[list[str]]:
         yield run
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _bpe(tokens: tuple[bytes, ...], ranks: tuple[int, ...]) -> ByteBpe:
     return ByteBpe(dict(zip(tokens, ranks)))
 

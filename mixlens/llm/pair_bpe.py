@@ -18,7 +18,6 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from mixlens.llm.work import text_slices
+from mixlens.llm.work import kept_in_worker, text_slices
 from mixlens.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -186,7 +185,7 @@ class PairIndexBpe:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _coder(vocabulary: Vocabulary) -> PairIndexBpe:
     return PairIndexBpe(vocabulary)
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.llm.labelled import fit_evidence, labelled_sample, logistic
+from mixlens.llm.work import kept_in_worker, release_memory
 from mixlens.sources.tables import read_table
 
 MAX_TERMS = 1_000      # the lexicon keeps the most telling terms, so it is bounded
@@ -127,7 +128,7 @@ class LexiconAutomaton:
         return words[order], terms[order], edits[order]
 
 
-@lru_cache(maxsize=4)
+@kept_in_worker
 def _automaton(terms: tuple[str, ...]) -> LexiconAutomaton:
     return LexiconAutomaton(terms)
 
@@ -228,9 +229,11 @@ def toxicity_score(model: ToxicityModel):
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = (texts.slice(k, SCORED_ROWS) for k in range(0, len(texts), SCORED_ROWS))
-        return pa.array(np.concatenate([np.zeros(0), *(
+        scores = np.concatenate([np.zeros(0), *(
             logistic(lexicon_features([t or "" for t in part.to_pylist()], model.terms, model.weights), model.beta)
-            for part in parts)]))
+            for part in parts)])
+        release_memory()
+        return pa.array(scores)
 
     return score.asNondeterministic()  # keeps the optimiser from evaluating it more than once a row
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -43,6 +45,35 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system; otherwise idle Python workers would keep it beside the next stage."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):   # with the GNU C library
+        trim(0)
+
+
+_tables: list = []   # of each operator that keeps some in its workers
+
+
+def kept_in_worker[**P, T](build: Callable[P, T]) -> Callable[P, T]:
+    """Remembers the last result, so that tasks of one operator that run in the same Python worker share it.
+
+    Spark uses workers again for other operators. The first such call drops
+    what the operators before it left, so a worker holds one's tables at most.
+    """
+    cached = lru_cache(maxsize=1)(build)
+    _tables.append(cached)
+
+    @wraps(build)
+    def get(*args: P.args, **kwargs: P.kwargs) -> T:
+        for other in _tables:
+            if other is not cached and other.cache_info().currsize:
+                other.cache_clear()
+        return cached(*args, **kwargs)
+
+    return get
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut record batches into row runs of about ``limit`` text bytes.
@@ -64,3 +95,5 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = min(max(stop, row + 1), len(texts))
             yield batch.slice(row, stop - row), raw[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row]
             row = stop
+        del texts, offsets, data, ends, raw
+        release_memory()

@@ -3,6 +3,8 @@
 The stream jobs watch the stored update table as their landing path and keep
 their checkpoint and output under the job's shared working folder, so a
 rerun resumes from saved progress; if the table was replaced, it starts over.
+The reports at the end all read the table that ``streaming_dedup`` keeps, after
+bringing it up to date; like any stream job, it runs once at a time.
 """
 
 from __future__ import annotations
@@ -43,22 +45,16 @@ def streaming_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return realtime.deduplicated(spark, _source(data_dir), _work(spark, "streaming_dedup", data_dir))
 
 
-def _updates(spark: SparkSession, job: str, data_dir: str) -> DataFrame:
-    """Each update streamed so far, once."""
-    return realtime.deduplicated(spark, _source(data_dir), _work(spark, job, data_dir))
-
-
 def realtime_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.revision_stats(_updates(spark, "realtime_revision_stats", data_dir))
+    return realtime.revision_stats(streaming_dedup(spark, data_dir))
 
 
 def publication_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.publication_latency(_updates(spark, "publication_latency", data_dir))
+    return realtime.publication_latency(streaming_dedup(spark, data_dir))
 
 
 def zone_stream_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realtime.zone_activity(_updates(spark, "zone_stream_activity", data_dir),
-                                  read_table(spark, data_dir, "zones"))
+    return realtime.zone_activity(streaming_dedup(spark, data_dir), read_table(spark, data_dir, "zones"))
 
 
 def live_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:

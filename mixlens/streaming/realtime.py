@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from mixlens.functions.catalog import STREAM_MEASURES
 from mixlens.functions.exprs import nature_rank
 from mixlens.operators.quantiles import exact_quantiles, quantile_columns
+from mixlens.sources.published import publish
 from mixlens.streaming.sinks import BatchLogSink, resolved_table, write_batch
 
 UPDATE_SCHEMA = ("update_id bigint, zone_id bigint, reading_date date, slot_start string, nature string, "
@@ -83,14 +84,14 @@ def latest_values(spark: SparkSession, source: str, work: str, files_per_batch:
 def merge_readings(spark: SparkSession, source: str, work: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Wide table keyed by (zone, date, slot), one column per measure.
 
-    Each batch upserts the current values it changed; the table sets the
-    current values of a slot side by side when it is read, so a revised
-    measure never rewrites the others.
+    Each batch upserts the current values it changed. A run ends by storing
+    the wide table as a new version, which replaces the one before it.
     """
     values = [F.max(F.when(F.col("measure") == label, F.col("value_mw"))).alias(col)
               for label, col in STREAM_MEASURES]
-    return latest_values(spark, source, work, files_per_batch).groupBy(*SLOT).agg(
+    wide = latest_values(spark, source, work, files_per_batch).groupBy(*SLOT).agg(
         *values, F.max("published_at").alias("last_published_at"))
+    return spark.read.schema(wide.schema).parquet(publish(spark, f"{work}/wide", wide.write.parquet))
 
 
 def hourly_consumption(spark: SparkSession, source: str, work: str, allowed_lateness_hours: int = 2,

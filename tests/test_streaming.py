@@ -148,10 +148,41 @@ def test_changed_source_files_begin_a_new_run(spark, tmp_path):
     first = resumable_dir(spark, "progress_test", str(source))
     (source / "b").write_text("two")
     assert resumable_dir(spark, "progress_test", str(source)) == first
-    (source / "a").write_text("other")
+    (source / "a").unlink()
+    assert resumable_dir(spark, "progress_test", str(source)) == first
+    (source / "b").unlink()
+    (source / "c").write_text("three")
+    assert resumable_dir(spark, "progress_test", str(source)) == first
+    (source / "c").write_text("other")
     assert resumable_dir(spark, "progress_test", str(source)) != first
 
 
+def test_cleaned_landing_folder_keeps_what_was_loaded(spark, sf0001, tmp_path):
+    from mixlens.plans import stream_jobs
+
+    updates = spark.read.parquet(f"{sf0001}/realtime_updates.parquet")
+    landing = tmp_path / "realtime_updates.parquet"
+    for part in range(3):
+        before = set(landing.glob("part-*"))
+        updates.filter(f"update_id % 3 = {part}").coalesce(1).write.mode("append").parquet(str(landing))
+        n = stream_jobs.streaming_dedup(spark, str(tmp_path)).count()
+        assert n == updates.filter(f"update_id % 3 <= {part}").select("update_id").distinct().count()
+        for path in before:  # all but the newest file
+            path.unlink()
+
+
+def test_wide_table_is_stored_and_replaced(spark, sf0001, tmp_path):
+    from mixlens.sources.published import current_version
+
+    updates = spark.read.parquet(f"{sf0001}/realtime_updates.parquet")
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    for part in range(2):
+        updates.filter(f"update_id % 2 = {part}").coalesce(1).write.mode("append").parquet(landing)
+        got = realtime.merge_readings(spark, landing, work)
+        stored = spark.read.parquet(current_version(spark, f"{work}/wide"))
+        assert got.count() == stored.count() == updates.filter(f"update_id % 2 <= {part}").select(*realtime.SLOT).distinct().count()
+
+
 def test_last_publication_covers_measures_without_a_column(spark, tmp_path):
     """Made-up updates: the latest winner is of a measure that the wide table has no column for."""
     rows = [(1, 5, "2020-01-01", "00:00", "Gaz", 7.0, "2020-01-01 01:00:00"),

@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 24_000
 
 
+def smallest_draws(rows: DataFrame, draw: str, n: int) -> DataFrame:
+    """The rows among which the ``n`` of smallest ``draw``, a 64-bit hash, are found.
+
+    A threshold lets about twice as many pass, so that an order and a limit
+    after it gather few rows from each partition, however many there are.
+    """
+    share = 2 * n / max(rows.count(), 1)
+    return rows if share >= 1 else rows.filter(F.col(draw) < int((share - 0.5) * (1 << 64)))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column,
                     rows: int = SAMPLE_ROWS) -> DataFrame:
     """(text, label, part) of at most ``rows`` labelled training documents.
@@ -19,9 +29,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Co
     calibrated on texts its vocabulary was not drawn from. Rows with a null
     label are unlabelled.
     """
-    chosen = (labels.filter(training & F.col(label).isNotNull())
-              .select("doc_id", F.col(label).cast("int").alias("label"),
-                      F.xxhash64("doc_id").alias("draw"))
+    usable = (labels.filter(training & F.col(label).isNotNull())
+              .select("doc_id", F.col(label).cast("int").alias("label"), F.xxhash64("doc_id").alias("draw")))
+    chosen = (smallest_draws(usable, "draw", rows)
               .orderBy("draw", "doc_id", "label").limit(rows)
               .withColumn("part", F.pmod(F.xxhash64("draw"), F.lit(3)).cast("int")).drop("draw"))
     # At most `rows` rows of three numbers, so broadcasting them is safe at any size.

@@ -107,8 +107,9 @@ def with_repetitions(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: float = MAX_EPOCHS,
                   seed: int = SEED) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, all columns, each as often as the mix takes it."""
-    return (with_repetitions(docs, weights, max_epochs, seed)
-            .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("__times")))).select(*docs.columns))
+    mixed = with_repetitions(docs, weights, max_epochs, seed).withColumn(
+        "__copy", F.explode(F.array_repeat(F.lit(0), F.col("__times"))))
+    return mixed.drop(*(name for name in mixed.columns if name not in docs.columns))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

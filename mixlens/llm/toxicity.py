@@ -25,8 +25,6 @@ from mixlens.llm.labelled import fit_evidence, labelled_sample, logistic
 from mixlens.llm.work import kept_in_worker, release_memory
 from mixlens.sources.tables import read_table
 
-MAX_TERMS = 1_000      # the lexicon keeps the most telling terms, so it is bounded
-MIN_LETTERS = 4        # shorter words are no terms
 FUZZY_LETTERS = 5      # from this length on, one edit is allowed
 WINDOW_WORDS = 50      # context window of the densest passage
 QUOTE_REACH = 60       # a term is quoted if marks lie this near on both sides, in characters
@@ -190,18 +188,19 @@ def learn_lexicon(sample: DataFrame) -> tuple[tuple[str, ...], tuple[float, ...]
 
     A word's share of toxic and of other texts is compared; it becomes a term
     if its odds are at least eight times higher in toxic texts, by over 3.2
-    standard errors.
+    standard errors. Every such word is one; the bounded sample bounds their
+    number.
     """
     totals = sample.agg(F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
     toxic, clean = float(totals["toxic"]), float(totals["all"] - totals["toxic"])
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
     a, b = F.col("in_toxic") + 0.5, F.col("in_clean") + 0.5
     odds = F.log(a / (toxic + 1 - a)) - F.log(b / (clean + 1 - b))
-    rows = (sample.select(F.explode(words).alias("word"), "label").filter(F.length("word") >= MIN_LETTERS)
+    rows = (sample.select(F.explode(words).alias("word"), "label")
             .groupBy("word").agg(F.sum("label").alias("in_toxic"), F.sum(1 - F.col("label")).alias("in_clean"))
             .select("word", odds.alias("odds"), (odds / F.sqrt(1 / a + 1 / b)).alias("strength"))
             .filter((F.col("strength") > 3.2) & (F.col("odds") >= float(np.log(8))))
-            .orderBy(F.desc("strength"), "word").limit(MAX_TERMS).collect())
+            .orderBy(F.desc("strength"), "word").collect())
     return tuple(r.word for r in rows), tuple(float(r.odds) for r in rows)
 
 

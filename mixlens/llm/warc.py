@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixlens.llm.labelled import smallest_draws
 from mixlens.llm.work import fresh_dir, saved
 from mixlens.sources.tables import read_table
 
@@ -122,10 +123,11 @@ def read_archive(content: bytes) -> Iterator[tuple]:
             raise ArchiveError(f"no zstandard frame at byte {at}")
 
 
-def train_dictionary(payloads: DataFrame) -> bytes:
-    """A dictionary from the beginnings of a bounded sample of the column ``payload``."""
-    rows = (payloads.select(F.substring("payload", 1, SAMPLE_BYTES).alias("piece"))
-            .orderBy(F.xxhash64("piece"), "piece").limit(SAMPLE_PAGES).collect())
+def train_dictionary(pages: DataFrame) -> bytes:
+    """A dictionary from the beginnings of a bounded sample of pages (page_id, html), drawn by their ids."""
+    drawn = smallest_draws(pages.select(F.xxhash64("page_id").alias("draw"), "html"), "draw", SAMPLE_PAGES)
+    rows = (drawn.select("draw", F.substring(F.coalesce("html", F.lit("")).cast("binary"), 1, SAMPLE_BYTES).alias("piece"))
+            .orderBy("draw", "piece").limit(SAMPLE_PAGES).collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(r.piece) for r in rows]).as_bytes()
     except zstandard.ZstdError:  # too few or too short samples
@@ -197,9 +199,10 @@ def with_revisits(pages: DataFrame) -> DataFrame:
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read the archives back and report each record."""
-    records = with_revisits(read_table(spark, data_dir, "pages"))
+    pages = read_table(spark, data_dir, "pages")
+    records = with_revisits(pages)
     path = fresh_dir(records, "archives")
-    write_archives(records, path, train_dictionary(records), "2024-01-01T00:00:00Z")
+    write_archives(records, path, train_dictionary(pages), "2024-01-01T00:00:00Z")
     page_id = lambda c: F.col(c).substr(len(RECORD_ID) + 1, 30).try_cast("long")
     return read_archives(spark, path, payloads=False).select(
         page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",

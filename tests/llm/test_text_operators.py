@@ -85,6 +85,7 @@ def test_mix_reaches_its_targets(spark):
 
 
 def test_mixed_documents_keep_their_columns(docs, no_docs):
+    docs = docs.withColumn("a.b", F.lit(1)).withColumn("size", F.lit("x"))
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() > 0
     assert mixing.mix_documents(no_docs).count() == 0
@@ -156,8 +157,9 @@ def test_archives_round_trip(spark, tmp_path):
     large = "<p>é</p>" * 200
     rows = [(1, "http://a/ b", large), (2, None, large), (3, "http://c", "short"), (4, "http://d", "short"),
             (5, "http://e", None), (6, "http://f", large + "\r\n\r\n"), (7, "http://g", "P*M\x18\0\0\0\0" * 200)]
-    records = warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string"))
-    warc.write_archives(records, str(tmp_path / "out"), warc.train_dictionary(records), "2024-01-01T00:00:00Z")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    records = warc.with_revisits(pages)
+    warc.write_archives(records, str(tmp_path / "out"), warc.train_dictionary(pages), "2024-01-01T00:00:00Z")
     found = {r.record_id: r for r in warc.read_archives(spark, str(tmp_path / "out")).collect()}
     for page, _, html in rows:
         r, payload = found[f"urn:page:{page}"], (html or "").encode()
@@ -318,6 +320,13 @@ def test_labelled_sample_is_bounded(spark):
     assert len(rows) == 10 and {r.text for r in rows} == {""} and {r.label for r in rows} == {1}
 
 
+def test_smallest_draws_pass_the_threshold(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("draw"))
+    passed = labelled.smallest_draws(rows, "draw", 500)
+    smallest = lambda df: [r.draw for r in df.orderBy("draw").limit(500).collect()]
+    assert smallest(passed) == smallest(rows) and passed.count() < 1_200
+
+
 def test_pipeline_keeps_one_clean_document_of_each_kind(spark, tmp_path):
     import tiktoken
     rng = random.Random(12)

@@ -39,7 +39,7 @@ MAX_MOVES = 400_000
 MAX_KNOWN = 100_000
 MOVE_SLOTS = 1 << 20
 SHORT = 64               # longer pieces are encoded one by one
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 18
 DECODE_BLOCK = 1 << 16
 
 
@@ -48,7 +48,8 @@ class BpeTransducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.growing = {token[:k] for token in ranks for k in range(1, len(token))}
+        # The beginnings of tokens, each by itself, so that all states share one object of each.
+        self.growing = {text: text for text in {token[:k] for token in ranks for k in range(1, len(token))}}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.token_sizes = np.zeros(max(self.tokens) + 1, np.int64)
@@ -61,6 +62,7 @@ class BpeTransducer:
         # A state is the boundaries from which a token may still grow, the farthest first and the
         # present one last: for each, the bytes read since and the token that ends there.
         self.states: dict[tuple[tuple[bytes, int | None], ...], int] = {}
+        self.parts: dict[tuple[bytes, int | None], tuple[bytes, int | None]] = {}  # shared by the states
         self.boundaries: list[tuple[tuple[bytes, int | None], ...]] = []
         # By 256 * state + byte: the next state, the last token of the text so far, and whether
         # the text is settled up to here.
@@ -123,8 +125,9 @@ class BpeTransducer:
                     self.fits[pair] = self._fits(*pair)
                 if self.fits[pair]:
                     token = rank
-            if text in self.growing:
-                growing.append((text, before))
+            if (shared := self.growing.get(text)) is not None:
+                part = (shared, before)
+                growing.append(self.parts.setdefault(part, part))
         found = self.moves[256 * state + byte] = self._state((*growing, (b"", token))), token, not growing
         return found
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixlens.functions.exprs import HALF_HOUR_TEXT, kept
+from mixlens.functions.exprs import HALF_HOUR_TEXT, kept, no_nan
 from mixlens.operators.energy import with_calendar
 from mixlens.operators.quantiles import approx_grid, exact_quantiles, nearest_rank_value
 
 DECILES = [i / 10 for i in range(11)]
+MONTHS_FOR_SEASON = 4
+DAYS_FOR_TREND = 730
 
 
 def _kept_with_year(readings: DataFrame) -> DataFrame:
@@ -73,20 +77,55 @@ def ramp_rates(readings: DataFrame) -> DataFrame:
         F.max("ramp").alias("max_ramp_mw"))
 
 
+def daily_means(readings: DataFrame) -> DataFrame:
+    """Mean consumption per zone and date, of the kept readings with a valid date."""
+    return with_calendar(kept(readings)).filter(F.col("date").isNotNull()).groupBy("zone_id", "date").agg(
+        F.avg("consommation").alias("daily_mean"))
+
+
 def rolling_weekly_mean(readings: DataFrame, days: int = 7) -> DataFrame:
     """Trailing mean of daily mean consumption over the zone's dates within the last week.
 
     The window is partitioned by zone over one row per day, so even the
     largest zone contributes only one row per calendar day.
     """
-    daily = with_calendar(kept(readings)).filter(F.col("date").isNotNull()).groupBy("zone_id", "date").agg(
-        F.avg("consommation").alias("daily_mean"))
+    daily = daily_means(readings)
     order = Window.partitionBy("zone_id").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
     return daily.select("zone_id", "date", "daily_mean",
                         F.avg("daily_mean").over(order).alias("rolling_mean"),
                         F.count("daily_mean").over(order).cast("int").alias("n_days"))
 
 
+def _with_trend(days: pd.DataFrame) -> pd.DataFrame:
+    """One zone's daily means, split into trend, season and residual where its dates can tell them apart."""
+    t = days["day"].to_numpy(np.float64)
+    parts = np.full((3, len(t)), np.nan)
+    if days["month"].nunique() >= MONTHS_FOR_SEASON and t.max() - t.min() >= DAYS_FOR_TREND:
+        year = 2 * np.pi * t / 365.25
+        years_from_middle = (t - t.mean()) / 365.25   # keeps the equations well-conditioned
+        terms = np.column_stack([np.ones(len(t)), years_from_middle, np.cos(year), np.sin(year)])
+        mean = days["daily_mean"].to_numpy(np.float64)
+        factors = np.linalg.lstsq(terms, mean, rcond=None)[0]
+        trend, season = terms[:, :2] @ factors[:2], terms[:, 2:] @ factors[2:]
+        parts = np.round([trend, season, mean - trend - season], 3)
+    return days[["zone_id", "date", "daily_mean"]].assign(trend=parts[0], season=parts[1], residual=parts[2])
+
+
+def consumption_trends(readings: DataFrame) -> DataFrame:
+    """Daily mean consumption per zone as a straight trend, a yearly wave and what is left.
+
+    Both are fitted together by least squares, so missing days do not bend
+    them. They are NULL for a zone with dates in fewer than four calendar
+    months or over less than two years. Readings shrink to a row per date
+    first, so the fit of the largest zone takes as many rows as its calendar has days.
+    """
+    days = daily_means(readings).select("zone_id", "date", "daily_mean", F.month("date").alias("month"),
+                                        F.date_diff("date", F.lit("2012-01-01").cast("date")).alias("day"))
+    fitted = days.groupBy("zone_id").applyInPandas(
+        _with_trend, "zone_id bigint, date date, daily_mean double, trend double, season double, residual double")
+    return fitted.select("zone_id", "date", "daily_mean", *[no_nan(F.col(c)).alias(c) for c in ("trend", "season", "residual")])
+
+
 PEAK_DEMAND_TOP_SQL = """
 WITH slots AS (
   SELECT zone_id, CAST(year(try_cast(date_text AS DATE)) AS INTEGER) AS year, date_text, heures,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.operators import forecast, quality, reexports, timeseries
+from mixlens.operators import correlation, current_series, forecast, quality, reexports, timeseries
 from mixlens.session import job_dir, run_dir
 from mixlens.sources.published import publish
 from mixlens.sources.tables import read_table
@@ -119,3 +119,22 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_bias_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_bias_by_hour(_readings(spark, data_dir))
+
+
+def consumption_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.consumption_trends(_readings(spark, data_dir))
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlation.measure_correlations(_readings(spark, data_dir))
+
+
+def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_series.missing_periods(_readings(spark, data_dir), read_table(spark, data_dir, "realtime_updates"))
+
+
+def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes exports and live feed merged into one series and returns the stored table."""
+    rows = current_series.current_readings(_readings(spark, data_dir), read_table(spark, data_dir, "realtime_updates"))
+    table = publish(spark, f"{job_dir(spark, 'current_readings', data_dir)}/readings", rows.write.parquet)
+    return spark.read.schema(rows.schema).parquet(table)

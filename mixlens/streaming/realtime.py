@@ -64,6 +64,12 @@ def slot_start_time(date: Column, slot: Column) -> Column:
     return date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours, mins, F.lit(0))
 
 
+def current_values(updates: DataFrame) -> DataFrame:
+    """The winning update per zone, date, slot and measure, of a table of updates or of a stream so far."""
+    return updates.groupBy(*KEY).agg(F.max(_winner(["nature", "value_mw"])).alias("w")).select(
+        *KEY, "w.nature", "w.value_mw", "w.published_at", "w.update_id")
+
+
 # ---- stream jobs -----------------------------------------------------------------
 
 
@@ -72,9 +78,7 @@ def latest_values(spark: SparkSession, source: str, work: str, files_per_batch:
 
     State holds one winner per key; each batch emits the keys it changed.
     """
-    stream = update_stream(spark, source, files_per_batch)
-    winners = stream.groupBy(*KEY).agg(F.max(_winner(["nature", "value_mw"])).alias("w")).select(
-        *KEY, "w.nature", "w.value_mw", "w.published_at", "w.update_id")
+    winners = current_values(update_stream(spark, source, files_per_batch))
     run_to_end(winners, f"{work}/checkpoint", BatchLogSink(f"{work}/table"))
     schema = ("zone_id bigint, reading_date date, slot_start string, measure string, nature string, "
               "value_mw double, published_at timestamp_ntz, update_id bigint")

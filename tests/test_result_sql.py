@@ -3,7 +3,7 @@
 import pytest
 from support import assert_same, duck
 
-from mixlens.operators import card, energy, forecast, profiling, quality, reexports, timeseries
+from mixlens.operators import card, correlation, current_series, energy, forecast, profiling, quality, reexports, timeseries
 from mixlens.plans import card_jobs, energy_jobs, profile_jobs, quality_jobs, stream_jobs
 from mixlens.streaming import energy_totals, realtime
 
@@ -59,6 +59,9 @@ CASES = [
     (quality_jobs.rolling_weekly_mean, timeseries.ROLLING_WEEKLY_MEAN_SQL),
     (quality_jobs.forecast_error_metrics, forecast.FORECAST_ERROR_METRICS_SQL),
     (quality_jobs.forecast_bias_by_hour, forecast.FORECAST_BIAS_BY_HOUR_SQL),
+    (quality_jobs.measure_correlations, correlation.MEASURE_CORRELATIONS_SQL),
+    (quality_jobs.missing_periods, current_series.MISSING_PERIODS_SQL),
+    (quality_jobs.current_readings, current_series.CURRENT_READINGS_SQL),
     (stream_jobs.realtime_latest_values, realtime.REALTIME_LATEST_VALUES_SQL),
     (stream_jobs.realtime_merge_readings, realtime.REALTIME_MERGE_READINGS_SQL),
     (stream_jobs.streaming_hourly_consumption, realtime.STREAMING_HOURLY_CONSUMPTION_SQL),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.functions.exprs import kept, no_nan, trimmed
@@ -81,16 +81,36 @@ def model_features(readings: DataFrame, zones: DataFrame) -> DataFrame:
     rows = with_calendar(kept(readings)).filter(F.col("date").isNotNull())
     z = zones.select("zone_id", "kind", "border_zone")
     rows = rows.join(z, "zone_id", "left")
-    return rows.select(
-        "source_file", "line_no", "zone_id", "date", "consommation",
+    return rows.select("source_file", "line_no", *_feature_columns(trimmed(F.col("perimetre"))))
+
+
+def slot_features(slots: DataFrame, zones: DataFrame) -> DataFrame:
+    """The same features for slots that no export describes: the region comes from the zone register.
+
+    ``slots`` has zone_id, date_text, heures and consommation, which may be
+    unknown; its other columns are kept.
+    """
+    own = [c for c in slots.columns if c not in ("zone_id", "consommation")]
+    rows = with_calendar(slots).join(zones.select("zone_id", "kind", "region"), "zone_id", "left")
+    return rows.select(*own, *_feature_columns(F.coalesce("region", F.lit("unknown"))))
+
+
+def training_rows(features: DataFrame) -> DataFrame:
+    """The rows with a consumption value up to the end of the training years."""
+    return kept(features).filter(F.col("date") <= F.lit(TRAIN_END).cast("date"))
+
+
+def _feature_columns(region: Column) -> list[Column]:
+    return [
+        F.col("zone_id"), F.col("date"), F.col("consommation"),
         F.col("zone_id").cast("string").alias("zone_key"),
         F.col("heures").alias("slot_key"),
         F.col("month").cast("string").alias("month_key"),
         F.dayofweek("date").cast("string").alias("dow_key"),
         F.coalesce(F.col("kind"), F.lit("unknown")).alias("kind_key"),
-        trimmed(F.col("perimetre")).alias("region_key"),
+        region.alias("region_key"),
         (F.col("year") - F.lit(2012)).cast("double").alias("trend"),
-        F.asinh("consommation").alias("label"))
+        F.asinh("consommation").alias("label")]
 
 
 def consumption_pipeline():
@@ -140,6 +160,17 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
         F.struct(F.lit(k).alias("metric"), v.cast("double").alias("value")) for k, v in items])))
 
 
+def errors_by_zone(scored: DataFrame) -> DataFrame:
+    """Per zone its training and test rows, and MAE, RMSE and R² over the test rows; ``scored`` has all rows."""
+    tested = F.col("date") > F.lit(TRAIN_END).cast("date")
+    actual = F.when(tested, F.col("consommation"))
+    error = F.col("prediction") - actual
+    spread = F.when(F.min(actual) < F.max(actual), F.var_pop(actual) * F.count(actual))
+    return scored.groupBy("zone_id").agg(
+        F.count_if(~tested).alias("n_train"), F.count_if(tested).alias("n_test"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), (1 - F.sum(error * error) / spread).alias("r2"))
+
+
 def zone_mean_baseline(readings: DataFrame) -> DataFrame:
     """Metrics of predicting each zone's training mean (overall mean for unseen zones)."""
     rows = with_calendar(kept(readings)).filter(F.col("date").isNotNull())

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.sources.tables import read_table, stream_glob, table_path
-from mixlens.streaming import energy_totals, realtime
+from mixlens.streaming import energy_totals, forecast_check, realtime
 from mixlens.streaming.progress import resumable_dir
 
 
@@ -59,3 +59,9 @@ def zone_stream_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy_totals.live_energy_mix(spark, _source(data_dir), _work(spark, "live_energy_mix", data_dir))
+
+
+def live_forecast_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_check.live_forecast_check(
+        spark, _source(data_dir), _work(spark, "live_forecast_check", data_dir), read_table(spark, data_dir, "mix_readings"),
+        read_table(spark, data_dir, "zones"))

@@ -198,3 +198,14 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     same = Window.partitionBy("n_lines", "h0", "h1", "h2", "h3")
     return prints.select("file_name", F.min("file_name").over(same).alias("group_first"),
                          F.count(F.lit(1)).over(same).alias("group_size")).filter(F.col("group_size") > 1)
+
+
+def zones_of_files(lines: DataFrame, zones: DataFrame) -> DataFrame:
+    """file_name and zone_id of each export file; the id is NULL if no zone has the code in the file's name.
+
+    The code stands between the first two underscores. The least id counts if zones share a code.
+    """
+    parts = F.split("file_name", "_")
+    codes = zones.groupBy("zone_code").agg(F.min("zone_id").alias("zone_id"))
+    files = lines.select("file_name").distinct().withColumn("zone_code", F.when(F.size(parts) > 2, parts[1]))
+    return files.join(codes, "zone_code", "left").select("file_name", "zone_id")

@@ -46,7 +46,7 @@ def test_command_line_knows_every_job():
     from mixlens.__main__ import jobs
 
     names = jobs()
-    assert len(names) == 78
+    assert len(names) == 84
     assert {"annual_energy", "data_card", "load_exports", "realtime_latest_values", "zone_clustering"} <= set(names)
 
 

@@ -114,6 +114,16 @@ def test_gaps_are_filled_within_the_zone(spark, tmp_path):
     assert (other.gaz, other.eolien) == (8.0, 0.1)
 
 
+def test_gap_filling_passes_over_a_zone_once_each_way(spark, capsys):
+    rows = spark.createDataFrame([(1, f"2024-01-{d:02d}", "00:00", float(d) if d in (3, 6) else None) for d in range(1, 9)],
+                                 "zone_id long, date_text string, heures string, gaz double")
+    filled = transformed.fill_gaps(rows, ["gaz"])
+    assert [(r.gaz, r.n_filled) for r in filled.orderBy("date_text").collect()] == [
+        (3.0, 1), (3.0, 1), (3.0, 0), (3.0, 1), (3.0, 1), (6.0, 0), (6.0, 1), (6.0, 1)]
+    filled.explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out  # Spark works such a frame out anew for each row
+
+
 def test_reexport_changes_by_hand(spark):
     slot = lambda f, n, t, m: (f, n, 1, "2024-01-01", t, LAST, m)
     rows = reexports.reexport_changes(readings(spark, [

@@ -29,7 +29,9 @@ def current_readings(readings: DataFrame, updates: DataFrame) -> DataFrame:
         "zone_id", F.col("reading_date").cast("string").alias("date_text"), F.col("slot_start").alias("heures"), "nature",
         F.lit("feed").alias("origin"), column_of[F.col("measure")].alias("measure"), "value_mw")
     best = F.max(F.struct(nature_rank(F.col("nature")), F.col("origin") == "export", "value_mw", "nature", "origin"))
-    return (exported.unionByName(fed).filter(present(F.col("value_mw"))).groupBy(*slot, "measure").agg(best.alias("best"))
+    # Each side has a measure of a slot once, so combining rows before they are dealt would only cost a sort of them all.
+    known = exported.unionByName(fed).filter(present(F.col("value_mw"))).repartition(*slot, "measure")
+    return (known.groupBy(*slot, "measure").agg(best.alias("best"))
             .select(*slot, "measure", "best.value_mw", "best.nature", "best.origin"))
 
 

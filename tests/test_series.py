@@ -65,6 +65,19 @@ def test_the_most_final_value_of_both_sides_counts(spark):
         assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
 
 
+def test_both_sides_are_dealt_before_they_are_combined(spark, capsys):
+    readings = spark.createDataFrame([], "source_file string, line_no long, zone_id long, date_text string, heures string, "
+                                     "nature string, " + ", ".join(f"{c} double" for c in DOUBLE_COLUMNS))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        current_readings(readings, updates_of(spark, [(1, "2024-01-01", "00:00", LIVE, "Gaz", 1.0)])).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    above = capsys.readouterr().out.split("Union")[0]
+    # All measures of all slots would be sorted in the tasks that make them, though no two of a side can be combined.
+    assert above.rindex("Exchange") > above.rindex("SortAggregate")
+
+
 def test_trend_and_season_are_told_apart_in_spite_of_gaps(spark):
     first = dt.date(2015, 3, 1)
     rows = []

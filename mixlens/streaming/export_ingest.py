@@ -81,4 +81,4 @@ def incremental_load(spark: SparkSession, source: str, work: str, files_per_batc
 
 def loaded_readings(spark: SparkSession, work: str) -> DataFrame:
     """The loaded readings: one row per (file_name, line_no), from its latest batch."""
-    return resolved_table(spark, f"{work}/readings", ["file_name", "line_no"], READINGS_SCHEMA)
+    return resolved_table(spark, f"{work}/readings", ["file_name", "line_no"], READINGS_SCHEMA, mostly_once=True)

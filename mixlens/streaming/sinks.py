@@ -70,28 +70,31 @@ def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return spark.createDataFrame([], full)
 
 
-def _resolve(log: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    return totals_by_key(log, keys, sums) if sums else latest_by_key(log, keys)
+def _resolve(log: DataFrame, keys: Sequence[str], sums: Sequence[str], mostly_once: bool) -> DataFrame:
+    if sums:
+        return totals_by_key(log, keys, sums)
+    return latest_of_repeated(log, keys) if mostly_once else latest_by_key(log, keys)
 
 
 def current_table(spark: SparkSession, path: str, keys: Sequence[str], schema: str,
-                  sums: Sequence[str] = ()) -> DataFrame:
+                  sums: Sequence[str] = (), mostly_once: bool = False) -> DataFrame:
     """The current row of every key: the newest snapshot plus the batches after it.
 
     Without ``sums`` a key's row comes from its latest batch; with ``sums``
     those columns are added up over all batches (counts kept per batch).
+    ``mostly_once`` suits wide tables whose keys, never NULL, seldom come again.
     """
     upto = latest_snapshot(spark, path)
     log = read_log(spark, path, schema)
     if upto is None:
-        return _resolve(log, keys, sums)
+        return _resolve(log, keys, sums, mostly_once)
     base = spark.read.schema(schema).parquet(f"{path}{SNAPSHOTS}/upto={upto}").withColumn(
         BATCH_COL, F.lit(upto).cast("long"))
-    return _resolve(base.unionByName(log.filter(F.col(BATCH_COL) > upto)), keys, sums)
+    return _resolve(base.unionByName(log.filter(F.col(BATCH_COL) > upto)), keys, sums, mostly_once)
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str, every: int = 50,
-            sums: Sequence[str] = ()) -> None:
+            sums: Sequence[str] = (), mostly_once: bool = False) -> None:
     """Snapshots the current table once ``every`` batches have arrived since the last snapshot.
 
     Reads then start from the snapshot instead of replaying every batch. A
@@ -104,15 +107,15 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str, ev
     upto = latest_snapshot(spark, path)
     if newest is None or newest - (upto if upto is not None else -1) < every:
         return
-    table = current_table(spark, path, keys, schema, sums)
+    table = current_table(spark, path, keys, schema, sums, mostly_once)
     table.write.mode("overwrite").parquet(f"{path}{SNAPSHOTS}/upto={newest}")
 
 
 def resolved_table(spark: SparkSession, path: str, keys: Sequence[str], schema: str,
-                   compact_every: int = 50, sums: Sequence[str] = ()) -> DataFrame:
+                   compact_every: int = 50, sums: Sequence[str] = (), mostly_once: bool = False) -> DataFrame:
     """The current table of a batch log, snapshotting it first when enough batches piled up."""
-    compact(spark, path, keys, schema, compact_every, sums)
-    return current_table(spark, path, keys, schema, sums)
+    compact(spark, path, keys, schema, compact_every, sums, mostly_once)
+    return current_table(spark, path, keys, schema, sums, mostly_once)
 
 
 def totals_by_key(log: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
@@ -134,3 +137,16 @@ def latest_by_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def latest_of_repeated(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key from its highest batch, where few keys have more than one row.
+
+    Only the keys are grouped, to find those that came again. All other rows
+    stay as they are stored, so wide rows are not sorted to compare them.
+    """
+    repeated = log.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*keys)
+    if repeated.isEmpty():
+        return log.drop(BATCH_COL)
+    once = log.join(repeated, list(keys), "left_anti").drop(BATCH_COL)
+    return once.unionByName(latest_by_key(log.join(repeated, list(keys), "left_semi"), keys))

@@ -88,6 +88,22 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert got == [(1, 10.0), (2, 25.0)]
 
 
+def test_wide_rows_are_compared_only_if_their_key_came_again(spark, tmp_path, capsys):
+    from mixlens.streaming.sinks import read_log, resolved_table
+
+    path, schema = str(tmp_path / "log"), "k long, v string"
+    table = lambda: resolved_table(spark, path, ["k"], schema, mostly_once=True)
+    sink = BatchLogSink(path)
+    sink(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0)
+    sink(spark.createDataFrame([(3, "c")], schema), 1)
+    assert sorted(tuple(r) for r in table().collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    table().explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    sink(spark.createDataFrame([(2, "d"), (4, None)], schema), 2)
+    assert read_log(spark, path, schema).count() == 5
+    assert sorted(tuple(r) for r in table().collect()) == [(1, "a"), (2, "d"), (3, "c"), (4, None)]
+
+
 def test_snapshots_keep_the_current_table(spark, tmp_path):
     from mixlens.streaming.sinks import current_table, latest_by_key, latest_snapshot, read_log, resolved_table
 

@@ -13,6 +13,7 @@ can be ordered.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -121,25 +122,28 @@ def raw_export_values(lines: DataFrame, layouts: DataFrame, names: DataFrame, re
     place. A line is kept if it has a value in the ``required`` column.
     ``names`` numbers the columns. Missing values have no row.
     """
-    own = layouts.select("file_name", F.col("header"), F.array_position("header", exports.DATE_LABEL).cast("int").alias("date_at"),
-                         F.array_position("header", required).cast("int").alias("required_at"))
+    # A place is one number, the file's in order of names and then the line's. So what is known of a value has
+    # a fixed width, and a task keeps one entry per value in a hash table instead of sorting all its fields.
+    files = layouts.orderBy("file_name").withColumn("file_no", F.monotonically_increasing_id()).checkpoint(eager=True)
+    place = F.col("file_no").cast("decimal(19,0)") * F.lit(Decimal(1 << 63)) + F.col("line_no")
+    own = files.select(
+        "file_name", "header", F.min("file_no").over(Window.partitionBy("file_name")).alias("file_no"),
+        F.array_position("header", exports.DATE_LABEL).cast("int").alias("date_at"),
+        F.array_position("header", required).cast("int").alias("required_at"))
 
     def field(at: str) -> Column:
         value = F.try_element_at("fields", F.nullif(at, F.lit(0)))
         return F.when(~value.isin(*missing), value)
 
-    data = (exports.decoded_lines(lines.filter(F.col("line_no") > 1)).join(own, "file_name")
+    # The files are the side to look up, also where Spark takes their lines for the smaller table.
+    data = (exports.decoded_lines(lines.filter(F.col("line_no") > 1)).join(own.hint("shuffle_hash"), "file_name")
             .filter(parse_date(field("date_at")).isNotNull())
-            .select("file_name", "line_no", field("required_at").isNotNull().alias("kept"),
+            .select(place.alias("place"), field("required_at").isNotNull().alias("kept"),
                     F.posexplode(F.slice("fields", F.lit(1), F.size("header"))).alias("at", "value"), "header"))
-    cells = data.filter(~F.col("value").isin(*missing)).select(
-        "file_name", "line_no", "kept", F.element_at("header", F.col("at") + 1).alias("column_name"), "value",
-        (F.array_position("header", F.element_at("header", F.col("at") + 1)) == F.col("at") + 1).alias("first"))
-    # Of columns that share a name in one header the first counts. Lines combine per file before places are compared.
-    per_file = (cells.filter("first").groupBy("column_name", "kept", "value", "file_name")
-                .agg(F.count(F.lit(1)).alias("freq"), F.min("line_no").alias("line_no")))
-    return (per_file.groupBy("column_name", "kept", "value")
-            .agg(F.sum("freq").alias("freq"), F.min(F.struct("file_name", "line_no")).alias("place"))
+    name = F.element_at("header", F.col("at") + 1)
+    # Of columns that share a name in one header the first counts.
+    cells = data.filter(~F.col("value").isin(*missing) & (F.array_position("header", name) == F.col("at") + 1))
+    return (cells.groupBy(name.alias("column_name"), "kept", "value").agg(F.count(F.lit(1)).alias("freq"), F.min("place").alias("place"))
             .join(names, "column_name").select("position", "kept", "value", "freq", "place"))
 
 

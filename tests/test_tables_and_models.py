@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mixlens.operators import model_selection, reexports, table_card, transformed
 from mixlens.plans import card_jobs, export_jobs, model_jobs, quality_jobs
-from mixlens.sources.exports import load_exports
+from mixlens.sources.exports import header_layouts, load_exports
 from mixlens.sources.files import read_export_lines
 
 
@@ -46,6 +46,16 @@ def test_card_of_exports_with_unknown_columns(spark):
     assert (new.type_label, new["count"], new.samples, new.description) == ("object", 1, ["x"], "a new column")
 
 
+def test_fields_of_raw_exports_are_counted_without_sorting_them(spark, capsys):
+    lines = spark.createDataFrame([(f, n, text.encode()) for f in ("b", "a") for n, text in enumerate(
+        ["Date\tConsommation", "2024-01-01\t5", f"2024-01-02\t{f}", "2024-01-03\t5"], 1)], "file_name string, line_no long, raw binary")
+    layouts = header_layouts(lines)
+    values = table_card.raw_export_values(lines, layouts, table_card.header_columns(layouts).checkpoint())
+    assert [(r.value, r.freq) for r in values.filter("position = 2").orderBy("place").collect()] == [("5", 4), ("a", 1), ("b", 1)]
+    values.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
 def test_profiles_of_stored_tables(spark, sf0001):
     raw = export_jobs.profile_raw_exports(spark, sf0001).collect()
     readings, _, _ = load_exports(spark.read.parquet(f"{sf0001}/export_lines.parquet"))

@@ -5,9 +5,10 @@ drift between files (columns added in 2019, two columns swapped in some
 years), so fields are matched to columns by header name, never by position:
 the header of each file is turned into a small layout row (the position of
 every known column in that file) and joined to the file's data lines. The
-layout table has one row per file; Spark broadcasts it when it is small,
-otherwise the join is shuffled and adaptive execution splits the partitions
-of very large files.
+layout table has one row per file and is always the side to look up. Left to
+itself, Spark may send the lines to the layouts instead, and then reads a
+file's header anew for each of its lines. Adaptive execution splits the
+partitions of very large files.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def classified_lines(lines: DataFrame, layouts: DataFrame | None = None, separat
     """
     layouts = layouts if layouts is not None else header_layouts(lines, separator, encoding)
     body = decoded_lines(lines.filter(F.col("line_no") > 1), separator, encoding)
-    joined = body.join(layouts, "file_name")
+    joined = body.join(layouts.hint("shuffle_hash"), "file_name")
     date = parse_date(_field(F.col("date_pos")))
     return joined.withColumn("date", date).withColumn("is_data", F.col("date").isNotNull())
 

@@ -158,6 +158,13 @@ def test_edge_case_exports(spark):
     assert (monthly[2]["gaz"], monthly[2]["solaire"]) == (None, None)
 
 
+def test_lines_look_up_the_layout_of_their_file(spark, capsys):
+    lines = _lines_df(spark, {"a": ["Date\tHeures", "2024-01-01\t00:00"]})
+    exports.classified_lines(lines).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan  # else a header is read anew for each line
+
+
 def test_duplicate_files_are_confirmed_line_by_line(spark):
     base = EDGE_FILES["export_2012.xls"]
     files = {

@@ -11,7 +11,9 @@ Every word sequence that occurs a few times in all training texts is tested,
 so the tree grows with the corpus. It is a stored table that gives each
 sequence what it adds to a text's score wherever it occurs; a text's score is
 the sum over its sequences. The most frequent entries also travel to the
-executors, in tables of bounded size, and spare most of the join.
+executors, in tables of bounded size. The others are looked up in the stored
+table: keys are dealt by their first bits, and those that a run of texts asks
+of one part travel together, as does the answer.
 """
 
 from __future__ import annotations
@@ -19,15 +21,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.llm.key_filter import KeyFilter, filter_bits, frequent_keys, gathered, summed
+from mixlens.llm.key_filter import KeyFilter, filter_bits, frequent_keys, gathered, packed, summed, unpacked
 from mixlens.llm.words import joined, word_hashes
-from mixlens.llm.work import discard, saved, text_slices
+from mixlens.llm.work import discard, saved, shuffles_dropped, text_slices
 from mixlens.sources.tables import read_table
 
 LEAST = 5                 # occurrences from which a word sequence is tested
@@ -38,6 +43,7 @@ SMOOTHING = 0.1
 END = np.uint64(0x5EED0E2D)  # the token that ends every text
 ON_EXECUTORS = 1 << 20    # entries of the tree that every executor has at most
 SLOTS = 1 << 22
+SHARES = 4                # of the texts, scored one after the other: the lookups of one are on disk at a time
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,11 +128,12 @@ def sequences(tokens: np.ndarray, first: np.ndarray, filters: tuple[KeyFilter, .
         shorter = keys
 
 
-def _sequence_counts(filters: tuple[KeyFilter, ...]):
+def _sequence_counts(filters: tuple[KeyFilter, ...], shortest: int, longest: int):
     def found(batches):
         for _, data, offsets in text_slices(batches):
             tokens, first = tokens_of(data, offsets)
-            for length, (at, keys, shorter) in enumerate(sequences(tokens, first, filters), 2):
+            by_length = zip(range(2, longest + 1), sequences(tokens, first, filters))
+            for length, (at, keys, shorter) in islice(by_length, shortest - 2, None):
                 yield keys[at], shorter[at - 1], shorter[at], np.full(len(at), length, np.int8)
 
     def counted(batches):
@@ -145,6 +152,10 @@ def _with_keys(batches):
                                          ["key", *rows.schema.names])
 
 
+def root_score(counts: np.ndarray | int, total: int, distinct: int) -> np.ndarray:
+    return np.log10((counts + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+
+
 @dataclass(frozen=True)
 class SuffixTree:
     """The most frequent words and sequences by slot of a hash table, and a filter of all sequences in the tree."""
@@ -158,9 +169,6 @@ class SuffixTree:
     known: KeyFilter
     frequent: tuple[KeyFilter, ...]  # all frequent pairs, and all longer frequent sequences
 
-    def root(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + SMOOTHING) / (self.total + SMOOTHING * (self.distinct + 1)))
-
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's place among the frequent entries, and whether it is there."""
         place = self.slots[keys & np.uint64(SLOTS - 1)]
@@ -210,7 +218,11 @@ def train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     The table has the key of each word or sequence (word), a word's count, and
     what the entry adds to a score (gain).
     """
-    texts = texts.select("text")
+    with shuffles_dropped(texts.sparkSession):
+        return _trained(texts.select("text"))
+
+
+def _trained(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     words = saved(texts.mapInArrow(_word_counts, "word long, n long").groupBy("word")
                   .agg(F.sum("n").alias("count")), "words")
     size = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
@@ -218,15 +230,15 @@ def train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     pairs = frequent_sequences(texts, total)
     filters = pairs, frequent_sequences(texts, total, pairs)
     columns = "context long, shorter long, length long, n long"
-    counted = saved(texts.mapInArrow(_sequence_counts(filters), columns)
-                    .groupBy("context", "shorter", "length").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST)
-                    .mapInArrow(_with_keys, f"key long, {columns}"), "counted")
-    tree, stored = grow(counted, words, (F.col("count") + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+    counted = [saved(texts.mapInArrow(_sequence_counts(filters, *lengths), columns)
+                     .groupBy("context", "shorter", "length").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST)
+                     .mapInArrow(_with_keys, f"key long, {columns}"), "counted") for lengths in ((2, 2), (3, LONGEST))]
+    tree, stored = grow(reduce(DataFrame.unionAll, counted), words, (F.col("count") + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
     entries = saved(words.select("word", "count", F.col("count").alias("n"), F.lit(0.0).alias("gain"))
                     .unionAll(tree.select("word", F.lit(0).cast("long"), "n", "gain"))
                     .groupBy("word").agg(F.sum("count").alias("count"), F.max("n").alias("n"), F.sum("gain").alias("gain")),
                     "entries")
-    discard(words, counted, *stored)
+    discard(words, *counted, *stored)
 
     # The most frequent entries, down to the last power of two at which they are few enough.
     least, room = 1 << 62, ON_EXECUTORS
@@ -247,62 +259,123 @@ def train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
                       key_filter(in_tree, in_tree.count()), filters), entries.select("word", "count", "gain")
 
 
-def _scored(tree: SuffixTree):
-    """Per text its token count and the sums over frequent entries; per rare entry and text a row to join.
+def _part_bits(total: int) -> int:
+    """By how many first bits lookups are dealt, so that a part has a few million at most."""
+    return min(max(6, (total >> 22).bit_length()), 16)
 
-    ``kind`` is 1 for words, 2 for longer sequences and 0 for a text's own row,
-    which has a key of its own that spreads these rows over the join.
+
+def _asked(shared: Broadcast[SuffixTree], bits: int):
+    """Per run of texts a row with their ids and own sums, and a row of keys for each part of the table that it asks.
+
+    ``own`` has each text's token count and its sums over frequent entries. A
+    run is known by its task and its number there, a text by its place in the
+    run. Words that are not frequent count as unknown until they are found.
     """
 
-    def scored(batches):
-        for rows, data, offsets in text_slices(batches):
+    def asked(batches):
+        tree = shared.value
+        batches = (batch.slice(k, 1 << 16) for batch in batches for k in range(0, len(batch), 1 << 16))
+        for run, (rows, data, offsets) in enumerate(text_slices(batches), TaskContext.get().partitionId() << 32):
             tokens, first = tokens_of(data, offsets)
             n_texts = len(first) - 1
-            text = np.repeat(np.arange(n_texts), np.diff(first))
+            text = np.repeat(np.arange(n_texts, dtype=np.uint16), np.diff(first))
             place, frequent = tree.find(tokens)
-            root = np.where(frequent, tree.root(tree.counts[place]), 0.0)
+            root = root_score(np.where(frequent, tree.counts[place], 0), tree.total, tree.distinct)
             gain = np.where(frequent, tree.gains[place], 0.0)
-            rare = np.flatnonzero(~frequent)
-            keys, texts, kinds = [tokens[rare]], [text[rare]], [np.ones(len(rare), np.int64)]
+            keys, texts = [tokens[~frequent]], [text[~frequent]]
             for at, ending, _ in sequences(tokens, first, tree.frequent):
                 at = at[tree.known.passes(ending[at])]
                 place, there = tree.find(ending[at])
                 gain[at[there]] += tree.gains[place[there]]
-                at = at[~there]
-                keys.append(ending[at])
-                texts.append(text[at])
-                kinds.append(np.full(len(at), 2))
-            per_text = lambda x: np.bincount(text, x, n_texts)
-            ids = rows.column("doc_id").take(pa.array(np.concatenate([np.arange(n_texts), *texts])))
-            own = joined(first[:-1].astype(np.uint64), tokens[first[:-1]])
-            padded = lambda x: pa.array(np.concatenate([x, np.zeros(len(ids) - n_texts, x.dtype)]))
+                keys.append(ending[at[~there]])
+                texts.append(text[at[~there]])
+            keys, texts = np.concatenate(keys), np.concatenate(texts)
+            part = (keys >> np.uint64(64 - bits)).astype(np.uint16)
+            order = np.argsort(part, kind="stable")
+            lookups = packed(part[order], keys=keys[order], texts=texts[order])
+            own = np.stack([np.diff(first), *(np.bincount(text, x, n_texts) for x in (frequent, root, gain))])
+            n = len(lookups)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(np.concatenate([own, *keys]).view(np.int64)),
-                 pa.array(np.concatenate([np.zeros(n_texts, np.int64), *kinds])), padded(np.diff(first)),
-                 padded(per_text(frequent).astype(np.int64)), padded(per_text(root)), padded(per_text(gain))],
-                ["doc_id", "word", "kind", "n_tokens", "n_known", "base", "gain"])
+                [pa.array([run % (1 << bits), *lookups.column("part").to_pylist()], pa.int32()), pa.array([run] * (n + 1)),
+                 pa.ListArray.from_arrays(pa.array([0] + [n_texts] * (n + 1), pa.int32()), rows.column("doc_id")),
+                 pa.array([own.astype(np.float64).tobytes()] + [b""] * n),
+                 *(pa.array([b"", *lookups.column(c).to_pylist()], pa.binary()) for c in ("keys", "texts"))],
+                ["part", "run", "ids", "own", "keys", "texts"])
+
+    return asked
+
+
+def _dealt(bits: int):
+    """The table's entries by part, many to a row."""
+
+    def dealt(batches):
+        for words, counts, gains in gathered((tuple(c.to_numpy() for c in batch.columns) for batch in batches), 1 << 18):
+            part = (words.view(np.uint64) >> np.uint64(64 - bits)).astype(np.uint16)
+            order = np.argsort(part, kind="stable")
+            yield packed(part[order], words=words[order], counts=counts[order], gains=gains[order])
+
+    return dealt
+
+
+def _answered(total: int, distinct: int):
+    """What the entries of one part add to the texts that ask for them."""
+
+    def answered(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        words, counts, gains = unpacked(entries, words=np.uint64, counts=np.int64, gains=np.float64)
+        order = np.argsort(words)
+        keys, texts = unpacked(rows, keys=np.uint64, texts=np.uint16)
+        row = np.repeat(np.arange(len(rows)), pc.binary_length(rows.column("keys")).to_numpy() // 8)
+        place = np.searchsorted(words, keys, sorter=order)
+        found = np.flatnonzero(place < len(words))
+        place = order[place[found]]
+        there = words[place] == keys[found]
+        found, place = found[there], place[there]
+        cells, cell = np.unique(row[found] << 16 | texts[found], return_inverse=True)
+        known, root = counts[place] > 0, root_score(counts[place], total, distinct) - root_score(0, total, distinct)
+        ends = np.searchsorted(cells, np.arange(1, len(rows)) << 16)
+        split = lambda x: pa.array([piece.tobytes() for piece in np.split(x, ends)][:len(rows)], pa.binary())
+        sums = (np.bincount(cell, x, len(cells)) for x in (known, np.where(known, root, 0.0), gains[place]))
+        return pa.table([*(rows.column(c) for c in ("run", "ids", "own")), split((cells & 0xFFFF).astype(np.uint16)),
+                         *map(split, sums)], ["run", "ids", "own", "texts", "n_known", "base", "gain"])
+
+    return answered
+
 
-    return scored
+def _added_up(rows: pa.Table) -> pa.Table:
+    """The sums of one run's texts over their own rows and all answers."""
+    ids = pa.concat_arrays([chunk.flatten() for chunk in rows.column("ids").chunks])
+    n_tokens, *own = unpacked(rows, own=np.float64)[0].reshape(4, -1)
+    texts, *more = unpacked(rows, texts=np.uint16, n_known=np.float64, base=np.float64, gain=np.float64)
+    n_known, base, gain = (a + np.bincount(texts, b, len(ids)) for a, b in zip(own, more))
+    return pa.table([ids, n_tokens.astype(np.int64), np.rint(n_known).astype(np.int64), base, gain],
+                    ["doc_id", "n_tokens", "n_known", "base", "gain"])
 
 
 def score(docs: DataFrame, tree: SuffixTree, entries: DataFrame) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score, in log10, of each document.
 
     Null texts are empty: their only token is the end. Rows that share a
-    doc_id are scored as one document, their values added up.
+    doc_id are scored as one document, their values added up. A task that runs
+    again has to get its rows in the same order, as from a stored table.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.select("doc_id", "text").mapInArrow(
-        _scored(tree), f"doc_id {id_type}, word long, kind long, n_tokens long, n_known long, base double, gain double")
-    count, is_word = F.coalesce("count", F.lit(0)), F.col("kind") == 1
-    root = F.log10((count + SMOOTHING) / (tree.total + SMOOTHING * (tree.distinct + 1)))
-    added = F.when(F.col("kind") > 0, F.coalesce("more", F.lit(0.0))).otherwise(0.0)
-    return (parts.join(entries.withColumnRenamed("gain", "more"), "word", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(is_word & (count > 0), 1).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + F.when(is_word, root).otherwise(0.0)).alias("base_score"),
-        F.sum(F.col("gain") + added).alias("gain"))
-        .withColumn("score", F.col("base_score") + F.col("gain")).drop("gain"))
+    bits, shared = _part_bits(tree.total), docs.sparkSession.sparkContext.broadcast(tree)
+    dealt = entries.select("word", "count", "gain").mapInArrow(_dealt(bits), "part int, words binary, counts binary, gains binary")
+    own = f"run long, ids array<{id_type}>, own binary"
+
+    def scored(docs: DataFrame) -> DataFrame:
+        asked = docs.select("doc_id", "text").mapInArrow(_asked(shared, bits), f"part int, {own}, keys binary, texts binary")
+        return (asked.groupBy("part").cogroup(dealt.groupBy("part"))
+                .applyInArrow(_answered(tree.total, tree.distinct), f"{own}, texts binary, n_known binary, base binary, gain binary")
+                .groupBy("run").applyInArrow(_added_up, f"doc_id {id_type}, n_tokens long, n_known long, base double, gain double")
+                .groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+                                       F.sum("base").alias("base_score"), F.sum(F.col("base") + F.col("gain")).alias("score")))
+
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(SHARES))
+    with shuffles_dropped(docs.sparkSession):
+        shares = [saved(scored(docs.filter(share == k)), "scores") for k in range(SHARES)]
+    shared.destroy()
+    return reduce(DataFrame.unionAll, shares)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -261,6 +262,31 @@ def test_language_model_is_the_same_by_join(spark, docs, monkeypatch):
     assert scores() == pytest.approx(expected)
 
 
+def test_language_model_adds_up_rows_of_one_id(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "ON_EXECUTORS", 20)
+    model = suffix_tree_lm.train(docs)
+    by_row = {r.doc_id: r for r in suffix_tree_lm.score(docs, *model).collect()}
+    name = F.when(F.col("doc_id") % 4 > 0, F.concat(F.lit("d"), F.col("doc_id") % 4))
+    found = suffix_tree_lm.score(docs.withColumn("doc_id", name), *model).collect()
+    assert {r.doc_id for r in found} == {None, "d1", "d2", "d3"} and len(found) == 4
+    for r in found:
+        own = [by_row[k] for k in range(int((r.doc_id or "d0")[1:]), len(texts), 4)]
+        for column in ("n_tokens", "n_known", "base_score", "score"):
+            assert r[column] == pytest.approx(sum(x[column] for x in own))
+
+
+def test_language_model_leaves_no_shuffle_files(spark, docs):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = files()
+    suffix_tree_lm.score(docs, *suffix_tree_lm.train(docs))
+    for _ in range(50):  # Spark deletes them in the background
+        if not files() - before:
+            break
+        time.sleep(0.2)
+    assert not files() - before
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(4)
     good = lambda: ". ".join(made_up_text(rng, 9) for _ in range(8))
